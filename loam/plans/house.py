@@ -251,3 +251,36 @@ def house_baseline_mae(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.pow(F.col("m") - log_target("price"), 2).alias("se"))
     return scored.rollup("zipcode").agg(
         F.count(F.lit(1)).cast("long").alias("n"), F.avg("ae").alias("mae"), F.avg("se").alias("mse_log"))
+
+
+def house_features_prepare(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
+    """Raw sales to the model-ready table, every statistic fitted on train.
+
+    Chain: log target, renovation flag, geographic distance and side flags,
+    sale-date assembly and age features, selection of the model features whose
+    |r| with log price on train exceeds ``threshold``, z-scoring of the kept
+    features, the zip-code one-hot and the rebased zip code. Sales with an
+    impossible date are left out. The fitted state (centroid, scaler, zip list,
+    zip minimum) is a handful of numbers, so applying it never shuffles sales.
+    """
+    origin = train_centroid(spark, data_dir)
+    d = dated_sales(spark, data_dir)
+    geo = tabular.geo_columns(origin)
+    d = d.withColumns({**age_columns(), "distance": geo["distance_km"],
+                       **{k: v for k, v in geo.items() if k != "distance_km"},
+                       "log_price": log_target("price")})
+    train = d.where(F.col("split") == "train")
+    corr = profile.target_correlation(train, MODEL_FEATURES + ["log_price"], "log_price")
+    r = {row["column_name"]: row["r"] for row in corr.collect()}
+    kept = [c for c in MODEL_FEATURES if r.get(c) is not None and abs(r[c]) > threshold]
+    scaler = tabular.fit_scaler(train, kept)
+    cats = zip_categories(spark, data_dir)
+    z0 = train_zip_minimum(spark, data_dir)
+    idx = tabular.category_index("zipcode", cats)
+    return d.select(
+        "sale_id", "split", "zipcode",
+        *[scaler.apply(c).alias(c) for c in kept],
+        "greater_long", "less_long", "greater_lat", "less_lat",
+        tabular.one_hot(idx, len(cats)).alias("zip_onehot"),
+        tabular.rebase_codes("zipcode", z0).alias("zip_code"),
+        F.when(F.col("split") != "test", F.col("log_price")).alias("label"))
