@@ -284,3 +284,40 @@ def house_features_prepare(spark: SparkSession, data_dir: str, threshold: float
         tabular.one_hot(idx, len(cats)).alias("zip_onehot"),
         tabular.rebase_codes("zipcode", z0).alias("zip_code"),
         F.when(F.col("split") != "test", F.col("log_price")).alias("label"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs whose results are exact.
+
+SPLIT_COUNTS_SQL = """
+SELECT split, CAST(sum(copies) AS BIGINT) AS raw_rows, CAST(count(*) AS BIGINT) AS sales,
+       CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS clean
+FROM (
+  SELECT split, sale_id, count(*) AS copies,
+         bool_or(try_cast(format('{:04d}-{:02d}-{:02d}', sale_yr, sale_month, sale_day) AS DATE) IS NOT NULL
+                 AND NOT (split IN ('train', 'valid') AND price IS NULL)) AS ok
+  FROM house_sales GROUP BY split, sale_id)
+GROUP BY split
+"""
+
+NONZERO_COUNTS_SQL = """
+SELECT split, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE coalesce(yr_renovated <> 0, false)) AS BIGINT) AS renovated,
+       CAST(count(*) FILTER (WHERE coalesce(sqft_basement <> 0, false)) AS BIGINT) AS with_basement,
+       CAST(count(*) FILTER (WHERE coalesce(view <> 0, false)) AS BIGINT) AS with_view,
+       CAST(count(*) FILTER (WHERE coalesce(waterfront <> 0, false)) AS BIGINT) AS waterfront
+FROM (SELECT DISTINCT ON (sale_id) * FROM house_sales)
+GROUP BY split
+"""
+
+HEAD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id, sale_id) AS INTEGER) AS position,
+       sale_id, id, split, price, zipcode, sqft_living
+FROM (SELECT DISTINCT ON (sale_id) * FROM house_sales WHERE split = 'train')
+ORDER BY id, sale_id
+LIMIT 5
+"""
+
+ZIP_REBASE_SQL = """
+SELECT sale_id, CAST(zipcode - (SELECT min(zipcode) FROM house_sales WHERE split = 'train') + 1 AS INTEGER) AS zip_code
+FROM (SELECT DISTINCT sale_id, zipcode FROM house_sales)
+"""

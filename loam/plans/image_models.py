@@ -17,7 +17,7 @@ from loam.plans import images as ip
 from loam.session import job_dir
 from loam.sources.history import log_epoch_values
 
-ITERATION_SCHEDULE = (10, 30, 60)
+ITERATION_SCHEDULE = (15, 40)
 REGULARIZATION = 0.01
 
 

@@ -257,3 +257,27 @@ def sample_pairs(pairs: DataFrame, n: int = SAMPLE_DRAWS, seed: int = SAMPLE_SEE
 def speech_sample_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five seeded reference and hypothesis pairs per speech checkpoint, drawn with replacement."""
     return sample_pairs(speech_pairs(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs whose results are exact.
+
+CLEAN_TRANSCRIPTS_SQL = """
+SELECT id, lo AS text
+FROM (SELECT id, count(*) AS n, count(text) AS nn, min(text) AS lo, max(text) AS hi FROM transcripts GROUP BY id)
+WHERE nn = n AND lo = hi AND NOT regexp_matches(lower(lo), '[^a-z ]')
+"""
+
+ORDERED_SPLIT_SQL = f"""
+WITH clean AS ({CLEAN_TRANSCRIPTS_SQL}),
+numbered AS (SELECT id, row_number() OVER (ORDER BY CAST(id AS BIGINT), id) AS position, count(*) OVER () AS n
+             FROM clean)
+SELECT id, CAST(position AS BIGINT) AS position,
+       CASE WHEN position <= floor(0.9 * n) THEN 'train' ELSE 'valid' END AS split
+FROM numbered
+"""
+
+MEDIA_JOIN_SQL = f"""
+WITH clean AS ({CLEAN_TRANSCRIPTS_SQL})
+SELECT c.id, c.text, f.path, f.length
+FROM clean c JOIN audio_files f ON f.path = 'audio/train/' || c.id || '.wav'
+"""

@@ -306,3 +306,16 @@ def sentence_length_profile(spark: SparkSession, data_dir: str, cap: int = MAX_G
         F.max("len").cast("int").alias("max_len"),
         nearest_rank(50).alias("p50"), nearest_rank(95).alias("p95"),
         F.sum(F.when(F.col("len") > cap, F.col("k")).otherwise(F.lit(0))).cast("long").alias("over_50"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs whose results are exact.
+
+HOLDOUT_SPLIT_SQL = """
+WITH zh AS (SELECT id FROM zh_lines WHERE raw_ch IS NOT NULL GROUP BY id HAVING min(raw_ch) = max(raw_ch)),
+tl AS (SELECT id FROM tl_lines WHERE raw_tl IS NOT NULL GROUP BY id HAVING min(raw_tl) = max(raw_tl)),
+numbered AS (SELECT id, row_number() OVER (ORDER BY CAST(id AS BIGINT), id) AS position, count(*) OVER () AS n
+             FROM zh JOIN tl USING (id))
+SELECT id, CAST(position AS BIGINT) AS position,
+       CASE WHEN position <= floor(0.1 * n) THEN 'valid' ELSE 'train' END AS split
+FROM numbered
+"""
