@@ -11,8 +11,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, FloatType
 
 from loam.operators import images as im
 from loam.operators.ordering import number_rows
@@ -173,12 +177,14 @@ def resized(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(im.resize_batches, im.RESIZED_SCHEMA)
 
 
-def bytes_to_unit_floats(pixels: Column, n: int = im.SIZE * im.SIZE * 3) -> Column:
-    """6912 RGB bytes to floats in [0, 1] (each byte divided by 255)."""
-    hexed = F.hex(pixels)
-    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                       lambda i: (F.conv(F.substring(hexed, i * 2 + 1, 2), 16, 10).cast("float") / F.lit(255.0))
-                       .cast("float"))
+@pandas_udf(ArrayType(FloatType()))
+def _unit_floats(pixels: pd.Series) -> pd.Series:
+    return pixels.map(lambda b: None if b is None else np.frombuffer(b, dtype=np.uint8).astype(np.float32) / 255)
+
+
+def bytes_to_unit_floats(pixels: Column) -> Column:
+    """Pixel bytes to floats in [0, 1] (each byte divided by 255), vectorized per Arrow batch."""
+    return _unit_floats(pixels)
 
 
 def image_resize_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
