@@ -16,7 +16,7 @@ from loam.functions.features import (
 )
 from loam.operators import profile, tabular
 from loam.operators.ordering import first_rows
-from loam.session import job_dir
+from loam.session import cut_lineage, job_dir
 from loam.sources.house import SALE_SCHEMA, SPLITS, read_sales, write_splits
 
 # The numeric attributes that are profiled and correlated, in report order.
@@ -41,9 +41,18 @@ def distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sales(spark, data_dir).dropDuplicates(["sale_id"])
 
 
-def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sales written once to the shared checkpoint folder, for jobs that pass over them several times.
+
+    Each later pass (centroid, scaler, correlations, the final select) then
+    reads the written rows instead of deduplicating the raw export again.
+    """
+    return cut_lineage(distinct_sales(spark, data_dir))
+
+
+def dated_sales(spark: SparkSession, data_dir: str, sales: DataFrame | None = None) -> DataFrame:
     """Distinct sales whose sale date is real, with ``sale_date``."""
-    s = distinct_sales(spark, data_dir)
+    s = distinct_sales(spark, data_dir) if sales is None else sales
     return s.where(is_real_date("sale_yr", "sale_month", "sale_day")).withColumn(
         "sale_date", assemble_date("sale_yr", "sale_month", "sale_day"))
 
@@ -125,9 +134,10 @@ def house_feature_ranking(spark: SparkSession, data_dir: str, threshold: float =
     return profile.rank_by_correlation(corr, "log_price", threshold)
 
 
-def train_centroid(spark: SparkSession, data_dir: str) -> tuple[float | None, float | None]:
+def train_centroid(spark: SparkSession, data_dir: str, sales: DataFrame | None = None) -> tuple[float | None, float | None]:
     """Mean longitude and latitude of distinct train sales with both coordinates."""
-    return tabular.fit_centroid(distinct_sales(spark, data_dir).where(F.col("split") == "train"))
+    s = distinct_sales(spark, data_dir) if sales is None else sales
+    return tabular.fit_centroid(s.where(F.col("split") == "train"))
 
 
 def house_geo_features(spark: SparkSession, data_dir: str, fixed_origin: bool = False) -> DataFrame:
@@ -154,8 +164,9 @@ def house_age_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derived_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated distinct sales with the age, renovation and distance features added."""
-    origin = train_centroid(spark, data_dir)
-    s = dated_sales(spark, data_dir)
+    sales = materialized_sales(spark, data_dir)
+    origin = train_centroid(spark, data_dir, sales)
+    s = dated_sales(spark, data_dir, sales)
     cols = {**age_columns(), "distance": tabular.geo_columns(origin)["distance_km"]}
     return s.withColumns(cols)
 
@@ -173,9 +184,10 @@ def house_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return z.select("sale_id", *[F.col(c).cast("double") for c in MODEL_FEATURES])
 
 
-def zip_categories(spark: SparkSession, data_dir: str) -> list[int]:
+def zip_categories(spark: SparkSession, data_dir: str, sales: DataFrame | None = None) -> list[int]:
     """Sorted distinct zip codes of train sales."""
-    return tabular.fit_categories(read_sales(spark, data_dir).where(F.col("split") == "train"), "zipcode")
+    s = read_sales(spark, data_dir) if sales is None else sales
+    return tabular.fit_categories(s.where(F.col("split") == "train"), "zipcode")
 
 
 def house_zip_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +201,10 @@ def house_zip_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
                     tabular.one_hot(idx, len(cats)).alias("zip_onehot"))
 
 
-def train_zip_minimum(spark: SparkSession, data_dir: str) -> int:
-    return read_sales(spark, data_dir).where(F.col("split") == "train").agg(F.min("zipcode")).first()[0]
+def train_zip_minimum(spark: SparkSession, data_dir: str, sales: DataFrame | None = None) -> int:
+    """The smallest zip code of train sales."""
+    s = read_sales(spark, data_dir) if sales is None else sales
+    return s.where(F.col("split") == "train").agg(F.min("zipcode")).first()[0]
 
 
 def house_zip_rebase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,8 +277,9 @@ def house_features_prepare(spark: SparkSession, data_dir: str, threshold: float
     impossible date are left out. The fitted state (centroid, scaler, zip list,
     zip minimum) is a handful of numbers, so applying it never shuffles sales.
     """
-    origin = train_centroid(spark, data_dir)
-    d = dated_sales(spark, data_dir)
+    sales = materialized_sales(spark, data_dir)
+    origin = train_centroid(spark, data_dir, sales)
+    d = dated_sales(spark, data_dir, sales)
     geo = tabular.geo_columns(origin)
     d = d.withColumns({**age_columns(), "distance": geo["distance_km"],
                        **{k: v for k, v in geo.items() if k != "distance_km"},
@@ -274,8 +289,8 @@ def house_features_prepare(spark: SparkSession, data_dir: str, threshold: float
     r = {row["column_name"]: row["r"] for row in corr.collect()}
     kept = [c for c in MODEL_FEATURES if r.get(c) is not None and abs(r[c]) > threshold]
     scaler = tabular.fit_scaler(train, kept)
-    cats = zip_categories(spark, data_dir)
-    z0 = train_zip_minimum(spark, data_dir)
+    cats = zip_categories(spark, data_dir, sales)
+    z0 = train_zip_minimum(spark, data_dir, sales)
     idx = tabular.category_index("zipcode", cats)
     return d.select(
         "sale_id", "split", "zipcode",
