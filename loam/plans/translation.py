@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loam.functions.text import tokenize_han, tokenize_keep_delimiters, word_edits, words
 from loam.operators.ordering import number_rows, numeric_id, pad_right
-from loam.operators.sequences import decode_ids, encode_tokens, vocabulary
+from loam.operators.sequences import decode_ids, encode_tokens, small_side, vocabulary
 from loam.session import job_dir, read_table
 
 PAD, BOS, EOS = 0, 1, 2
@@ -319,3 +319,68 @@ SELECT id, CAST(position AS BIGINT) AS position,
        CASE WHEN position <= floor(0.1 * n) THEN 'valid' ELSE 'train' END AS split
 FROM numbered
 """
+
+
+def positional_lexicon(pairs: DataFrame) -> DataFrame:
+    """``(token, word)``: for each source token, the target word most often at the same relative position.
+
+    Source token i of n pairs with target word floor(i * m / n) of m, one
+    pair per source token (a diagonal alignment), so the counts grow with the
+    corpus, not with the square of sentence lengths. Counts are merged
+    map-side; ties go to the larger word.
+    """
+    words_only = F.filter("tl", lambda t: ~t.rlike(r"^[\p{IsWhite_Space}\x1c-\x1f\-]+$"))
+    rows = pairs.select(F.col("ch"), words_only.alias("w")).where((F.size("w") > 0) & (F.size("ch") > 0))
+    rows = rows.select("w", F.size("ch").alias("n"), F.posexplode("ch").alias("i", "token"))
+    rows = rows.select("token", F.get(F.col("w"), F.floor(F.col("i") * F.size("w") / F.col("n")).cast("int")).alias("word"))
+    counts = rows.groupBy("token", "word").agg(F.count(F.lit(1)).alias("c"))
+    best = counts.groupBy("token").agg(F.max(F.struct("c", "word")).alias("b"))
+    return best.select("token", F.col("b.word").alias("word"))
+
+
+def greedy_translate(test: DataFrame, lexicon: DataFrame, vocab_tl: DataFrame, max_len: int = MAX_GENERATED) -> DataFrame:
+    """``(id, ids, txt)``: each sentence generated left to right from the begin marker.
+
+    Step by step, each known source token emits its lexicon word followed by a
+    space; the end marker follows the last one. Generation stops at the first
+    end marker or after ``max_len`` ids, and the ids are decoded with the
+    target vocabulary.
+    """
+    rows = test.select("id", F.posexplode_outer("tokens").alias("pos", "token"))
+    rows = rows.join(lexicon_side(lexicon), "token", "left")
+    gen = rows.groupBy("id").agg(F.array_sort(F.collect_list(
+        F.when(F.col("word").isNotNull(), F.struct("pos", "word")))).alias("_s"))
+    space = F.lit(" ")
+    steps = F.flatten(F.transform("_s", lambda s: F.array(s["word"], space)))
+    gen = gen.select("id", steps.alias("tokens"))
+    enc = encode_tokens(gen, vocab_tl)
+    framed = enc.select("id", frame(F.col("ids")).alias("g"))
+    cut = framed.select("id", trim_at_end(F.slice("g", 2, F.size("g")), max_len).alias("ids"))
+    text = decode_ids(cut, vocab_tl)
+    return cut.join(text, "id").select("id", "ids", F.col("text").alias("txt"))
+
+
+def lexicon_side(lexicon: DataFrame) -> DataFrame:
+    """The lexicon, broadcast when its row count is within the checked bound."""
+    return small_side(lexicon)
+
+
+def translate_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greedy translation of every test sentence, written as an id-ordered ``id,txt`` CSV.
+
+    The model is a positional lexicon learned from the train split of the
+    aligned pairs (the validation tenth is held out); see
+    :func:`positional_lexicon` and :func:`greedy_translate`.
+    """
+    src, tgt = tokenized_source(spark, data_dir), tokenized_target(spark, data_dir)
+    pairs = align(src, tgt)
+    split = holdout_split(pairs.select("id"))
+    train = pairs.join(split.where(F.col("split") == "train").select("id"), "id")
+    vocab = vocabularies(src, tgt)
+    lexicon = positional_lexicon(train)
+    test = read_table(spark, data_dir, "zh_test").select("id", tokenize_han("txt").alias("tokens"))
+    out = greedy_translate(test, lexicon, vocab.where(F.col("lang") == "tl"))
+    path = f"{job_dir(spark, 'translate_test')}/translations"
+    out.select("id", "txt").orderBy(numeric_id("id"), "id").coalesce(1).write.mode("overwrite") \
+        .option("header", True).csv(path)
+    return out.select("id", "txt")
