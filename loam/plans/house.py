@@ -336,3 +336,21 @@ ZIP_REBASE_SQL = """
 SELECT sale_id, CAST(zipcode - (SELECT min(zipcode) FROM house_sales WHERE split = 'train') + 1 AS INTEGER) AS zip_code
 FROM (SELECT DISTINCT sale_id, zipcode FROM house_sales)
 """
+
+AGE_FEATURES_SQL = """
+SELECT sale_id, sale_date,
+       CAST(date_diff('day', make_date(yr_built, 6, 15), sale_date) AS INTEGER) AS built2sale_day,
+       CAST(trunc((12 * (sale_yr - yr_built) + (sale_month - 6) + (sale_day - 15) / 31.0) / 12.0) AS INTEGER)
+         AS built2sale_year,
+       CAST(yr_renovated <> 0 AS INTEGER) AS renovated
+FROM (SELECT *, try_cast(format('{:04d}-{:02d}-{:02d}', sale_yr, sale_month, sale_day) AS DATE) AS sale_date
+      FROM (SELECT DISTINCT ON (sale_id) * FROM house_sales))
+WHERE sale_date IS NOT NULL
+"""
+
+# The raw-export profile, one SELECT per column in table order, built from the sale schema.
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT split, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+    f"CAST({i + 1} AS INTEGER) AS position, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count({f.name}) AS BIGINT) AS non_null FROM house_sales GROUP BY split"
+    for i, f in enumerate(SALE_SCHEMA.fields))

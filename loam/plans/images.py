@@ -345,10 +345,32 @@ def image_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scale(a: Column) -> Column:
     """Each value of an array rescaled by the array's own minimum and maximum; NULL when constant."""
-    lo, hi = F.array_min(a), F.array_max(a)
+    lo, hi = F.array_min(a).cast("double"), F.array_max(a).cast("double")
     return F.when(hi > lo, F.transform(a, lambda x: (x.cast("double") - lo) / (hi - lo)))
 
 
 def logits_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logit vector rescaled to [0, 1] by its own range."""
     return read_table(spark, data_dir, "image_scores").select("path", "model", minmax_scale(F.col("logits")).alias("scaled"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs whose results are exact.
+
+TEST_IMAGES_SQL = """
+WITH names AS (
+  SELECT path, regexp_extract(path, '^images/test/([^/]+)$', 1) AS name
+  FROM image_files WHERE regexp_matches(path, '^images/test/[^/]+$')),
+accepted AS (
+  SELECT CAST(regexp_extract(name, '^([0-9]+)\\.', 1) AS BIGINT) AS id, path
+  FROM names WHERE regexp_matches(name, '^[0-9]+\\.[A-Za-z]{3}$'))
+SELECT id, path, CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS position FROM accepted
+"""
+
+LOGITS_MINMAX_SQL = """
+SELECT path, model,
+       CASE WHEN list_max(logits)::DOUBLE > list_min(logits)::DOUBLE
+            THEN list_transform(logits, lambda x: (x::DOUBLE - list_min(logits)::DOUBLE)
+                                                  / (list_max(logits)::DOUBLE - list_min(logits)::DOUBLE))
+       END AS scaled
+FROM image_scores
+"""

@@ -7,15 +7,20 @@ import os
 import duckdb
 import pytest
 
-from loam.plans import house, runs, speech, translation
+from loam.plans import house, images, runs, speech, translation
 
-TABLES = ["house_sales", "transcripts", "audio_files", "zh_lines", "tl_lines", "run_metrics"]
+TABLES = ["house_sales", "transcripts", "audio_files", "zh_lines", "tl_lines", "run_metrics", "image_files",
+          "image_scores"]
 
 CASES = {
     "house_split_counts": (house.house_split_counts, house.SPLIT_COUNTS_SQL),
     "house_nonzero_counts": (house.house_nonzero_counts, house.NONZERO_COUNTS_SQL),
     "house_head": (house.house_head, house.HEAD_SQL),
     "zip_rebase": (house.house_zip_rebase, house.ZIP_REBASE_SQL),
+    "house_age_features": (house.house_age_features, house.AGE_FEATURES_SQL),
+    "house_column_profile": (house.house_column_profile, house.COLUMN_PROFILE_SQL),
+    "scan_test_images": (images.scan_test_images, images.TEST_IMAGES_SQL),
+    "logits_minmax": (images.logits_minmax, images.LOGITS_MINMAX_SQL),
     "transcript_clean": (speech.transcript_clean, speech.CLEAN_TRANSCRIPTS_SQL),
     "transcript_ordered_split": (speech.transcript_ordered_split, speech.ORDERED_SPLIT_SQL),
     "speech_media_join": (speech.speech_media_join, speech.MEDIA_JOIN_SQL),
