@@ -17,7 +17,7 @@ from loam.functions.features import (
 from loam.operators import profile, tabular
 from loam.operators.ordering import first_rows
 from loam.session import cut_lineage, job_dir
-from loam.sources.house import SALE_SCHEMA, SPLITS, read_sales, write_splits
+from loam.sources.house import SALE_SCHEMA, SPLITS, read_sales
 
 # The numeric attributes that are profiled and correlated, in report order.
 ATTRIBUTES = [
@@ -67,17 +67,19 @@ def house_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales: fixed schema, repeats removed, invalid rows quarantined, written by split.
 
     Invalid rows (impossible date, unknown split, train or valid row without a
-    price) go to a quarantine table with their reason; the rest are written
-    partitioned by split and read back.
+    price) go to the quarantine with their reason; the rest are the clean
+    table. Both are written in one pass over the deduplicated sales,
+    partitioned by ``status`` (clean or quarantine) and split, so the clean
+    table is the ``status=clean`` folder, partitioned by split, and reading it
+    back prunes the quarantine away.
     """
     out = job_dir(spark, "house_ingest")
     sales = distinct_sales(spark, data_dir).withColumn("reason", _invalid_reason())
     sales = sales.withColumn("sale_date", F.when(F.col("reason").isNull() | (F.col("reason") != "invalid_date"),
                                                  assemble_date("sale_yr", "sale_month", "sale_day")))
-    sales.where(F.col("reason").isNotNull()).drop("sale_date").write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean = sales.where(F.col("reason").isNull()).drop("reason")
-    write_splits(clean, f"{out}/clean", fmt="parquet")
-    back = spark.read.parquet(f"{out}/clean")
+    sales = sales.withColumn("status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
+    sales.write.mode("overwrite").partitionBy("status", "split").parquet(f"{out}/sales")
+    back = spark.read.parquet(f"{out}/sales").where(F.col("status") == "clean")
     return back.select(*[F.col(f.name).cast(f.dataType) for f in SALE_SCHEMA.fields], F.col("sale_date").cast("date"))
 
 
