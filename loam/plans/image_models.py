@@ -8,10 +8,16 @@ Loss and accuracy of train and valid for every budget go to the run history.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, FloatType
 
 from loam.plans import images as ip
 from loam.session import job_dir
@@ -87,3 +93,67 @@ def image_predict_test(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = predict_test(spark, store, model)
     pred.orderBy("id").coalesce(1).write.mode("overwrite").option("header", True).csv(f"{store}/predictions")
     return pred
+
+
+POOL = 4
+BACKBONE_DIM = 48
+
+
+@pandas_udf(ArrayType(FloatType()))
+def _pooled(pixels: pd.Series) -> pd.Series:
+    """48 x 48 RGB bytes to 12 x 12 x 3 block means in [0, 1]."""
+    def pool(b):
+        if b is None:
+            return None
+        img = np.frombuffer(b, dtype=np.uint8).reshape(ip.im.SIZE // POOL, POOL, ip.im.SIZE // POOL, POOL, 3)
+        return (img.mean(axis=(1, 3)) / 255.0).astype(np.float32).reshape(-1)
+    return pixels.map(pool)
+
+
+def fit_backbone(tensors: DataFrame, path: str, dim: int = BACKBONE_DIM) -> PipelineModel:
+    """Fit the feature backbone on every image of the table, labeled or not, and save it frozen.
+
+    The backbone pools each image into 4 x 4 blocks and projects the 432 block
+    means on their ``dim`` leading principal components (MLlib PCA: one
+    distributed Gram-matrix pass). It uses no labels, so the unlabeled test
+    images help fit it.
+    """
+    rows = tensors.select(array_to_vector(_pooled(F.col("pixels"))).alias("pooled"))
+    model = Pipeline(stages=[PCA(k=dim, inputCol="pooled", outputCol="embedding")]).fit(rows)
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def image_transfer_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new classification head on frozen backbone features; class probabilities of the valid images.
+
+    The backbone (block pooling and a principal-component projection fitted on
+    all images) is saved and then only applied; the head is a multinomial
+    logistic regression fitted on the train split's embeddings, with the
+    iteration budget chosen by validation accuracy and logged to the run
+    history. Pretrained network weights would take the backbone's place.
+    """
+    store = job_dir(spark, "image_transfer")
+    tensors = ip.prepare_images(spark, data_dir, store)
+    backbone = fit_backbone(tensors, f"{store}/backbone")
+
+    def embed(split: str) -> DataFrame:
+        rows = ip.read_tensors(spark, store, split).withColumn("pooled", array_to_vector(_pooled(F.col("pixels"))))
+        return backbone.transform(rows).withColumnRenamed("embedding", "features")
+
+    train, valid = embed("train").cache(), embed("valid").cache()
+    best, logged = None, []
+    for iters in (25, 100):
+        head = LogisticRegression(featuresCol="features", labelCol="label_id", family="multinomial",
+                                  regParam=REGULARIZATION, maxIter=iters).fit(train)
+        tr_loss, tr_acc = _quality(class_probabilities(head, train))
+        va_loss, va_acc = _quality(class_probabilities(head, valid))
+        logged += [(iters, "train", "loss", tr_loss), (iters, "train", "accuracy", tr_acc),
+                   (iters, "valid", "loss", va_loss), (iters, "valid", "accuracy", va_acc)]
+        if best is None or (va_acc or 0.0) > (best[1] or 0.0):
+            best = (head, va_acc)
+    log_epoch_values(spark, f"{store}/history", "image-transfer-head", "image", logged)
+    best[0].write().overwrite().save(f"{store}/head")
+    head = LogisticRegressionModel.load(f"{store}/head")
+    out = class_probabilities(head, valid).select("path", "label_id", "pred_id", "probs")
+    return out
