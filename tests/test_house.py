@@ -70,3 +70,9 @@ def test_ingest_partitions_every_sale(spark, sf_small):
     sales = house.distinct_sales(spark, sf_small)
     assert out.select("sale_id").distinct().count() == out.count()
     assert out.count() <= sales.count()
+
+
+def test_one_hot_positions(spark):
+    df = spark.createDataFrame([(0,), (2,), (None,)], "i int")
+    got = [r[0] for r in df.select(tabular.one_hot(F.col("i"), 3)).collect()]
+    assert got == [[1, 0, 0], [0, 0, 1], [0, 0, 0]]
