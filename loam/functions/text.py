@@ -60,15 +60,17 @@ def decode_characters(ids: Column | str) -> Column:
                                     .otherwise(F.lit(""))), "")
 
 
-def word_edits(ref_words: Column | str, hyp_words: Column | str) -> Column:
+def word_edits(ref_words: Column | str, hyp_words: Column | str, union: Column | str | None = None) -> Column:
     """Word-level Levenshtein distance between two word arrays.
 
     Each distinct word of the pair becomes one code point above U+FFFF
     (numbered by its position in the union of both arrays), so the built-in
     character Levenshtein distance on the two encoded strings counts word edits.
+    Pass ``union`` as a column holding ``array_union(ref, hyp)`` to compute it
+    once per row instead of once per word.
     """
     ref, hyp = _col(ref_words), _col(hyp_words)
-    union = F.array_union(ref, hyp)
+    union = F.array_union(ref, hyp) if union is None else _col(union)
 
     def encode(arr: Column) -> Column:
         code = F.transform(arr, lambda w: F.decode(

@@ -250,8 +250,8 @@ def trim_generated_ids(spark: SparkSession, data_dir: str, max_len: int = MAX_GE
 
 def wer_by_checkpoint(scored: DataFrame) -> DataFrame:
     """Corpus and mean sentence WER per checkpoint from ``(checkpoint, ref_words, hyp_words)``."""
-    s = scored.select("checkpoint", F.size("ref_words").alias("n_ref"),
-                      word_edits("ref_words", "hyp_words").alias("edits"))
+    s = scored.withColumn("_union", F.array_union("ref_words", "hyp_words")).select(
+        "checkpoint", F.size("ref_words").alias("n_ref"), word_edits("ref_words", "hyp_words", "_union").alias("edits"))
     return s.groupBy("checkpoint").agg(
         F.count(F.lit(1)).cast("long").alias("sentences"),
         F.sum("n_ref").cast("long").alias("ref_words"), F.sum("edits").cast("long").alias("edits"),
