@@ -140,9 +140,14 @@ def learning_curves(current: DataFrame) -> DataFrame:
 
 
 def leaderboard(best: DataFrame) -> DataFrame:
-    """Rank runs within (task, metric) by best value; ties share the smaller rank."""
+    """Rank runs within (task, metric) by best value; ties share the smaller rank.
+
+    Rows are listed by task, metric, rank and then run (one row per run, so
+    the final sort is over a small table).
+    """
     higher = F.col("metric") == "accuracy"
     key = F.when(higher, -F.col("best_value")).otherwise(F.col("best_value"))
     w = Window.partitionBy("task", "metric").orderBy(key)
-    return best.where(F.col("best_value").isNotNull()).select(
+    ranked = best.where(F.col("best_value").isNotNull()).select(
         "task", "metric", "run", "best_value", "best_epoch", F.rank().over(w).cast("int").alias("rank"))
+    return ranked.orderBy("task", "metric", "rank", "run")
