@@ -76,3 +76,18 @@ def test_one_hot_positions(spark):
     df = spark.createDataFrame([(0,), (2,), (None,)], "i int")
     got = [r[0] for r in df.select(tabular.one_hot(F.col("i"), 3)).collect()]
     assert got == [[1, 0, 0], [0, 0, 1], [0, 0, 0]]
+
+
+def test_exact_quantiles_match_percentile_across_ranges(spark):
+    import random
+    rnd = random.Random(4)
+    rows = [("a", float(rnd.randint(0, 40))) for _ in range(500)] + [("b", rnd.random()) for _ in range(301)] + [
+        ("c", 7.0)] + [("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)]))
+                                                  .alias("q")).collect()}
+    for bucket_values in (1_000_000, 7):
+        got = {r.g: [r.q0, r.q1, r.q2] for r in profile.exact_quantiles(df, ["g"], bucket_values=bucket_values).collect()}
+        assert set(got) == {"a", "b", "c"}
+        for g, q in got.items():
+            assert all(abs(x - y) < 1e-12 for x, y in zip(q, want[g]))
