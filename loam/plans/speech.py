@@ -281,3 +281,17 @@ WITH clean AS ({CLEAN_TRANSCRIPTS_SQL})
 SELECT c.id, c.text, f.path, f.length
 FROM clean c JOIN audio_files f ON f.path = 'audio/train/' || c.id || '.wav'
 """
+
+LABEL_BATCHES_SQL = f"""
+WITH clean AS ({CLEAN_TRANSCRIPTS_SQL}),
+positions AS ({ORDERED_SPLIT_SQL}),
+encoded AS (
+  SELECT p.id, p.split, CAST((p.position - 1) // 8 AS BIGINT) AS batch_id,
+         CASE WHEN c.text = '' THEN CAST([] AS INTEGER[])
+              ELSE list_transform(string_split(lower(c.text), ''),
+                                  lambda ch: CASE WHEN ch = ' ' THEN 27 ELSE ascii(ch) - 96 END) END AS ids
+  FROM positions p JOIN clean c USING (id))
+SELECT id, split, batch_id, CAST(len(ids) AS INTEGER) AS length,
+       list_resize(ids, max(len(ids)) OVER (PARTITION BY batch_id), 0) AS padded
+FROM encoded
+"""

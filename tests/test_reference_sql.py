@@ -24,6 +24,7 @@ CASES = {
     "transcript_clean": (speech.transcript_clean, speech.CLEAN_TRANSCRIPTS_SQL),
     "transcript_ordered_split": (speech.transcript_ordered_split, speech.ORDERED_SPLIT_SQL),
     "speech_media_join": (speech.speech_media_join, speech.MEDIA_JOIN_SQL),
+    "speech_label_batches": (speech.speech_label_batches, speech.LABEL_BATCHES_SQL),
     "translation_holdout_split": (translation.translation_holdout_split, translation.HOLDOUT_SPLIT_SQL),
     "metrics_history_clean": (runs.metrics_history_clean, runs.CURRENT_HISTORY_SQL),
     "running_best": (runs.running_best, runs.RUNNING_BEST_REPORT_SQL),
