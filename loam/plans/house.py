@@ -37,8 +37,13 @@ LINEAR_TERMS = ["sqft_living", "grade", "bathrooms", "view", "waterfront", "cond
 
 
 def distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales with repeated exports removed (rows with the same ``sale_id`` are copies)."""
-    return read_sales(spark, data_dir).dropDuplicates(["sale_id"])
+    """Sales with repeated exports removed (rows with the same ``sale_id`` are copies).
+
+    Copies agree on every column, so deduplicating on ``(sale_id, split)``
+    removes the same rows, and makes ``split`` a grouping key: a filter on the
+    split then reaches the Parquet scan instead of waiting for the shuffle.
+    """
+    return read_sales(spark, data_dir).dropDuplicates(["sale_id", "split"])
 
 
 def materialized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
