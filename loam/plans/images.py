@@ -33,13 +33,15 @@ AUGMENT_SEED = 7
 
 def labeled_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(path, label, content)`` of files one folder below ``images/train/``."""
-    files = read_table(spark, data_dir, "image_files").where(F.col("path").rlike(LABELED_PATH))
+    files = read_table(spark, data_dir, "image_files").where(
+        F.col("path").startswith("images/train/") & F.col("path").rlike(LABELED_PATH))
     return files.select("path", F.regexp_extract("path", LABELED_PATH, 1).alias("label"), "content")
 
 
 def test_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(path, name, id)`` of files directly in ``images/test/``; ``id`` is NULL for other names."""
-    files = read_table(spark, data_dir, "image_files").where(F.col("path").rlike(TEST_PATH)).select("path")
+    files = read_table(spark, data_dir, "image_files").where(
+        F.col("path").startswith("images/test/") & F.col("path").rlike(TEST_PATH)).select("path")
     name = F.regexp_extract("path", TEST_PATH, 1)
     stem = F.regexp_extract(name, ACCEPTED_TEST_NAME, 1)
     return files.select("path", name.alias("name"),

@@ -42,3 +42,9 @@ def test_scan_reads_only_used_columns(spark, sf_small):
 def test_split_filter_reaches_the_scan(spark, sf_small):
     plan = plan_text(house.house_head(spark, sf_small))
     assert "PushedFilters: [IsNotNull(split), EqualTo(split,train)]" in plan
+
+
+def test_path_prefix_reaches_the_scan(spark, sf_small):
+    from loam.plans import images
+    plan = plan_text(images.labeled_files(spark, sf_small))
+    assert "StringStartsWith(path,images/train/)" in plan
