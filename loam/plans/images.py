@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, FloatType
@@ -79,12 +79,13 @@ def scan_test_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_index(readable_labels: DataFrame) -> DataFrame:
     """``(label, label_id, num_classes)``: 0-based ranks of the distinct labels in code-point order.
 
-    The distinct labels are the classes (tens to thousands of rows), so they are
-    ranked in one small window.
+    The distinct labels are the classes (tens to thousands of values), so they
+    are ranked on the driver in UTF-8 byte order, which is code-point order.
     """
-    labels = readable_labels.select("label").distinct()
-    ranked = labels.select("label", (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("label_id"))
-    return ranked.withColumn("num_classes", F.count(F.lit(1)).over(Window.partitionBy()).cast("int"))
+    labels = sorted((r["label"] for r in readable_labels.select("label").distinct().collect()),
+                    key=lambda c: c.encode("utf-8"))
+    rows = [(c, i, len(labels)) for i, c in enumerate(labels)]
+    return readable_labels.sparkSession.createDataFrame(rows, "label string, label_id int, num_classes int")
 
 
 def readable_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
