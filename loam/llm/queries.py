@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loam.llm import byte_bpe, language_id, line_dedup, packing, quality, simhash, toxicity
+from loam.llm import byte_bpe, language_id, license_scan, line_dedup, packing, quality, simhash, toxicity
 from loam.llm.texts import fold
 from loam.session import read_table
 
@@ -74,3 +74,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is usual for its language and source."""
     return quality.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))

@@ -3,8 +3,8 @@
 Labelled texts give each word, and each word beginning, its log-odds between
 toxic and clean text, with a Dirichlet prior from the counts of both. A
 linear-time scan finds every maximal-scoring passage of a text. Log-odds scores
-follow the extreme-value law of local alignment with scale 1, so a passage of
-score S in n words is expected K * n * exp(-S) times in clean text. That
+follow the extreme-value law of local alignment with scale 1, so clean text of n
+words holds a passage of score S at most n * exp(-S) times on average. That
 expectation turns the passages of a text into one probability.
 """
 
@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -37,12 +38,11 @@ def words_of(text: bytes) -> list[bytes]:
 
 @dataclass
 class ToxicityModel:
-    """Log-odds of word beginnings and whole words (ending in a space), and the calibration."""
+    """Log-odds of word beginnings, of whole words (ending in a space) and of all other words, and the toxic share."""
 
     log_odds: dict[bytes, float]
     other: float
     prior: float
-    log_k: float = 0.0
     _known: dict[bytes, float] = field(default_factory=dict, repr=False)
 
     def word_score(self, word: bytes) -> float:
@@ -95,59 +95,73 @@ def passages(text: bytes, model: ToxicityModel) -> tuple[int, list[tuple[int, in
     return len(words), maximal_segments(runs)
 
 
-def evidence(n_words: int, segments: list[tuple[int, int, float]], log_k: float) -> float:
+def evidence(n_words: int, segments: list[tuple[int, int, float]]) -> float:
     """Log of one over the expected count in clean text, summed over significant passages; else the best one's."""
-    over = [score - log_k - np.log(max(n_words, 1)) for _, _, score in segments]
-    return sum(x for x in over if x > 0) or max(over, default=-log_k - np.log(max(n_words, 1)))
+    chance = np.log(max(n_words, 1))
+    over = [score - chance for _, _, score in segments]
+    return sum(x for x in over if x > 0) or max(over, default=-chance)
+
+
+def _sketch(texts: pa.Array) -> pa.Array:
+    """The smallest hash of a text's three-word runs, which near copies mostly share."""
+    found = []
+    for text in raw(texts):
+        words = words_of(text)
+        found.append(min((xxhash.xxh3_64_intdigest(b" ".join(run)) for run in zip(words, words[1:], words[2:], strict=False)),
+                         default=xxhash.xxh3_64_intdigest(b" ".join(words))))
+    return pa.array(np.array(found, "u8").view("i8"))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = Counter(), Counter()
         for text, toxic in zip(raw(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-            counts[toxic].update(words_of(text))
+            counts[toxic].update(set(words_of(text)))
         words = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(words, pa.binary()).cast(pa.string()), *(pa.array([c[w] for w in words], pa.int64()) for c in counts)],
             ["word", "clean", "toxic"])
 
 
-def fit_toxicity(labelled: DataFrame, *, max_labelled: int = 500_000, max_tokens: int = 20_000, min_z: float = 4.0) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, *, max_labelled: int = 500_000, max_tokens: int = 20_000,
+                 min_odds: float = 3.0, min_z: float = 2.0) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1); rows with a null in either are ignored.
 
-    Each distinct text counts once. At most ``max_labelled`` of them are used,
-    those with the smallest text hashes. The model keeps the ``max_tokens`` words
-    and word beginnings of the highest log-odds in standard errors, from
-    ``min_z`` on. Without toxic or without clean rows it has none.
+    Copies and most near copies count once, and so does a word within a text. At
+    most about ``max_labelled`` texts are used, chosen by hash. The model keeps
+    the ``max_tokens`` words and word beginnings whose log-odds are the most
+    standard errors above zero, from ``min_z`` and from log-odds of ``min_odds``
+    on. Without toxic or without clean rows it has none.
     """
-    texts = (labelled.filter("text is not null and toxic in (0, 1)").groupBy(F.xxhash64("text").alias("h"))
-             .agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")))
-    n_texts, n_toxic = labelled.filter("text is not null and toxic in (0, 1)").agg(
-        F.count_distinct(F.xxhash64("text")), F.count_distinct(F.when(F.col("toxic") == 1, F.xxhash64("text")))).first()
+    rows = labelled.filter("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int"))
+    share = max_labelled / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.filter(F.xxhash64("text") < int((2 * share - 1) * 2**63))
+    texts = rows.groupBy(arrow_udf(_sketch, "long")("text").alias("sketch"), "toxic").agg(F.min("text").alias("text"))
+    texts = stored(texts.select("text", "toxic"), "labelled")
+    n_texts, n_toxic = texts.agg(F.count("*"), F.sum("toxic")).first()
+    nothing = ToxicityModel({}, -0.001, (n_toxic or 0) / max(n_texts, 1))
     if not n_toxic or n_toxic == n_texts:
-        return ToxicityModel({}, 0.0, n_toxic / max(n_texts, 1))
-    if n_texts > max_labelled:
-        share = max_labelled / n_texts
-        texts = texts.filter(F.col("h") < F.lit(int((2 * share - 1) * 2**63)))
-    counted = stored(texts.select("text", F.col("toxic").cast("int")).mapInArrow(_word_counts, "word string, clean long, toxic long")
+        return nothing
+    counted = stored(texts.mapInArrow(_word_counts, "word string, clean long, toxic long")
                      .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "word_counts")
     clean, toxic = counted.agg(F.sum("clean"), F.sum("toxic")).first()
     if not clean or not toxic:
-        return ToxicityModel({}, 0.0, n_toxic / n_texts)
+        return nothing
     starts = [F.when(F.char_length("word") >= n, F.substring("word", 1, n)) for n in STEMS]
     tokens = (counted.select(F.explode(F.array_compact(F.array(F.concat("word", F.lit(" ")), *starts))).alias("token"), "clean", "toxic")
               .groupBy("token").agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t")))
-    # the prior of a token is its share of all text, worth one occurrence in a thousand tokens of each class
-    prior = (F.col("c") + F.col("t")) / F.lit(clean + toxic)
-    strength = 1000.0
-    t, c = F.col("t") + strength * prior, F.col("c") + strength * prior
-    odds = F.log(t / (toxic + strength - t)) - F.log(c / (clean + strength - c))
-    top = (tokens.withColumn("s", odds).withColumn("z", odds / F.sqrt(1 / t + 1 / c)).filter(F.col("z") >= min_z)
+    # the prior of a token is its share of all texts, with the weight of a quarter of the toxic ones
+    strength = toxic / 4
+    prior = strength * (F.col("c") + F.col("t")) / F.lit(clean + toxic)
+    t, c = F.col("t") + prior, F.col("c") + prior
+    odds = F.log(t / (toxic + strength)) - F.log(c / (clean + strength))
+    top = (tokens.withColumn("s", odds).withColumn("z", odds / F.sqrt(1 / t + 1 / c)).filter((F.col("z") >= min_z) & (F.col("s") >= min_odds))
            .orderBy(F.desc("z"), "token").limit(max_tokens).collect())
     whole = [r for r in top if r.token.endswith(" ")]
-    q = min(sum(r.t for r in whole) / toxic, 0.9)
-    p = min(sum(r.c for r in whole) / clean, 0.9)
-    return ToxicityModel({r.token.encode(): r.s for r in top}, min(float(np.log((1 - q) / (1 - p))), -0.001), n_toxic / n_texts)
+    q, p = sum(r.t for r in whole) / toxic, sum(r.c for r in whole) / clean
+    other = float(np.log(max(1 - q, 0.1) / max(1 - p, 0.1)))
+    return ToxicityModel({r.token.encode(): r.s for r in top}, min(other, -0.001), n_toxic / n_texts)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
@@ -157,6 +171,6 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     @arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            found = np.array([evidence(*passages(t, model), model.log_k) for t in raw(batch)])
+            found = np.array([evidence(*passages(t, model)) for t in raw(batch)])
             yield pa.array(1 / (1 + np.exp(-np.clip(base + found, -50, 50))))
     return score(text)
