@@ -61,12 +61,11 @@ RATES = {
 }
 
 
-def judge_quality(docs: DataFrame, *, carry: tuple[str, ...] = (), spread: float = 3.0, min_group: int = 200) -> DataFrame:
+def judge_quality(docs: DataFrame, *, spread: float = 3.0, min_group: int = 200) -> DataFrame:
     """Measure every text and keep those that are usual for their language and source.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; other columns
-    than those named in ``carry`` are ignored. The result has one row per input
-    row: ``doc_id``, the carried columns, ``n_words``, ``word_chars`` (code
+    are ignored. The result has one row per input row: ``doc_id``, ``n_words``, ``word_chars`` (code
     points in words), ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier
     one), ``n_repeat_words`` (words in repeated five-word windows),
     ``base_failed`` and ``kept``.
@@ -80,8 +79,8 @@ def judge_quality(docs: DataFrame, *, carry: tuple[str, ...] = (), spread: float
     merged from those of its sources. A null language or source is a group of
     its own. A null text has no words.
     """
-    measured = stored(docs.select("doc_id", *carry, F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                                  arrow_udf(_measures, MEASURES)("text").alias("m")).select("doc_id", *carry, "_lang", "_source", "m.*"), "measures")
+    measured = stored(docs.select("doc_id", F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+                                  arrow_udf(_measures, MEASURES)("text").alias("m")).select("doc_id", "_lang", "_source", "m.*"), "measures")
     rated = measured.withColumns({name: F.expr(f"double({rate})") for name, (rate, _) in RATES.items()})
     usual = rated.filter(f"n_words >= {2 * WINDOW}")
     by_source = usual.groupBy("_lang", "_source").agg(
@@ -101,5 +100,5 @@ def judge_quality(docs: DataFrame, *, carry: tuple[str, ...] = (), spread: float
     for name in RATES:
         usual_here &= F.coalesce(F.col(name) <= F.col(f"max_{name}"), F.lit(True))
     return (rated.join(limits, F.col("_lang").eqNullSafe(F.col("of_lang")) & F.col("_source").eqNullSafe(F.col("of_source")), "left")
-            .select("doc_id", *carry, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & usual_here).alias("kept")))

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loam.llm import byte_bpe, language_id, license_scan, line_dedup, lm_scoring, packing, quality, simhash, toxicity
+from loam.llm import byte_bpe, embedding_dedup, language_id, license_scan, line_dedup, lm_scoring, packing, quality, simhash, toxicity
 from loam.llm.texts import fold
 from loam.session import read_table
 
@@ -86,3 +86,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold(F.col("doc_id"), 7) != 2).alias("learn"))
     scores = lm_scoring.score_texts(docs)
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate groups of all vectors, whatever their labels."""
+    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))

@@ -177,24 +177,23 @@ def hamming_links(prints: DataFrame, max_bits: int = 4, large: int = 500_000) ->
     return rows.repartition("turn", "a", "b").mapInArrow(_subtree_links(bounds, max_bits), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, *, carry: tuple[str, ...] = (), shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The near-duplicate group of every document by SimHash.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns than those named in
-    ``carry`` are ignored. The result has one row per input row: ``doc_id``, the
-    carried columns, ``fingerprint`` as a long and ``component_id``, the smallest
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. The
+    result has one row per input row: ``doc_id``, ``fingerprint`` as a long and ``component_id``, the smallest
     ``doc_id`` reachable over links of at most ``max_bits`` differing bits.
 
     Texts without words share fingerprint 0 and link like any others. Repeated
     rows get the same group. Rows without ``doc_id`` get a null group and link
     nothing.
     """
-    prints = stored(docs.select("doc_id", *carry, fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    prints = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
     distinct = stored(prints.filter("doc_id is not null").groupBy(F.col("fingerprint").alias("key"))
                       .agg(F.min("doc_id").alias("node")), "distinct_fingerprints")
     groups = connected_components(hamming_links(distinct, max_bits))
     reached = (distinct.join(groups, "node", "left")
                .select(F.col("key").alias("fingerprint"), F.coalesce("component", "node").alias("component_id")))
     return (prints.join(reached, "fingerprint", "left")
-            .select("doc_id", *carry, "fingerprint",
+            .select("doc_id", "fingerprint",
                     F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
