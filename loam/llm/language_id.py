@@ -30,15 +30,13 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of one to three letters, and how often each occurs.
 
     Any run of other characters counts as one space, and so do both ends of the
-    text. An n-gram packs its code points into one integer, 21 bits each.
+    text. An n-gram packs its code points into one integer, 21 bits each. A text without letters has none.
     """
     codes = _letters()[np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), "u4")]
     codes = codes[np.r_[True, (codes[1:] != SPACE) | (codes[:-1] != SPACE)]].astype("i8")
     pairs = codes[:-1] << 21 | codes[1:]
     grams = np.concatenate([codes[codes != SPACE], pairs, pairs[:-1] << 21 | codes[2:]])
-    grams.sort()
-    starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-    return grams[starts], np.diff(np.r_[starts, len(grams)])
+    return np.unique(grams, return_counts=True)
 
 
 def top_ngrams(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -94,7 +92,7 @@ def predict_language(text: Column, profiles: dict[str, list[int]], size: int = 4
         for content in texts.to_pylist():
             grams, counts = ngrams(content or "")
             lang, score = UNKNOWN, 0.0
-            if names and (grams != SPACE << 21 | SPACE).any():
+            if names and len(grams):
                 own = top_ngrams(grams, counts, size)
                 at = np.searchsorted(known, own)
                 place = places[np.where(known[np.minimum(at, len(known) - 1)] == own, at, len(known))]
