@@ -39,8 +39,9 @@ class BytePairEncoder:
         self._split = regex.compile(pattern).findall
         self._longest = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self._longest.add_word(token.decode("latin-1"), rank)
+            self._longest.add_word(token.decode("latin-1"), (rank, len(token) - 1))
         self._longest.make_automaton()
+        self._prefix: dict[int, int | None] = {}
         self._compatible: dict[tuple[int, int], bool] = {}
         self._cached_pieces = cached_pieces
         self._pieces: dict[str, bytes] = {}
@@ -66,16 +67,20 @@ class BytePairEncoder:
 
     def _shorter(self, token: int) -> int | None:
         """The longest proper prefix of a token that is a token too."""
-        content = self._bytes[token]
-        return next((self._ranks[p] for n in range(len(content) - 1, 0, -1) if (p := content[:n]) in self._ranks), None)
+        try:
+            return self._prefix[token]
+        except KeyError:
+            content = self._bytes[token]
+            found = next((self._ranks[p] for n in range(len(content) - 1, 0, -1) if (p := content[:n]) in self._ranks), None)
+            return self._prefix.setdefault(token, found)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The token ids of one match of the split pattern."""
         if (whole := self._ranks.get(piece)) is not None:
             return [whole]
         longest: list[int | None] = [None] * len(piece)
-        for end, token in self._longest.iter(piece.decode("latin-1")):
-            longest[end + 1 - len(self._bytes[token])] = token  # later matches from one start are longer
+        for end, (token, before) in self._longest.iter(piece.decode("latin-1")):
+            longest[end - before] = token  # later matches from one start are longer
         tokens: list[int] = []
         reachable = [True] * (len(piece) + 1)
         at, token = 0, longest[0]
@@ -121,13 +126,17 @@ def _encoder(rank_file: bytes) -> BytePairEncoder:
 
 
 def encode_column(text: Column, rank_file: bytes) -> Column:
-    """The token ids of each text as an array, by the content of a rank file; a null or empty text has none."""
+    """The token ids of each text as an array, by the content of a rank file; a null or empty text has none.
+
+    The column is marked as nondeterministic so that Spark encodes a text once
+    even if several other columns use the ids.
+    """
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         found = [_encoder(rank_file).encode(t) if t else b"" for t in texts.to_pylist()]
         ends = np.cumsum([0, *(len(f) // 4 for f in found)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "i4")))
-    return encode(text)
+    return encode.asNondeterministic()(text)
 
 
 def decode_column(ids: Column, rank_file: bytes) -> Column:
