@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 SPACE = 32
+#: Code points that are counted at a time, which bounds the memory for long texts.
+BLOCK = 1 << 19
 UNKNOWN = "und"
 
 
@@ -33,10 +35,23 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     text. An n-gram packs its code points into one integer, 21 bits each. A text without letters has none.
     """
     codes = _letters()[np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), "u4")]
-    codes = codes[np.r_[True, (codes[1:] != SPACE) | (codes[:-1] != SPACE)]].astype("i8")
+    codes = codes[np.r_[True, (codes[1:] != SPACE) | (codes[:-1] != SPACE)]]
+    return add_counts([_count_grams(codes[i:i + BLOCK + 2].astype("i8")) for i in range(0, len(codes), BLOCK)])
+
+
+def _count_grams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that start at the first ``BLOCK`` code points."""
     pairs = codes[:-1] << 21 | codes[1:]
-    grams = np.concatenate([codes[codes != SPACE], pairs, pairs[:-1] << 21 | codes[2:]])
-    return np.unique(grams, return_counts=True)
+    singles = codes[:BLOCK]
+    return np.unique(np.concatenate([singles[singles != SPACE], pairs[:BLOCK], pairs[:-1] << 21 | codes[2:]]), return_counts=True)
+
+
+def add_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of several counts, and the sum of each."""
+    if len(parts) == 1:
+        return parts[0]
+    grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([n for _, n in parts]), len(grams)).astype("i8")
 
 
 def top_ngrams(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -49,11 +64,9 @@ def top_ngrams(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts: dict[str, list[str]] = {}
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            texts.setdefault(lang, []).append(text)
-        for lang, own in texts.items():
-            grams, counts = ngrams(" ".join(own))
+        langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for lang in set(langs):
+            grams, counts = ngrams(" ".join([t for of, t in zip(langs, texts, strict=True) if of == lang]))
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
 
 

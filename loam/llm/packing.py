@@ -23,6 +23,24 @@ from loam.llm.texts import raw
 PIECES = "doc_id long, piece int, start long, length long, tokens binary, sequence_id long, offset long"
 
 
+def _plain(word: bytes) -> tuple[bytes, bytes]:
+    """A word in the form that it shares with most others, and the comma or full stop after it.
+
+    The vocabulary splits both off a letter or digit and ignores case. Only ASCII
+    words change case here, since other letters can change length with it.
+    """
+    mark = word[-1:]
+    if mark in (b",", b".") and len(word) > 1:
+        last = word[:-1].decode("utf-8", "replace")[-1]
+        if last.isalnum() and len(last.lower()) == 1:
+            word = word[:-1]
+        else:
+            mark = b""
+    else:
+        mark = b""
+    return word.lower() if word.isascii() else word, mark
+
+
 class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
 
@@ -31,7 +49,7 @@ class WordTokenizer:
     through the tokenizer once, as long as it stays in the bounded cache.
     """
 
-    def __init__(self, definition: str, cached_words: int = 1 << 19) -> None:
+    def __init__(self, definition: str, cached_words: int = 1 << 20) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._cached_words = cached_words
@@ -44,14 +62,18 @@ class WordTokenizer:
         try:
             return b"".join([self._ids[w] for w in words])
         except KeyError:
-            new = list(set(words).difference(self._ids))
-        if len(self._ids) + len(new) > self._cached_words:
+            new = set(words).difference(self._ids)
+        if len(self._ids) + 2 * len(new) > self._cached_words:
             self._ids.clear()
-            new = list(set(words))
-        self._learn([w for w in new if b"\0" not in w], b" \0 ")
-        for word in new:
-            if b"\0" in word:
-                self._ids[word] = self._tokenize(word).tobytes()
+            new = set(words)
+        parts = {w: _plain(w) for w in new}
+        unknown = {p for both in parts.values() for p in both}.difference(self._ids)
+        self._learn([p for p in unknown if b"\0" not in p], b" \0 ")
+        for part in unknown:
+            if b"\0" in part:
+                self._ids[part] = self._tokenize(part).tobytes()
+        for word, (stem, mark) in parts.items():
+            self._ids[word] = self._ids[stem] + self._ids[mark]
         return b"".join([self._ids[w] for w in words])
 
     def _tokenize(self, text: bytes) -> np.ndarray:
