@@ -26,8 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop toxic documents, as learned from those that are labelled."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
     return docs.filter(toxicity.toxicity_score(F.col("text"), model) < toxicity.TOXIC_FROM)
 
 

@@ -57,8 +57,7 @@ def byte_bpe_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").filter(fold(F.col("doc_id"), 3) != 1).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs.filter(fold(F.col("doc_id"), 3) != 1), read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"),
                          toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))

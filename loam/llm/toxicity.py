@@ -123,20 +123,22 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["word", "clean", "toxic"])
 
 
-def fit_toxicity(labelled: DataFrame, *, max_labelled: int = 500_000, max_tokens: int = 20_000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 500_000, max_tokens: int = 20_000,
                  min_odds: float = 3.0, min_z: float = 2.0) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1); rows with a null in either are ignored.
+    """Learn from ``doc_id, text`` and ``doc_id, toxic`` (0 or 1); rows with a null in any of these are ignored.
 
-    Copies and most near copies count once, and so does a word within a text. At
-    most about ``max_labelled`` texts are used, chosen by hash. The model keeps
+    About ``max_labelled`` labels are used at most, chosen by hash, so that they
+    can be sent to the texts. Copies and most near copies count once, and so
+    does a word within a text. The model keeps
     the ``max_tokens`` words and word beginnings whose log-odds are the most
     standard errors above zero, from ``min_z`` and from log-odds of ``min_odds``
     on. Without toxic or without clean rows it has none.
     """
-    rows = labelled.filter("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int"))
-    share = max_labelled / max(rows.count(), 1)
+    known = labels.filter("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
+    share = max_labelled / max(known.count(), 1)
     if share < 1:
-        rows = rows.filter(F.xxhash64("text") < int((2 * share - 1) * 2**63))
+        known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(known), "doc_id")
     texts = rows.groupBy(arrow_udf(_sketch, "long")("text").alias("sketch"), "toxic").agg(F.min("text").alias("text"))
     texts = stored(texts.select("text", "toxic"), "labelled")
     n_texts, n_toxic = texts.agg(F.count("*"), F.sum("toxic")).first()
