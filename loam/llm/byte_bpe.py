@@ -1,15 +1,15 @@
 """Byte-level BPE encoding and decoding in linear time.
 
 A sequence of tokens is the BPE encoding of its bytes exactly if each pair of
-neighbours is what BPE makes of the pair's own bytes. An Aho-Corasick automaton
-over the vocabulary, with bytes mapped to Latin-1 characters, gives the longest
-token at each position. The encoder takes the longest compatible token and
+neighbours is what BPE makes of the pair's own bytes. A trie of the vocabulary,
+with bytes mapped to Latin-1 characters, gives the longest token at a position. The encoder takes the longest compatible token and
 steps back to shorter ones where none fits. Compatibility is remembered by pair.
 """
 
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 from itertools import pairwise
 
@@ -33,16 +33,17 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 class BytePairEncoder:
     """Encodes and decodes with one rank table; safe to reuse for any number of texts."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cached_pieces: int = 1 << 19) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cached_pieces: int = 1 << 20) -> None:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
+        self._lengths = {rank: len(token) for token, rank in ranks.items()}
+        self._longest_token = max(self._lengths.values(), default=0)
         self._longest = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self._longest.add_word(token.decode("latin-1"), (rank, len(token) - 1))
-        self._longest.make_automaton()
-        self._prefix: dict[int, int | None] = {}
-        self._compatible: dict[tuple[int, int], bool] = {}
+            self._longest.add_word(token.decode("latin-1"), rank)
+        self._prefix: dict[int, int] = {}
+        self._compatible: dict[int, bool] = {}
         self._cached_pieces = cached_pieces
         self._pieces: dict[str, bytes] = {}
 
@@ -56,49 +57,55 @@ class BytePairEncoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self._ranks[p] for p in parts]
 
-    def _fits(self, left: int, right: int) -> bool:
-        known = self._compatible.get((left, right))
-        if known is None:
-            if len(self._compatible) >= 1 << 20:
-                self._compatible.clear()
-            known = self._merge(self._bytes[left] + self._bytes[right]) == [left, right]
-            self._compatible[left, right] = known
-        return known
-
-    def _shorter(self, token: int) -> int | None:
-        """The longest proper prefix of a token that is a token too."""
-        try:
-            return self._prefix[token]
-        except KeyError:
-            content = self._bytes[token]
-            found = next((self._ranks[p] for n in range(len(content) - 1, 0, -1) if (p := content[:n]) in self._ranks), None)
-            return self._prefix.setdefault(token, found)
+    def _fits(self, pair: int) -> bool:
+        """Whether two neighbours, packed into one number, are what BPE makes of their bytes."""
+        left, right = pair >> 32, pair & 0xFFFFFFFF
+        if len(self._compatible) >= 1 << 20:
+            self._compatible.clear()
+        fits = self._compatible[pair] = self._merge(self._bytes[left] + self._bytes[right]) == [left, right]
+        return fits
+
+    def _shorter(self, token: int) -> int:
+        """The longest proper prefix of a token that is a token too, or -1."""
+        content = self._bytes[token]
+        found = next((self._ranks[p] for n in range(len(content) - 1, 0, -1) if (p := content[:n]) in self._ranks), -1)
+        return self._prefix.setdefault(token, found)
+
+    def _longest_at(self, piece: bytes, letters: str, at: int) -> int:
+        """The longest token that starts at a position."""
+        end = at + self._longest.longest_prefix(letters[at:at + self._longest_token])
+        while (token := self._ranks.get(piece[at:end])) is None:  # the prefix of a token need not be one
+            end -= 1
+        return token
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The token ids of one match of the split pattern."""
         if (whole := self._ranks.get(piece)) is not None:
             return [whole]
-        longest: list[int | None] = [None] * len(piece)
-        for end, (token, before) in self._longest.iter(piece.decode("latin-1")):
-            longest[end - before] = token  # later matches from one start are longer
+        letters, size, lengths = piece.decode("latin-1"), len(piece), self._lengths
+        compatible, prefix = self._compatible.get, self._prefix.get
         tokens: list[int] = []
-        reachable = [True] * (len(piece) + 1)
-        at, token = 0, longest[0]
-        while at < len(piece):
-            end = at + len(self._bytes[token])
-            if reachable[end] and (not tokens or self._fits(tokens[-1], token)):
+        closed: set[int] = set()  # positions from which nothing fits
+        at, token = 0, self._longest_at(piece, letters, 0)
+        while True:
+            end = at + lengths[token]
+            fits = end not in closed
+            if fits and tokens and (fits := compatible(pair := tokens[-1] << 32 | token)) is None:
+                fits = self._fits(pair)
+            if fits:
                 tokens.append(token)
-                at = end
-                token = longest[at] if at < len(piece) else None
+                if end == size:
+                    return tokens
+                at, token = end, self._longest_at(piece, letters, end)
                 continue
-            shorter = self._shorter(token)
-            while shorter is None:  # nothing fits from here: give up this position and shorten the token before it
-                reachable[at] = False
+            if (shorter := prefix(token)) is None:
+                shorter = self._shorter(token)
+            while shorter < 0:  # give up this position and shorten the token before it
+                closed.add(at)
                 before = tokens.pop()
-                at -= len(self._bytes[before])
+                at -= lengths[before]
                 shorter = self._shorter(before)
             token = shorter
-        return tokens
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as 32-bit integers in the machine's byte order."""
@@ -111,7 +118,7 @@ class BytePairEncoder:
             known.clear()
             new = set(pieces)
         for piece in new:
-            known[piece] = np.array(self.encode_piece(piece.encode()), "i4").tobytes()
+            known[piece] = array("i", self.encode_piece(piece.encode())).tobytes()
         return b"".join([known[p] for p in pieces])
 
     def decode(self, ids: list[int]) -> bytes:
