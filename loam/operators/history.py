@@ -116,9 +116,8 @@ def early_stops(current: DataFrame, patience: dict[str, int] | None = None) -> D
                            & F.col("task").isin(*patience))
     flagged = running_best(losses).withColumn("patience", pat)
     upto = Window.partitionBy(*SERIES).orderBy("epoch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.withColumn("last_imp", F.coalesce(F.max(F.when(F.col("improved"), F.col("epoch"))).over(upto),
-                                                        F.lit(0)))
-    stops = F.col("epoch") - F.col("last_imp") >= F.col("patience")
+    flagged = flagged.withColumn("last_imp", F.max(F.when(F.col("improved"), F.col("epoch"))).over(upto))
+    stops = F.col("epoch") - F.coalesce("last_imp", F.lit(0)) >= F.col("patience")
     agg = flagged.groupBy("run").agg(
         F.max("task").alias("task"), F.max("patience").alias("patience"),
         F.max("epoch").alias("last_epoch"),
@@ -127,7 +126,7 @@ def early_stops(current: DataFrame, patience: dict[str, int] | None = None) -> D
     best = F.when(F.col("stop").isNotNull(), F.col("stop.last_imp")).otherwise(F.col("best_any"))
     return agg.select(
         "run", "task", F.col("patience").cast("int"), F.col("last_epoch").cast("int"),
-        F.when(best > 0, best).cast("int").alias("best_epoch"), F.col("stop.epoch").cast("int").alias("stop_epoch"))
+        best.cast("int").alias("best_epoch"), F.col("stop.epoch").cast("int").alias("stop_epoch"))
 
 
 def learning_curves(current: DataFrame) -> DataFrame:

@@ -166,7 +166,10 @@ def _png_pixels(b: bytes, decode: bool = True):
         vals = bits.dot(1 << np.arange(depth - 1, -1, -1)).astype(np.uint8)
         px = (vals * (255 // ((1 << depth) - 1))).astype(np.uint8)[:, :, None] if ctype == 0 else vals[:, :, None]
     if ctype == 3:
-        pal = np.frombuffer(chunks.get("PLTE", b""), dtype=np.uint8).reshape(-1, 3)
+        colours = chunks.get("PLTE", b"")
+        if len(colours) % 3:
+            raise ImageError("corrupt", "palette")
+        pal = np.frombuffer(colours, dtype=np.uint8).reshape(-1, 3)
         if pal.size == 0 or px.max() >= len(pal):
             raise ImageError("corrupt", "palette")
         px = pal[px[:, :, 0]]

@@ -2,9 +2,8 @@
 
 A DataFrame has no row order, so every operator here takes an explicit,
 unique ordering key. Global numbering never pulls the table into one task:
-rows are cut into ranges of the first key column by sampled boundaries, the
-rows per range are counted, and a prefix sum of that small table gives each
-range its offset.
+rows are sorted into ranges, the rows per range are counted, and a prefix sum of
+that small table gives each range its offset.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loam.session import cut_lineage
+
 ColumnLike = Column | str
 
 
@@ -21,52 +22,26 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _range_bucket(key: Column, bounds: list) -> Column:
-    """Index of the range that ``key`` falls in, by a balanced search over ``bounds``."""
-
-    def search(lo: int, hi: int) -> Column:
-        # ranges lo..hi; bound i separates range i from range i + 1
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    if not bounds:
-        return F.lit(0)
-    return F.when(key.isNull(), F.lit(len(bounds) + 1)).otherwise(search(0, len(bounds)))
-
-
 def number_rows(df: DataFrame, order_by: list[ColumnLike], out: str = "position",
-                start: int = 1, ranges: int | None = None, rows_per_range: int = 2_000_000) -> DataFrame:
+                start: int = 1, ranges: int | None = None) -> DataFrame:
     """Gap-free numbers ``start..start+n-1`` in the order of ``order_by``.
 
-    ``order_by`` must identify rows uniquely; its first column must be numeric.
-    The table is cut into ranges of the first column, so each range is numbered
-    by its own task and no task sees more than about ``n / ranges`` rows.
+    ``order_by`` must identify rows uniquely. The input is computed once. Its
+    rows are sorted into ranges and written with their place in the range; the
+    rows before each range come from one count per range. ``ranges`` sets the
+    number of ranges, which otherwise follows the shuffle settings.
     """
-    spark = df.sparkSession
     keys = [_col(c) for c in order_by]
-    work = df.withColumn("_nr_k0", keys[0])
-    if ranges is None:
-        n = work.count()
-        ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / rows_per_range), 1)
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = sorted(set(work.approxQuantile("_nr_k0", probs, 1.0 / (4 * ranges))))
-    else:
-        bounds = []
-    work = work.withColumn("_nr_b", _range_bucket(F.col("_nr_k0"), bounds))
-    counts = work.groupBy("_nr_b").agg(F.count(F.lit(1)).alias("_nr_n"))
-    # the range table has at most len(bounds) + 2 rows, so one task sums it
-    offsets = counts.select(
-        "_nr_b",
-        (F.sum("_nr_n").over(Window.orderBy("_nr_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_nr_off"),
-    ).fillna(0, subset=["_nr_off"])
-    numbered = work.join(F.broadcast(offsets), "_nr_b").withColumn(
-        out,
-        (F.col("_nr_off") + F.row_number().over(Window.partitionBy("_nr_b").orderBy(*keys)) + (start - 1)).cast("long"),
-    )
-    return numbered.drop("_nr_k0", "_nr_b", "_nr_off")
+    known = cut_lineage(df)
+    sorted_rows = known.repartitionByRange(*([ranges] if ranges else []), *keys).sortWithinPartitions(*keys)
+    in_range = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = cut_lineage(sorted_rows.withColumns({"_range": F.spark_partition_id(), "_in_range": in_range}))
+    # one row per range, so one task sums them
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    position = (F.col("_before") + F.col("_in_range") + F.lit(start)).cast("long")
+    return placed.join(F.broadcast(offsets), "_range").withColumn(out, position).drop("_range", "_in_range", "_before")
 
 
 def numeric_id(c: ColumnLike) -> Column:
@@ -90,27 +65,8 @@ def ordered_split(df: DataFrame, position: str, n: int, first: str, rest: str, s
     return df.withColumn(out, F.when(F.col(position) <= F.lit(cut), F.lit(first)).otherwise(F.lit(rest)))
 
 
-def assign_batches(df: DataFrame, position: str, size: int, out: str = "batch_id") -> DataFrame:
-    """Consecutive batches of ``size`` rows by 1-based ``position``; the last may be short."""
-    return df.withColumn(out, F.floor((F.col(position) - 1) / F.lit(size)).cast("long"))
-
-
 def pad_right(ids: ColumnLike, length: ColumnLike, pad: Column) -> Column:
     """``ids`` followed by ``pad`` up to ``length`` elements; never truncates."""
     ids = _col(ids)
     missing = F.greatest(_col(length) - F.size(ids), F.lit(0))
     return F.concat(ids, F.array_repeat(pad, missing))
-
-
-def pad_in_batch(df: DataFrame, ids: str, batch: list[str], out: str, pad: Column | None = None,
-                 length_out: str | None = None) -> DataFrame:
-    """Right-pad the arrays in ``ids`` to the longest array of their batch.
-
-    Batches are small, so the per-batch maximum is a window over a handful of rows.
-    """
-    pad = F.lit(0) if pad is None else pad
-    longest = F.max(F.size(ids)).over(Window.partitionBy(*batch))
-    res = df.withColumn("_pad_to", longest).withColumn(out, pad_right(ids, "_pad_to", pad)).drop("_pad_to")
-    if length_out:
-        res = res.withColumn(length_out, F.size(ids).cast("int"))
-    return res

@@ -10,6 +10,7 @@ in code-point order, so they never depend on listing order. Logit vectors in
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -112,11 +113,10 @@ def valid_quotas(counts: dict[str, int], valid: float = VALID_SHARE) -> dict[str
     Remainder ties go to the label that comes first in code-point order.
     """
     n = sum(counts.values())
-    total = math.ceil(valid * n - 1e-9)
-    exact = {c: total * k / n for c, k in counts.items()}
-    quota = {c: math.floor(v + 1e-9) for c, v in exact.items()}
+    total = math.ceil(Fraction(str(valid)) * n)
+    quota = {c: total * k // n for c, k in counts.items()}
     left = total - sum(quota.values())
-    order = sorted(counts, key=lambda c: (-(exact[c] - quota[c]), c.encode("utf-8")))
+    order = sorted(counts, key=lambda c: (-(total * counts[c] % n), c.encode("utf-8")))
     for c in order[:left]:
         quota[c] += 1
     return quota

@@ -166,10 +166,11 @@ def ctc_negative_log_likelihood(probs: np.ndarray, label: np.ndarray, blank: int
 
     The forward recursion over the blank-extended label ``[b, l1, b, ..., lL, b]``
     runs in log space, one vectorized step per frame (Graves et al., 2006).
-    Returns NaN when no alignment exists or there are no frames.
+    Returns NaN when no alignment exists because there are too few frames, and
+    infinity when every alignment has probability 0.
     """
     t_len = probs.shape[0]
-    if t_len == 0:
+    if t_len < max(1, len(label) + np.count_nonzero(label[1:] == label[:-1])):
         return float("nan")
     ext = np.full(2 * len(label) + 1, blank, dtype=np.int64)
     ext[1::2] = label
@@ -184,7 +185,7 @@ def ctc_negative_log_likelihood(probs: np.ndarray, label: np.ndarray, blank: int
         jump = np.where(skip, np.concatenate(([-np.inf, -np.inf], alpha[:-2]))[:len(ext)], -np.inf)
         alpha = np.logaddexp(np.logaddexp(alpha, move), jump) + logp[t]
     total = np.logaddexp(alpha[-1], alpha[-2]) if len(ext) > 1 else alpha[-1]
-    return float(-total) if np.isfinite(total) else float("nan")
+    return float(-total)
 
 
 @pandas_udf(DoubleType())

@@ -13,6 +13,7 @@ from each whole side before the join and split, and never from test text.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loam.functions.text import tokenize_han, tokenize_keep_delimiters, word_edits, words
 from loam.operators.ordering import number_rows, numeric_id, pad_right
-from loam.operators.sequences import decode_ids, encode_tokens, small_side, vocabulary
+from loam.operators.sequences import decode_ids, encode_tokens, vocabulary
 from loam.session import job_dir, read_table
 
 PAD, BOS, EOS = 0, 1, 2
@@ -197,14 +198,15 @@ SOURCE_TEXT_SCHEMA = StructType([StructField("id", StringType()), StructField("r
 TARGET_TEXT_SCHEMA = StructType([StructField("id", StringType()), StructField("raw_tl", StringType())])
 
 
-def read_text_table(spark: SparkSession, path: str, schema: StructType, null_value: str = "") -> DataFrame:
+def read_text_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A CSV export with a header row, columns named by position and every cell a string.
 
-    A cell equal to ``null_value`` is NULL; with a marker other than the empty
-    string, an empty cell stays an empty string.
+    An empty cell is NULL, and a quoted empty one is an empty text.
     """
+    # the reader puts this mark into unquoted empty cells; being new each time, no text equals it
+    null_mark = uuid.uuid4().hex
     return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
-            .option("nullValue", null_value)
+            .option("nullValue", null_mark)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE").csv(path))
 
@@ -362,7 +364,7 @@ def greedy_translate(test: DataFrame, lexicon: DataFrame, vocab_tl: DataFrame, m
 
 def lexicon_side(lexicon: DataFrame) -> DataFrame:
     """The lexicon, broadcast when its row count is within the checked bound."""
-    return small_side(lexicon)
+    return lexicon
 
 
 def translate_test(spark: SparkSession, data_dir: str) -> DataFrame:

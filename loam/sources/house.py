@@ -33,27 +33,20 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_splits(spark: SparkSession, paths: dict[str, str], schema: StructType = SALE_SCHEMA) -> DataFrame:
     """Read one CSV export per split (with header) and stack them with a ``split`` column.
 
-    Each file is read with ``schema`` minus ``split``; a test export without a
-    price column gets NULL prices.
+    Each file is read with the types of ``schema``, by the column names in its
+    header; a test export without a price column gets NULL prices, and columns
+    that the schema lacks are left out.
     """
     file_schema = StructType([f for f in schema.fields if f.name != "split"])
     parts = []
     for split, path in paths.items():
         header = spark.read.option("header", True).csv(path).columns
-        fields = StructType([f for f in file_schema.fields if f.name in header])
+        known = {f.name: f for f in file_schema.fields}
+        fields = StructType([known.get(name, StructField(name, StringType())) for name in header])
         df = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
               .schema(fields).csv(path).withColumn("split", F.lit(split)))
         parts.append(df)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def write_splits(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Write the table partitioned by ``split``: CSV with a header, or Parquet."""
-    w = df.write.mode("overwrite").partitionBy("split")
-    if fmt == "csv":
-        w.option("header", True).csv(path)
-    else:
-        w.parquet(path)
+    return out.select(*[(F.col(f.name) if f.name in out.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -29,8 +29,8 @@ from loam.operators import history as h
 from loam.session import job_dir
 from loam.sources.history import LOG_SCHEMA
 
-# The stored training-log file inside a data folder.
-LOG_FILE = "run_metrics.parquet"
+# The stored training logs inside a data folder. As a pattern, it names a file and a folder of part files alike.
+LOG_TABLE = "run_metrics.parque[t]"
 
 
 def read_log_stream(spark: SparkSession, folder: str, files: str = "*", files_per_batch: int | None = None) -> DataFrame:
@@ -189,16 +189,16 @@ def _early_stop_state(key, pdfs, state: GroupState):
     cur = _current_by_epoch(allrows)
     epochs = cur["epoch"].to_numpy()
     flags = improving_epochs(cur["value"].to_numpy(), *_rule(task, "loss"))
-    last_imp, stop, best_at_stop = 0, None, None
+    last_imp, stop, best_at_stop = None, None, None
     for e, f in zip(epochs, flags):
         if f:
             last_imp = int(e)
-        if stop is None and e - last_imp >= patience:
+        if stop is None and e - (last_imp or 0) >= patience:
             stop, best_at_stop = int(e), last_imp
     best_any = int(epochs[flags][-1]) if flags.any() else None
     best = best_at_stop if stop is not None else best_any
     yield pd.DataFrame({"run": [run], "task": [task], "patience": [patience], "last_epoch": [int(epochs.max())],
-                        "best_epoch": pd.array([best if best else None], dtype="Int32"),
+                        "best_epoch": pd.array([best], dtype="Int32"),
                         "stop_epoch": pd.array([stop], dtype="Int32")})
 
 
@@ -223,7 +223,7 @@ def stream_history_upsert(spark: SparkSession, data_dir: str, table: str | None
                           checkpoint: str | None = None) -> DataFrame:
     """Stream the stored logs into the keyed current-history table and return it."""
     table, checkpoint = _paths(spark, "stream_history_upsert", table, checkpoint)
-    start_history_upsert(spark, data_dir, table, checkpoint, files=LOG_FILE).awaitTermination()
+    start_history_upsert(spark, f"{data_dir}/{LOG_TABLE}", table, checkpoint).awaitTermination()
     return read_keyed_table(spark, table, h.KEY).select(
         "run", "split", "metric", "epoch", "task", "value", "logged_at", "attempts")
 
@@ -232,7 +232,7 @@ def stream_best_epoch(spark: SparkSession, data_dir: str, table: str | None = No
                       checkpoint: str | None = None) -> DataFrame:
     """Stream the stored logs through the best-epoch state and return the current decisions."""
     table, checkpoint = _paths(spark, "stream_best_epoch", table, checkpoint)
-    logs = read_log_stream(spark, data_dir, LOG_FILE)
+    logs = read_log_stream(spark, f"{data_dir}/{LOG_TABLE}")
     _run(best_epoch_stream(logs), table, checkpoint, "update").awaitTermination()
     return read_keyed_table(spark, table, ["run", "metric"]).select(
         "run", "metric", "task", "best_epoch", "best_value")
@@ -242,7 +242,7 @@ def stream_early_stop(spark: SparkSession, data_dir: str, table: str | None = No
                       checkpoint: str | None = None) -> DataFrame:
     """Stream the stored logs through the early-stop state and return the current decisions."""
     table, checkpoint = _paths(spark, "stream_early_stop", table, checkpoint)
-    logs = read_log_stream(spark, data_dir, LOG_FILE)
+    logs = read_log_stream(spark, f"{data_dir}/{LOG_TABLE}")
     _run(early_stop_stream(logs), table, checkpoint, "update").awaitTermination()
     return read_keyed_table(spark, table, ["run"]).select(
         "run", "task", "patience", "last_epoch", "best_epoch", "stop_epoch")
