@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
+from loam.llm.texts import RecentCache
+
 #: How the published vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -33,7 +35,7 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 class BytePairEncoder:
     """Encodes and decodes with one rank table; safe to reuse for any number of texts."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cached_pieces: int = 1 << 20) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cached_pieces: int = 3 << 18) -> None:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
@@ -44,8 +46,7 @@ class BytePairEncoder:
             self._longest.add_word(token.decode("latin-1"), rank)
         self._prefix: dict[int, int] = {}
         self._compatible: dict[int, bool] = {}
-        self._cached_pieces = cached_pieces
-        self._pieces: dict[str, bytes] = {}
+        self._pieces = RecentCache(cached_pieces)
 
     def _merge(self, content: bytes) -> list[int]:
         """Plain BPE of a few bytes: merge the neighbours of lowest rank until none can merge."""
@@ -109,16 +110,14 @@ class BytePairEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as 32-bit integers in the machine's byte order."""
-        pieces, known = self._split(text), self._pieces
+        pieces = self._split(text)
         try:
-            return b"".join([known[p] for p in pieces])
+            return b"".join([self._pieces.known[p] for p in pieces])
         except KeyError:
-            new = set(pieces).difference(known)
-        if len(known) + len(new) > self._cached_pieces:
-            known.clear()
-            new = set(pieces)
-        for piece in new:
-            known[piece] = array("i", self.encode_piece(piece.encode())).tobytes()
+            self._pieces.make_room()
+        new = self._pieces.missing(pieces)
+        known = self._pieces.known
+        known.update((p, array("i", self.encode_piece(p.encode())).tobytes()) for p in new)
         return b"".join([known[p] for p in pieces])
 
     def decode(self, ids: list[int]) -> bytes:
@@ -140,9 +139,11 @@ def encode_column(text: Column, rank_file: bytes) -> Column:
     """
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [_encoder(rank_file).encode(t) if t else b"" for t in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(f) // 4 for f in found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "i4")))
+        encoder, ids, ends = _encoder(rank_file), array("i"), [0]
+        for text in texts:
+            ids.frombytes(encoder.encode(text.as_py() or ""))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "i4")))
     return encode.asNondeterministic()(text)
 
 

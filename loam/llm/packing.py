@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from loam.llm.texts import raw
+from loam.llm.texts import RecentCache, raw
 
 PIECES = "doc_id long, piece int, start long, length long, tokens binary, sequence_id long, offset long"
 
@@ -52,40 +52,34 @@ class WordTokenizer:
     def __init__(self, definition: str, cached_words: int = 1 << 20) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._cached_words = cached_words
-        self._ids: dict[bytes, bytes] = {}
+        self._cache = RecentCache(cached_words)
         (self._separator,) = self._tokenize(b"\0")
 
     def encode(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         words = text.split()
         try:
-            return b"".join([self._ids[w] for w in words])
+            return b"".join([self._cache.known[w] for w in words])
         except KeyError:
-            new = set(words).difference(self._ids)
-        if len(self._ids) + 2 * len(new) > self._cached_words:
-            self._ids.clear()
-            new = set(words)
-        parts = {w: _plain(w) for w in new}
-        unknown = {p for both in parts.values() for p in both}.difference(self._ids)
-        self._learn([p for p in unknown if b"\0" not in p], b" \0 ")
-        for part in unknown:
-            if b"\0" in part:
-                self._ids[part] = self._tokenize(part).tobytes()
-        for word, (stem, mark) in parts.items():
-            self._ids[word] = self._ids[stem] + self._ids[mark]
-        return b"".join([self._ids[w] for w in words])
+            self._cache.make_room()
+        parts = {w: _plain(w) for w in self._cache.missing(words)}
+        stems = self._cache.missing(p for both in parts.values() for p in both)
+        self._learn([s for s in stems if b"\0" not in s])
+        known = self._cache.known
+        known.update((s, self._tokenize(s).tobytes()) for s in stems if b"\0" in s)
+        known.update((word, known[stem] + known[mark]) for word, (stem, mark) in parts.items())
+        return b"".join([known[w] for w in words])
 
     def _tokenize(self, text: bytes) -> np.ndarray:
         return np.array(self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, words: list[bytes], between: bytes) -> None:
-        """Tokenize many words in one call, told apart by the single token that stands between them."""
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenize many words in one call, told apart by the single token of a character that none of them has."""
         for some in (words[i:i + 5000] for i in range(0, len(words), 5000)):
-            ids = self._tokenize(between.join(some) + between)
+            ids = self._tokenize(b" \0 ".join([*some, b""]))
             ends = np.flatnonzero(ids == self._separator) * 4
-            content = ids.tobytes()
-            self._ids.update(zip(some, (content[s:e] for s, e in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True)), strict=True))
+            starts, content = np.r_[0, ends[:-1] + 4], ids.tobytes()
+            self._cache.known.update((w, content[s:e]) for w, s, e in zip(some, starts.tolist(), ends.tolist(), strict=True))
 
 
 @lru_cache(maxsize=2)

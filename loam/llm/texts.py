@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Iterable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +29,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{job_dir(df.sparkSession, 'llm')}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class RecentCache:
+    """Values by key for about ``size`` keys, kept in two halves so that keys in use survive when it fills up."""
+
+    def __init__(self, size: int) -> None:
+        self._half = size // 2
+        self.known: dict = {}
+        self._older: dict = {}
+
+    def make_room(self) -> None:
+        """Let go of what was not used lately, if half of the room is taken."""
+        if len(self.known) > self._half:
+            self.known, self._older = {}, self.known
+
+    def missing(self, keys: Iterable[Hashable]) -> set:
+        """The keys without a value; afterwards ``known`` holds all others."""
+        wanted, older = set(keys).difference(self.known), self._older
+        found = {k for k in wanted if k in older}
+        self.known.update((k, older[k]) for k in found)
+        return wanted - found
