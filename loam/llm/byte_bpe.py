@@ -35,7 +35,7 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 class BytePairEncoder:
     """Encodes and decodes with one rank table; safe to reuse for any number of texts."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cached_pieces: int = 3 << 18) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cached_pieces: int = 3 << 17) -> None:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
