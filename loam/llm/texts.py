@@ -27,7 +27,7 @@ def fold(doc_id: Column, folds: int) -> Column:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, for use by several later steps."""
     path = f"{job_dir(df.sparkSession, 'llm')}/{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
