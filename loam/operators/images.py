@@ -237,6 +237,26 @@ def augment(img: np.ndarray, angle_deg: float, zoom: float, shift_x: float, shif
     return top * (1 - fy) + bottom * fy
 
 
+def convolve(images: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """A 3 x 3 convolution with stride 2 over (n, height, width, channels) images; negative results become 0.
+
+    Output cell (y, x) sees the rows 2y-1 to 2y+1 and the columns 2x-1 to 2x+1,
+    with zeros outside the image. ``weights`` has one row per output channel,
+    its inputs in row, column, channel order.
+    """
+    height, width = (images.shape[1] + 1) // 2, (images.shape[2] + 1) // 2
+    padded = np.pad(images, ((0, 0), (1, 1), (1, 1), (0, 0)))
+    seen = [padded[:, r:r + 2 * height - 1:2, c:c + 2 * width - 1:2] for r in range(3) for c in range(3)]
+    return np.maximum(np.concatenate(seen, axis=3) @ weights.T + bias, 0)
+
+
+def backbone_features(images: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The mean of each channel of the last of several convolution layers, as (n, channels)."""
+    for weights, bias in layers:
+        images = convolve(images, weights, bias)
+    return images.mean(axis=(1, 2))
+
+
 # ---------------------------------------------------------------- batch kernels
 
 PROBE_SCHEMA = "path string, readable boolean, height int, width int, channels int, reason string"

@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, FloatType
 
+from loam.functions.arrays import argmax_first
+from loam.operators.images import SIZE, backbone_features
 from loam.plans import images as ip
-from loam.session import job_dir
+from loam.session import job_dir, stored
 from loam.sources.history import log_epoch_values
+from loam.sources.networks import Layers, read_networks
 
 ITERATION_SCHEDULE = (15, 40)
+HEAD_SCHEDULE = (25, 100)
 REGULARIZATION = 0.01
 
 
@@ -35,7 +37,7 @@ def with_features(tensors: DataFrame) -> DataFrame:
 def class_probabilities(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """Rows with ``probs`` (class probabilities in label-id order) and ``pred_id`` (first largest)."""
     scored = model.transform(rows).withColumn("probs", vector_to_array("probability"))
-    return scored.withColumn("pred_id", ip.argmax_first(F.col("probs")))
+    return scored.withColumn("pred_id", argmax_first(F.col("probs")))
 
 
 def _quality(scored: DataFrame) -> tuple[float, float]:
@@ -46,32 +48,48 @@ def _quality(scored: DataFrame) -> tuple[float, float]:
     return r["loss"], r["acc"]
 
 
-def train_classifier(spark: SparkSession, store: str, schedule=ITERATION_SCHEDULE) -> LogisticRegressionModel:
-    """Fit on the train split of the tensor table in ``store``; save and return the kept model."""
-    train = with_features(ip.read_tensors(spark, store, "train")).cache()
-    valid = with_features(ip.read_tensors(spark, store, "valid")).cache()
+def fit_by_accuracy(train: DataFrame, valid: DataFrame, store: str, run: str, schedule) -> LogisticRegressionModel:
+    """Fit one model per iteration budget; save, reload and return the one with the best validation accuracy.
+
+    Loss and accuracy of every budget go to the history in ``store``, the model to ``store/model``.
+    """
+    spark = train.sparkSession
     best, logged = None, []
     for iters in schedule:
         model = LogisticRegression(featuresCol="features", labelCol="label_id", family="multinomial",
                                    regParam=REGULARIZATION, maxIter=iters).fit(train)
-        tr_loss, tr_acc = _quality(class_probabilities(model, train))
-        va_loss, va_acc = _quality(class_probabilities(model, valid))
-        logged += [(iters, "train", "loss", tr_loss), (iters, "train", "accuracy", tr_acc),
-                   (iters, "valid", "loss", va_loss), (iters, "valid", "accuracy", va_acc)]
-        if best is None or (va_acc or 0.0) > (best[1] or 0.0):
-            best = (model, va_acc)
-    log_epoch_values(spark, f"{store}/history", "image-logistic", "image", logged)
+        for split, rows in (("train", train), ("valid", valid)):
+            loss, accuracy = _quality(class_probabilities(model, rows))
+            logged += [(iters, split, "loss", loss), (iters, split, "accuracy", accuracy)]
+        if best is None or (accuracy or 0.0) > (best[1] or 0.0):
+            best = (model, accuracy)
+    log_epoch_values(spark, f"{store}/history", run, "image", logged)
     best[0].write().overwrite().save(f"{store}/model")
+    return LogisticRegressionModel.load(f"{store}/model")
+
+
+def train_classifier(spark: SparkSession, store: str, schedule=ITERATION_SCHEDULE) -> LogisticRegressionModel:
+    """Fit on the pixels of the tensor table in ``store``; save and return the kept model."""
+    train = with_features(ip.read_tensors(spark, store, "train")).cache()
+    valid = with_features(ip.read_tensors(spark, store, "valid")).cache()
+    model = fit_by_accuracy(train, valid, store, "image-logistic", schedule)
     train.unpersist()
     valid.unpersist()
-    return LogisticRegressionModel.load(f"{store}/model")
+    return model
 
 
-def image_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class probabilities of every validation image under the kept classifier."""
+def prepared_classifier(spark: SparkSession, data_dir: str) -> str:
+    """Prepare the images and fit the classifier; returns the folder that holds both."""
     store = job_dir(spark, "image_classifier")
     ip.prepare_images(spark, data_dir, store)
-    model = train_classifier(spark, store)
+    train_classifier(spark, store)
+    return store
+
+
+def image_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities of every validation image under the kept classifier."""
+    store = prepared_classifier(spark, data_dir)
+    model = LogisticRegressionModel.load(f"{store}/model")
     scored = class_probabilities(model, with_features(ip.read_tensors(spark, store, "valid")))
     return scored.select("path", "label_id", "pred_id", "probs")
 
@@ -84,76 +102,56 @@ def predict_test(spark: SparkSession, store: str, model: LogisticRegressionModel
     return scored.join(F.broadcast(index), "pred_id").select("id", "character")
 
 
-def image_predict_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted class name of every test image by the reloaded kept model, also written as CSV."""
-    store = job_dir(spark, "image_predict")
-    ip.prepare_images(spark, data_dir, store)
-    train_classifier(spark, store)
-    model = LogisticRegressionModel.load(f"{store}/model")
-    pred = predict_test(spark, store, model)
-    pred.orderBy("id").coalesce(1).write.mode("overwrite").option("header", True).csv(f"{store}/predictions")
-    return pred
+def image_predict_test(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Predicted class name of every test image by the kept classifier, also written as CSV.
 
-
-POOL = 4
-BACKBONE_DIM = 48
+    ``store`` is the folder of an earlier :func:`prepared_classifier`, whose
+    model and images are read; without one, both are made first.
+    """
+    store = store or prepared_classifier(spark, data_dir)
+    run = job_dir(spark, "image_predict")
+    pred = stored(predict_test(spark, store, LogisticRegressionModel.load(f"{store}/model")), f"{run}/predicted")
+    # one sorted file is what readers of the predictions expect; it holds an id and a name per test image
+    pred.orderBy("id").coalesce(1).write.option("header", True).csv(f"{run}/predictions")
+    return pred
 
 
-@pandas_udf(ArrayType(FloatType()))
-def _pooled(pixels: pd.Series) -> pd.Series:
-    """48 x 48 RGB bytes to 12 x 12 x 3 block means in [0, 1]."""
-    def pool(b):
-        if b is None:
-            return None
-        img = np.frombuffer(b, dtype=np.uint8).reshape(ip.im.SIZE // POOL, POOL, ip.im.SIZE // POOL, POOL, 3)
-        return (img.mean(axis=(1, 3)) / 255.0).astype(np.float32).reshape(-1)
-    return pixels.map(pool)
+def network_features(pixels: Column, layers: Layers) -> Column:
+    """The features of 48 x 48 RGB bytes under a frozen convolutional network."""
+    @pandas_udf(ArrayType(FloatType()))
+    def features(images: pd.Series) -> pd.Series:
+        # some images at a time, so that a layer's inputs stay small
+        parts = [images.iloc[i:i + 64] for i in range(0, len(images), 64)]
+        found = [backbone_features(np.stack([np.frombuffer(b, np.uint8).reshape(SIZE, SIZE, 3) for b in p]) / 255, layers)
+                 for p in parts]
+        return pd.Series([row.astype(np.float32) for part in found for row in part], dtype=object)
+    return features(pixels)
 
 
-def fit_backbone(tensors: DataFrame, path: str, dim: int = BACKBONE_DIM) -> PipelineModel:
-    """Fit the feature backbone on every image of the table, labeled or not, and save it frozen.
-
-    The backbone pools each image into 4 x 4 blocks and projects the 432 block
-    means on their ``dim`` leading principal components (MLlib PCA: one
-    distributed Gram-matrix pass). It uses no labels, so the unlabeled test
-    images help fit it.
-    """
-    rows = tensors.select(array_to_vector(_pooled(F.col("pixels"))).alias("pooled"))
-    model = Pipeline(stages=[PCA(k=dim, inputCol="pooled", outputCol="embedding")]).fit(rows)
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+def image_backbone_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of every readable image under the stored image backbone."""
+    (layers,) = read_networks(spark, data_dir, "image").values()
+    images = ip.resized(ip.usable_files(spark, data_dir)).where(F.col("reason").isNull())
+    return images.select("path", network_features(F.col("pixels"), layers).alias("features"))
 
 
 def image_transfer_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new classification head on frozen backbone features; class probabilities of the valid images.
+    """A new classification head on a frozen pretrained backbone; class probabilities of the validation images.
 
-    The backbone (block pooling and a principal-component projection fitted on
-    all images) is saved and then only applied; the head is a multinomial
-    logistic regression fitted on the train split's embeddings, with the
-    iteration budget chosen by validation accuracy and logged to the run
-    history. Pretrained network weights would take the backbone's place.
+    The stored backbone is only applied, never fitted. The head is a
+    multinomial logistic regression on its features of the training images,
+    with the iteration budget chosen by validation accuracy.
     """
     store = job_dir(spark, "image_transfer")
-    tensors = ip.prepare_images(spark, data_dir, store)
-    backbone = fit_backbone(tensors, f"{store}/backbone")
+    ip.prepare_images(spark, data_dir, store)
+    (layers,) = read_networks(spark, data_dir, "image").values()
 
-    def embed(split: str) -> DataFrame:
-        rows = ip.read_tensors(spark, store, split).withColumn("pooled", array_to_vector(_pooled(F.col("pixels"))))
-        return backbone.transform(rows).withColumnRenamed("embedding", "features")
+    def embedded(split: str) -> DataFrame:
+        rows = ip.read_tensors(spark, store, split).select("path", "label_id", network_features(F.col("pixels"), layers)
+                                                           .alias("values"))
+        rows = stored(rows, f"{store}/features_{split}")
+        return rows.select("path", "label_id", array_to_vector("values").alias("features"))
 
-    train, valid = embed("train").cache(), embed("valid").cache()
-    best, logged = None, []
-    for iters in (25, 100):
-        head = LogisticRegression(featuresCol="features", labelCol="label_id", family="multinomial",
-                                  regParam=REGULARIZATION, maxIter=iters).fit(train)
-        tr_loss, tr_acc = _quality(class_probabilities(head, train))
-        va_loss, va_acc = _quality(class_probabilities(head, valid))
-        logged += [(iters, "train", "loss", tr_loss), (iters, "train", "accuracy", tr_acc),
-                   (iters, "valid", "loss", va_loss), (iters, "valid", "accuracy", va_acc)]
-        if best is None or (va_acc or 0.0) > (best[1] or 0.0):
-            best = (head, va_acc)
-    log_epoch_values(spark, f"{store}/history", "image-transfer-head", "image", logged)
-    best[0].write().overwrite().save(f"{store}/head")
-    head = LogisticRegressionModel.load(f"{store}/head")
-    out = class_probabilities(head, valid).select("path", "label_id", "pred_id", "probs")
-    return out
+    train, valid = embedded("train"), embedded("valid")
+    head = fit_by_accuracy(train, valid, store, "image-transfer-head", HEAD_SCHEDULE)
+    return class_probabilities(head, valid).select("path", "label_id", "pred_id", "probs")

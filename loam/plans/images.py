@@ -19,17 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, FloatType
 
+from loam.functions.arrays import argmax_first, log_sum_exp
 from loam.operators import images as im
 from loam.operators.ordering import number_rows
-from loam.session import job_dir, read_table
+from loam.session import job_dir, read_table, stored
 
 LABELED_PATH = r"^images/train/([^/]+)/([^/]+)$"
 TEST_PATH = r"^images/test/([^/]+)$"
 ACCEPTED_TEST_NAME = r"^([0-9]+)\.[A-Za-z]{3}$"
+ACCEPTED_TEST_PATH = r"^images/test/([0-9]+)\.[A-Za-z]{3}$"
 VALID_SHARE = 0.15
 SPLIT_SEED = 1111
 AUGMENT_COPIES = 2
 AUGMENT_SEED = 7
+EPOCHS = 50
+BATCH_SIZE = 32
+SHUFFLE_SEED = 17
 
 
 def labeled_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +99,11 @@ def readable_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned_labeled(spark, data_dir).where(F.col("readable")).select("path", "label")
 
 
+def stored_readable(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """``(path, label)`` of readable labeled images, written once so that each file is examined once."""
+    return stored(readable_labeled(spark, data_dir), f"{job_dir(spark, job)}/readable")
+
+
 def image_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class ids of the labels of readable images, persisted as a table."""
     path = f"{job_dir(spark, 'image_label_index')}/label_index"
@@ -122,35 +132,46 @@ def valid_quotas(counts: dict[str, int], valid: float = VALID_SHARE) -> dict[str
     return quota
 
 
-def stratified_split(images: DataFrame, valid: float = VALID_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
-    """``(path, label, split)``: per label, its quota of images with the smallest seeded hashes is valid.
+def _path_hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col("path")).bitwiseAND(F.lit(0x7FFFFFFF)).cast("long")
+
 
-    Images are ordered by ``(label rank, hash of seed and path, path)`` with a
-    range-partitioned global numbering; a label's first ``quota`` positions,
-    found from the small per-label counts, are validation. No label's images
-    are ever gathered in a single task.
+def last_valid_images(images: DataFrame, valid: float = VALID_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """``(label, last)``: the last validation image of each label that has any, as ``(hash, path)``.
+
+    Images are numbered by ``(label rank, hash of seed and path, path)``. A
+    label's first ``quota`` positions, found from the small per-label counts,
+    are validation. No label's images are ever gathered in a single task.
     """
-    counts_df = images.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    counts = {r["label"]: r["n"] for r in counts_df.collect()}
+    counts = {r["label"]: r["n"] for r in images.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = valid_quotas(counts, valid)
-    labels = sorted(counts, key=lambda c: c.encode("utf-8"))
-    start, offset = {}, 0
-    for c in labels:
-        start[c], offset = offset, offset + counts[c]
-    spark = images.sparkSession
-    table = spark.createDataFrame([(c, i, start[c], quota[c]) for i, c in enumerate(labels)],
-                                  "label string, _rank long, _start long, _quota long")
-    h = F.xxhash64(F.lit(seed), F.col("path")).bitwiseAND(F.lit(0x7FFFFFFF)).cast("long")
-    keyed = images.join(F.broadcast(table), "label").withColumn("_key", F.col("_rank") * F.lit(1 << 31) + h)
-    numbered = number_rows(keyed, ["_key", "path"], out="_pos")
-    in_label = F.col("_pos") - F.col("_start")
-    return numbered.select("path", "label", F.when(in_label <= F.col("_quota"), F.lit("valid"))
-                           .otherwise(F.lit("train")).alias("split"))
+    ends, before = [], 0
+    for rank, c in enumerate(sorted(counts, key=lambda c: c.encode("utf-8"))):
+        ends.append((c, rank, before + quota[c] if quota[c] else None))
+        before += counts[c]
+    table = images.sparkSession.createDataFrame(ends, "label string, _rank long, _end long")
+    # one row per class
+    keyed = images.select("path", "label").join(F.broadcast(table), "label").withColumn("_hash", _path_hash(seed))
+    numbered = number_rows(keyed, ["_rank", "_hash", "path"], out="_pos")
+    return numbered.where(F.col("_pos") == F.col("_end")).select(
+        "label", F.struct(F.col("_hash").alias("hash"), "path").alias("last"))
+
+
+def with_split(images: DataFrame, last_valid: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``split``: valid up to the label's last validation image, train after it."""
+    place = F.struct(_path_hash(seed).alias("hash"), "path")
+    split = F.when(place <= F.col("last"), F.lit("valid")).otherwise(F.lit("train"))
+    return images.join(last_valid, "label", "left").withColumn("split", split).drop("last")
+
+
+def stratified_split(images: DataFrame, valid: float = VALID_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """``(path, label, split)``: per label, its quota of images with the smallest seeded hashes is valid."""
+    return with_split(images, last_valid_images(images, valid, seed), seed).select("path", "label", "split")
 
 
 def image_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable labeled images split into train and 15% valid with every label's share kept."""
-    return stratified_split(readable_labeled(spark, data_dir))
+    return stratified_split(stored_readable(spark, data_dir, "image_stratified_split"))
 
 
 def one_hot_label(label_id: Column, k: Column | int) -> Column:
@@ -161,18 +182,54 @@ def one_hot_label(label_id: Column, k: Column | int) -> Column:
 
 def image_label_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class id of every readable labeled image as a length-K indicator vector."""
-    images = readable_labeled(spark, data_dir)
+    images = stored_readable(spark, data_dir, "image_label_vectors")
     index = label_index(images)
     return images.join(F.broadcast(index), "label").select(
         "path", "label_id", one_hot_label(F.col("label_id"), F.col("num_classes")).alias("onehot"))
 
 
+def epoch_batches(images: DataFrame, epochs: int = EPOCHS, size: int = BATCH_SIZE,
+                  seed: int = SHUFFLE_SEED) -> DataFrame:
+    """``(epoch, position, batch_id, path, label_id)``: the images in a new random order for every epoch.
+
+    The order is that of a hash of the seed, the epoch and the path, so it does
+    not depend on partitioning. All epochs are numbered together; each holds
+    every image once, which gives its first position.
+    """
+    n = images.count()
+    rows = images.select("path", "label_id", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
+    rows = rows.withColumn("_order", F.xxhash64(F.lit(seed), "epoch", "path"))
+    position = F.col("position") - (F.col("epoch") - 1) * F.lit(n)
+    return number_rows(rows, ["epoch", "_order", "path"]).withColumn("position", position).select(
+        "epoch", "position", F.floor((F.col("position") - 1) / F.lit(size)).cast("long").alias("batch_id"), "path",
+        "label_id")
+
+
+def image_epoch_batches(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, size: int = BATCH_SIZE,
+                        seed: int = SHUFFLE_SEED) -> DataFrame:
+    """The training images shuffled anew for every epoch and cut into batches."""
+    images = stored_readable(spark, data_dir, "image_epoch_batches")
+    train = stratified_split(images).where(F.col("split") == "train")
+    return epoch_batches(train.join(F.broadcast(label_index(images)), "label"), epochs, size, seed)
+
+
 # ---------------------------------------------------------------- pixels
 
-def accepted_test_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(path, id, content)`` of accepted test images."""
-    names = test_names(spark, data_dir).where(F.col("id").isNotNull()).select("path", "id")
-    return read_table(spark, data_dir, "image_files").join(names, "path").select("path", "id", "content")
+def usable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, content)`` of the labeled files and the accepted test files."""
+    path = F.col("path")
+    return read_table(spark, data_dir, "image_files").where(
+        path.startswith("images/") & (path.rlike(LABELED_PATH) | test_id().isNotNull())).select("path", "content")
+
+
+def test_id() -> Column:
+    """The number in the path of an accepted test file; NULL for any other path."""
+    return F.nullif(F.regexp_extract("path", ACCEPTED_TEST_PATH, 1), F.lit("")).try_cast("bigint")
+
+
+def path_label() -> Column:
+    """The folder name in the path of a labeled file; NULL for any other path."""
+    return F.when(F.col("path").rlike(LABELED_PATH), F.regexp_extract("path", LABELED_PATH, 1))
 
 
 def resized(files: DataFrame) -> DataFrame:
@@ -192,18 +249,14 @@ def bytes_to_unit_floats(pixels: Column) -> Column:
 
 def image_resize_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable labeled and accepted test images as 48 x 48 RGB floats in [0, 1]."""
-    files = labeled_files(spark, data_dir).select("path", "content").unionByName(
-        accepted_test_files(spark, data_dir).select("path", "content"))
-    out = resized(files).where(F.col("reason").isNull())
+    out = resized(usable_files(spark, data_dir)).where(F.col("reason").isNull())
     return out.select("path", F.lit(im.SIZE).alias("height"), F.lit(im.SIZE).alias("width"),
                       F.lit(3).alias("channels"), bytes_to_unit_floats(F.col("pixels")).alias("pixels"))
 
 
 def image_channels_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable images at their stored size as channel-first RGB floats (a true transpose)."""
-    files = labeled_files(spark, data_dir).select("path", "content").unionByName(
-        accepted_test_files(spark, data_dir).select("path", "content"))
-    out = files.mapInArrow(im.channels_first_batches, im.CHW_SCHEMA)
+    out = usable_files(spark, data_dir).mapInArrow(im.channels_first_batches, im.CHW_SCHEMA)
     return out.select("path", "height", "width", F.lit(3).alias("channels"), "pixels_chw")
 
 
@@ -214,27 +267,18 @@ def prepare_images(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     ``store/label_index``, and the tensors to ``store/tensors`` partitioned by
     split, so one split can be read alone.
     """
-    labeled = labeled_files(spark, data_dir)
-    tests = accepted_test_files(spark, data_dir)
-    files = labeled.select("path", "content").unionByName(tests.select("path", "content"))
-    decoded = resized(files)
+    decoded = stored(resized(usable_files(spark, data_dir)), f"{store}/decoded")
     decoded.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(
         f"{store}/rejects")
-    good = decoded.where(F.col("reason").isNull()).select("path", "pixels")
-    good_labeled = good.join(labeled.select("path", "label"), "path")
-    index = label_index(good_labeled)
-    index.write.mode("overwrite").parquet(f"{store}/label_index")
-    index = spark.read.parquet(f"{store}/label_index")
-    split = stratified_split(good_labeled.select("path", "label"))
-    lab = good_labeled.join(split.select("path", "split"), "path").join(F.broadcast(index.select("label", "label_id")),
-                                                                         "label")
-    lab = lab.select("path", F.lit(None).cast("bigint").alias("id"), "label", "label_id", "split", "pixels")
-    test = good.join(tests.select("path", "id"), "path").select(
-        "path", "id", F.lit(None).cast("string").alias("label"), F.lit(None).cast("int").alias("label_id"),
-        F.lit("test").alias("split"), "pixels")
-    table = lab.unionByName(test).select("path", "id", "label", "label_id", "split",
-                                         F.lit(im.SIZE).alias("height"), F.lit(im.SIZE).alias("width"),
-                                         F.lit(3).alias("channels"), "pixels")
+    good = decoded.where(F.col("reason").isNull()).withColumns({"id": test_id(), "label": path_label()})
+    names = good.where(F.col("label").isNotNull()).select("path", "label")
+    # both tables have a row per class; read back from files, their sizes are known when Spark plans the joins
+    index = stored(label_index(names), f"{store}/label_index").select("label", "label_id")
+    last_valid = stored(last_valid_images(names), f"{store}/last_valid")
+    split = F.when(F.col("id").isNotNull(), F.lit("test")).otherwise(F.col("split"))
+    table = with_split(good.join(index, "label", "left"), last_valid).select(
+        "path", "id", "label", "label_id", split.alias("split"), F.lit(im.SIZE).alias("height"),
+        F.lit(im.SIZE).alias("width"), F.lit(3).alias("channels"), "pixels")
     table.write.mode("overwrite").partitionBy("split").parquet(f"{store}/tensors")
     return read_tensors(spark, store)
 
@@ -271,8 +315,7 @@ def augment_train(tensors: DataFrame, copies: int = AUGMENT_COPIES, seed: int =
     })
     out = rows.select("path", "copy", "pixels", "angle", "zoom", "shift_x", "shift_y", "flip").mapInArrow(
         im.augment_batches, im.AUGMENTED_SCHEMA)
-    return out.join(rows.select("path", "copy", "label"), ["path", "copy"]).select(
-        "path", F.col("copy").cast("int"), "label", "pixels")
+    return out.select("path", "copy", path_label().alias("label"), "pixels")
 
 
 def image_augment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,44 +326,36 @@ def image_augment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scores
 
-def argmax_first(a: Column) -> Column:
-    """0-based position of the largest value; the first wins ties."""
-    return (F.array_position(a, F.array_max(a)) - 1).cast("int")
-
+def known_labels(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """The label index stored at ``index_path``, or one built from the image files when none is given."""
+    return spark.read.parquet(index_path) if index_path else image_label_index(spark, data_dir)
 
-def log_sum_exp(a: Column) -> Column:
-    m = F.array_max(a)
-    return m + F.ln(F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + F.exp(x - m)))
 
+def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores with ``true_label`` from the path (NULL for test paths)."""
+    return read_table(spark, data_dir, "image_scores").select("path", "model", "logits", path_label().alias("true_label"))
 
-def scored_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Scores with ``true_label`` from the path (NULL for test paths), and the label index."""
-    index = label_index(readable_labeled(spark, data_dir))
-    scores = read_table(spark, data_dir, "image_scores").select(
-        "path", "model", F.col("logits"),
-        F.when(F.col("path").rlike(LABELED_PATH), F.regexp_extract("path", LABELED_PATH, 1)).alias("true_label"))
-    return scores, index
 
-
-def image_score_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_score_decode(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Predicted class id and name of each logit vector, beside the true label where there is one."""
-    scores, index = scored_rows(spark, data_dir)
-    pred = scores.where(F.col("logits").isNotNull()).withColumn("pred_id", argmax_first(F.col("logits")))
-    names = F.broadcast(index.select(F.col("label_id").alias("pred_id"), F.col("label").alias("pred_label")))
+    pred = scored_rows(spark, data_dir).where(F.col("logits").isNotNull()).withColumn(
+        "pred_id", argmax_first(F.col("logits")))
+    names = known_labels(spark, data_dir, index_path).select(
+        F.col("label_id").alias("pred_id"), F.col("label").alias("pred_label"))
     return pred.join(names, "pred_id", "left").select(
         "path", "model", "pred_id", "pred_label", "true_label",
         F.when(F.col("true_label").isNotNull(), F.col("pred_label") == F.col("true_label")).alias("correct"))
 
 
-def _truth(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    scores, index = scored_rows(spark, data_dir)
-    truth = F.broadcast(index.select(F.col("label").alias("true_label"), F.col("label_id").alias("true_id")))
-    return scores.join(truth, "true_label", "left"), index
+def with_true_id(scores: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``true_id``, the class id of the true label."""
+    return scores.join(index.select(F.col("label").alias("true_label"), F.col("label_id").alias("true_id")),
+                       "true_label", "left")
 
 
-def image_score_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_score_eval(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Accuracy and mean cross-entropy of each model's logits against the folder labels."""
-    rows, _ = _truth(spark, data_dir)
+    rows = with_true_id(scored_rows(spark, data_dir), known_labels(spark, data_dir, index_path))
     ok = F.col("logits").isNotNull() & F.col("true_id").isNotNull()
     loss = log_sum_exp(F.col("logits")) - F.get(F.col("logits"), F.col("true_id"))
     scored = rows.select("model", ok.alias("ok"), F.when(ok, argmax_first(F.col("logits")) == F.col("true_id"))
@@ -332,9 +367,9 @@ def image_score_eval(spark: SparkSession, data_dir: str) -> DataFrame:
                       "cross_entropy", "skipped")
 
 
-def image_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """K x K counts of true against predicted class per model, zeros included."""
-    rows, index = _truth(spark, data_dir)
+def confusion_counts(scores: DataFrame, index: DataFrame) -> DataFrame:
+    """``(model, true_id, pred_id, count)`` for every pair of classes, zeros included."""
+    rows = with_true_id(scores, index)
     scored = rows.where(F.col("logits").isNotNull() & F.col("true_id").isNotNull()).select(
         "model", "true_id", argmax_first(F.col("logits")).alias("pred_id"))
     counts = scored.groupBy("model", "true_id", "pred_id").agg(F.count(F.lit(1)).alias("count"))
@@ -346,6 +381,39 @@ def image_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 
+def image_confusion_matrix(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """K x K counts of true against predicted class per model, zeros included."""
+    return confusion_counts(scored_rows(spark, data_dir), known_labels(spark, data_dir, index_path))
+
+
+def class_report(counts: DataFrame, index: DataFrame) -> DataFrame:
+    """Precision, recall, F1 and the most frequent mistake per model and class, from confusion counts.
+
+    A ratio is NULL when its divisor is 0, and ``mistaken_for`` when no row of
+    the class is predicted wrongly; ties go to the smaller class id.
+    """
+    right = F.col("true_id") == F.col("pred_id")
+    wrong = F.when(~right & (F.col("count") > 0), F.struct("count", (-F.col("pred_id")).alias("minus_id")))
+    of_class = counts.groupBy("model", F.col("true_id").alias("label_id")).agg(
+        F.sum("count").alias("support"), F.sum(F.when(right, F.col("count")).otherwise(F.lit(0))).alias("correct"),
+        (-F.max(wrong)["minus_id"]).alias("_other"))
+    as_class = counts.groupBy("model", F.col("pred_id").alias("label_id")).agg(F.sum("count").alias("predicted"))
+    names = index.select("label_id", "label")
+    others = index.select(F.col("label_id").alias("_other"), F.col("label").alias("mistaken_for"))
+    rows = of_class.join(as_class, ["model", "label_id"]).join(names, "label_id").join(others, "_other", "left")
+    correct = F.col("correct").cast("double")
+    return rows.select(
+        "model", "label_id", "label", "support", "predicted", "correct",
+        F.try_divide(correct, F.col("predicted")).alias("precision"), F.try_divide(correct, F.col("support")).alias("recall"),
+        F.try_divide(2 * correct, F.col("predicted") + F.col("support")).alias("f1"), "mistaken_for")
+
+
+def image_class_report(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Precision, recall and F1 of each image model per class, with the class it is most often mistaken for."""
+    index = known_labels(spark, data_dir, index_path)
+    return class_report(confusion_counts(scored_rows(spark, data_dir), index), index)
+
+
 def minmax_scale(a: Column) -> Column:
     """Each value of an array rescaled by the array's own minimum and maximum; NULL when constant."""
     lo, hi = F.array_min(a).cast("double"), F.array_max(a).cast("double")

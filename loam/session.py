@@ -54,6 +54,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once to ``path`` and read back, so that later steps don't compute it again.
+
+    Later steps read only the columns they use, and Spark knows the table's
+    size when it chooses a join.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)
