@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loam.functions.text import tokenize_han, tokenize_keep_delimiters, word_edits, words
+from loam.functions.arrays import log_sum_exp
+from loam.functions.text import characters, tokenize_han, tokenize_keep_delimiters, word_edits, words
 from loam.operators.ordering import number_rows, numeric_id, pad_right
 from loam.operators.sequences import decode_ids, encode_tokens, vocabulary
-from loam.session import job_dir, read_table
+from loam.session import job_dir, read_table, stored
 
 PAD, BOS, EOS = 0, 1, 2
 # Special tokens and their ids, shared by both languages.
@@ -79,7 +80,19 @@ def vocabularies(src: DataFrame, tgt: DataFrame) -> DataFrame:
 def store_vocabularies(vocab: DataFrame, path: str) -> DataFrame:
     """Write the vocabularies partitioned by language and read them back."""
     vocab.write.mode("overwrite").partitionBy("lang").parquet(path)
-    return vocab.sparkSession.read.parquet(path).select("lang", "token", F.col("token_id").cast("int"))
+    return read_vocabularies(vocab.sparkSession, path)
+
+
+def read_vocabularies(spark: SparkSession, path: str) -> DataFrame:
+    """Stored vocabularies as ``(lang, token, token_id)``."""
+    return spark.read.schema("token string, token_id int, lang string").parquet(path).select("lang", "token", "token_id")
+
+
+def stored_corpus(spark: SparkSession, data_dir: str, store: str) -> tuple[DataFrame, DataFrame]:
+    """The aligned, tokenized pairs and both vocabularies, each computed once and kept in ``store``."""
+    src = stored(tokenized_source(spark, data_dir), f"{store}/source")
+    tgt = stored(tokenized_target(spark, data_dir), f"{store}/target")
+    return align(src, tgt), store_vocabularies(vocabularies(src, tgt), f"{store}/vocab")
 
 
 def build_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +142,7 @@ def encode_pairs(pairs: DataFrame, vocab: DataFrame) -> DataFrame:
 
 def encode_parallel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned pairs as framed token-id arrays."""
-    src, tgt = tokenized_source(spark, data_dir), tokenized_target(spark, data_dir)
-    return encode_pairs(align(src, tgt), vocabularies(src, tgt))
+    return encode_pairs(*stored_corpus(spark, data_dir, job_dir(spark, "encode_parallel")))
 
 
 def holdout_split(ids: DataFrame, valid: float = VALID_SHARE) -> DataFrame:
@@ -168,9 +180,8 @@ def batches(encoded: DataFrame, split: DataFrame, size: int = BATCH_SIZE) -> Dat
 
 def translation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded pairs in batches of 64 per split, padded, with shifted targets."""
-    src, tgt = tokenized_source(spark, data_dir), tokenized_target(spark, data_dir)
-    pairs = align(src, tgt)
-    return batches(encode_pairs(pairs, vocabularies(src, tgt)), holdout_split(pairs.select("id")))
+    pairs, vocab = stored_corpus(spark, data_dir, job_dir(spark, "translation_batches"))
+    return batches(encode_pairs(pairs, vocab), holdout_split(pairs.select("id")))
 
 
 def prepare_parallel_text(src_lines: DataFrame, tgt_lines: DataFrame, store: str) -> DataFrame:
@@ -213,21 +224,26 @@ def read_text_table(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def vocab_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode encoded pairs with vocabularies written and read back; unknown ids fail the job."""
-    src, tgt = tokenized_source(spark, data_dir), tokenized_target(spark, data_dir)
-    pairs = align(src, tgt)
-    stored = store_vocabularies(vocabularies(src, tgt), f"{job_dir(spark, 'vocab_round_trip')}/vocab")
-    enc = encode_pairs(pairs, stored)
-    zh = decode_ids(enc.select("id", unframe(F.col("src_ids")).alias("ids")), stored.where(F.col("lang") == "zh"))
-    tl = decode_ids(enc.select("id", unframe(F.col("tgt_ids")).alias("ids")), stored.where(F.col("lang") == "tl"))
+    run = job_dir(spark, "vocab_round_trip")
+    pairs, vocab = stored_corpus(spark, data_dir, run)
+    enc = stored(encode_pairs(pairs, vocab), f"{run}/encoded")
+    zh = decode_ids(enc.select("id", unframe(F.col("src_ids")).alias("ids")), vocab.where(F.col("lang") == "zh"))
+    tl = decode_ids(enc.select("id", unframe(F.col("tgt_ids")).alias("ids")), vocab.where(F.col("lang") == "tl"))
     out = zh.select("id", F.col("text").alias("zh_decoded")).join(tl.select("id", F.col("text").alias("tl_decoded")), "id")
     return out.join(pairs.select("id", "raw_tl"), "id").select(
         "id", "zh_decoded", "tl_decoded", (F.col("tl_decoded") == F.col("raw_tl")).alias("tl_equal"))
 
 
-def encode_test_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test sentences tokenized and encoded with the training vocabulary; unknown tokens dropped."""
-    src, tgt = tokenized_source(spark, data_dir), tokenized_target(spark, data_dir)
-    vocab = vocabularies(src, tgt).where(F.col("lang") == "zh")
+def encode_test_sentences(spark: SparkSession, data_dir: str, vocab_path: str | None = None) -> DataFrame:
+    """Test sentences tokenized and encoded with the training vocabulary; unknown tokens dropped.
+
+    ``vocab_path`` names stored vocabularies; without it, the source side's is built first.
+    """
+    if vocab_path:
+        vocab = read_vocabularies(spark, vocab_path).where(F.col("lang") == "zh")
+    else:
+        src = tokenized_source(spark, data_dir).select(numeric_id("id").alias("ord"), F.col("ch").alias("tokens"))
+        vocab = stored(vocabulary(src, len(SPECIALS)), f"{job_dir(spark, 'encode_test_sentences')}/vocab")
     test = read_table(spark, data_dir, "zh_test").select("id", tokenize_han("txt").alias("tokens"))
     enc = encode_tokens(test, vocab, keep_unknown_count=True)
     numbered = number_rows(test.select("id", numeric_id("id").alias("_num")), ["_num", "id"])
@@ -272,6 +288,44 @@ def translation_wer_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return wer_by_checkpoint(scored).select("checkpoint", "sentences", "mean_sentence_wer", "corpus_wer", "empty_refs")
 
 
+# Characters of the character-level translation model: the first has id 4; the others follow.
+MODEL_CHARACTERS = "abcdefghijklmnopqrstuvwxyz0123456789- "
+OTHER_CHARACTER = 3
+
+
+def character_labels(text: Column) -> Column:
+    """The ids that the character-level model must predict for a sentence, the end marker last."""
+    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    ids = F.transform(characters(lower), lambda c: F.instr(F.lit(MODEL_CHARACTERS), c) + F.lit(OTHER_CHARACTER))
+    return F.concat(ids, F.array(F.lit(EOS)))
+
+
+def token_loss(scores: DataFrame, sentences: DataFrame) -> DataFrame:
+    """Mean cross-entropy and perplexity per label of each checkpoint; steps past the last label are padding.
+
+    ``scores`` has ``(checkpoint, item_id, scores)`` and ``sentences`` ``(id, labels)``. Rows without
+    a sentence, or with fewer steps than labels, are skipped and counted.
+    """
+    rows = scores.join(sentences, scores["item_id"] == sentences["id"], "left")
+    used = F.coalesce(F.size("scores") >= F.size("labels"), F.lit(False)) & F.col("labels").isNotNull()
+    steps = F.when(used, F.arrays_zip(F.slice("scores", 1, F.size("labels")).alias("scores"), F.col("labels").alias("label")))
+    rows = rows.select("checkpoint", used.alias("used"), F.posexplode_outer(steps).alias("step", "s"))
+    loss = log_sum_exp(F.col("s.scores")) - F.get("s.scores", F.col("s.label"))
+    first = F.coalesce(F.col("step"), F.lit(0)) == 0
+    out = rows.groupBy("checkpoint").agg(
+        F.count_if(first & F.col("used")).alias("sentences"), F.count_if(first & ~F.col("used")).alias("skipped"),
+        F.count("step").alias("tokens"), F.avg(loss).alias("cross_entropy"))
+    return out.withColumn("perplexity", F.exp("cross_entropy"))
+
+
+def translation_token_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-entropy and perplexity per target character of each translation checkpoint."""
+    scores = read_table(spark, data_dir, "next_token_scores").where(F.col("kind") == "pair")
+    sentences = unambiguous_texts(read_table(spark, data_dir, "tl_lines"), "raw_tl")
+    return token_loss(scores.select("checkpoint", "item_id", "scores"),
+                      sentences.select("id", character_labels(F.col("raw_tl")).alias("labels")))
+
+
 def _token_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(lang, id, tokens)`` for source, target and test sentences."""
     zh = tokenized_source(spark, data_dir).select(F.lit("zh").alias("lang"), "id", F.col("ch").alias("tokens"))
@@ -349,7 +403,7 @@ def greedy_translate(test: DataFrame, lexicon: DataFrame, vocab_tl: DataFrame, m
     target vocabulary.
     """
     rows = test.select("id", F.posexplode_outer("tokens").alias("pos", "token"))
-    rows = rows.join(lexicon_side(lexicon), "token", "left")
+    rows = rows.join(lexicon, "token", "left")
     gen = rows.groupBy("id").agg(F.array_sort(F.collect_list(
         F.when(F.col("word").isNotNull(), F.struct("pos", "word")))).alias("_s"))
     space = F.lit(" ")
@@ -362,11 +416,6 @@ def greedy_translate(test: DataFrame, lexicon: DataFrame, vocab_tl: DataFrame, m
     return cut.join(text, "id").select("id", "ids", F.col("text").alias("txt"))
 
 
-def lexicon_side(lexicon: DataFrame) -> DataFrame:
-    """The lexicon, broadcast when its row count is within the checked bound."""
-    return lexicon
-
-
 def translate_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy translation of every test sentence, written as an id-ordered ``id,txt`` CSV.
 
@@ -374,15 +423,13 @@ def translate_test(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned pairs (the validation tenth is held out); see
     :func:`positional_lexicon` and :func:`greedy_translate`.
     """
-    src, tgt = tokenized_source(spark, data_dir), tokenized_target(spark, data_dir)
-    pairs = align(src, tgt)
+    run = job_dir(spark, "translate_test")
+    pairs, vocab = stored_corpus(spark, data_dir, run)
     split = holdout_split(pairs.select("id"))
     train = pairs.join(split.where(F.col("split") == "train").select("id"), "id")
-    vocab = vocabularies(src, tgt)
     lexicon = positional_lexicon(train)
     test = read_table(spark, data_dir, "zh_test").select("id", tokenize_han("txt").alias("tokens"))
-    out = greedy_translate(test, lexicon, vocab.where(F.col("lang") == "tl"))
-    path = f"{job_dir(spark, 'translate_test')}/translations"
-    out.select("id", "txt").orderBy(numeric_id("id"), "id").coalesce(1).write.mode("overwrite") \
-        .option("header", True).csv(path)
-    return out.select("id", "txt")
+    out = stored(greedy_translate(test, lexicon, vocab.where(F.col("lang") == "tl")).select("id", "txt"), f"{run}/texts")
+    # one sorted file is what readers of the translations expect
+    out.orderBy(numeric_id("id"), "id").coalesce(1).write.option("header", True).csv(f"{run}/translations")
+    return out
