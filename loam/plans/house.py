@@ -32,8 +32,8 @@ RAW_FEATURES = [
 ]
 # The nineteen model features, in feature-vector order.
 MODEL_FEATURES = RAW_FEATURES + ["renovated", "distance", "built2sale_day", "built2sale_year"]
-# Attributes of the least-squares model.
-LINEAR_TERMS = ["sqft_living", "grade", "bathrooms", "view", "waterfront", "condition"]
+# On which side of the centroid a house lies.
+SIDE_FLAGS = ["greater_long", "less_long", "greater_lat", "less_lat"]
 
 
 def distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,12 +170,12 @@ def house_age_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derived_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated distinct sales with the age, renovation and distance features added."""
+    """Dated distinct sales with the age, renovation, distance and side-of-centroid features added."""
     sales = materialized_sales(spark, data_dir)
     origin = train_centroid(spark, data_dir, sales)
     s = dated_sales(spark, data_dir, sales)
-    cols = {**age_columns(), "distance": tabular.geo_columns(origin)["distance_km"]}
-    return s.withColumns(cols)
+    geo = tabular.geo_columns(origin)
+    return s.withColumns({**age_columns(), "distance": geo["distance_km"], **{c: geo[c] for c in SIDE_FLAGS}})
 
 
 def standardized_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tabular.Scaler]:
@@ -247,6 +247,48 @@ def house_assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("sale_id", "split", "features", "zip_code", "label")
 
 
+def house_category_dataset(spark: SparkSession, data_dir: str, mode: str = "one_hot") -> DataFrame:
+    """The model-ready table with the zip code coded as ``mode`` says, written by split.
+
+    The feature array holds the nineteen standardized features and the side
+    flags, then, in modes ``one_hot`` and ``both``, the zip code's indicators.
+    Modes ``rebased`` and ``both`` have the rebased code in a column of its own,
+    for models that learn a vector per code. Sales with a NULL feature are left
+    out, and their number is written beside the table.
+    """
+    if mode not in ("one_hot", "rebased", "both"):
+        raise ValueError(f"unknown category mode {mode!r}; use one_hot, rebased or both")
+    run = job_dir(spark, "house_category_dataset")
+    z, _ = standardized_sales(spark, data_dir)
+    features = F.array(*[F.col(c).cast("double") for c in MODEL_FEATURES + SIDE_FLAGS])
+    codes = []
+    if mode != "rebased":
+        cats = zip_categories(spark, data_dir)
+        indicators = tabular.one_hot(tabular.category_index("zipcode", cats), len(cats))
+        features = F.concat(features, indicators.cast("array<double>"))
+    if mode != "one_hot":
+        codes = [tabular.rebase_codes("zipcode", train_zip_minimum(spark, data_dir)).alias("zip_code")]
+    complete = F.lit(True)
+    for c in MODEL_FEATURES:
+        complete = complete & F.col(c).isNotNull()
+    z.agg(F.count_if(~complete).alias("rows_left_out")).write.parquet(f"{run}/left_out")
+    rows = z.where(complete).select("sale_id", "split", features.alias("features"), *codes, log_target("price").alias("label"))
+    rows.write.partitionBy("split").parquet(f"{run}/sales")
+    return spark.read.schema(rows.schema).parquet(f"{run}/sales").select(*rows.columns)
+
+
+def house_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of every unscaled model feature over train sales, in bins that suit its values."""
+    train = cut_lineage(derived_sales(spark, data_dir).where(F.col("split") == "train").select(
+        *MODEL_FEATURES, "zipcode", *SIDE_FLAGS))
+    return profile.automatic_histograms(train, train.columns)
+
+
+def house_split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every attribute's distribution in the other splits lies from that in train."""
+    return profile.drift(materialized_sales(spark, data_dir).select("split", *ATTRIBUTES), ATTRIBUTES, "split", "train")
+
+
 def house_head(spark: SparkSession, data_dir: str, n: int | None = 5) -> DataFrame:
     """The first ``n`` train sales by house id, then sale id, with their position."""
     s = distinct_sales(spark, data_dir).where(F.col("split") == "train")
