@@ -27,6 +27,8 @@ from loam.sources.networks import Layers, read_networks
 ITERATION_SCHEDULE = (15, 40)
 HEAD_SCHEDULE = (25, 100)
 REGULARIZATION = 0.01
+# The head has few features, so it needs little restraint.
+HEAD_REGULARIZATION = 0.0001
 
 
 def with_features(tensors: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def _quality(scored: DataFrame) -> tuple[float, float]:
     return r["loss"], r["acc"]
 
 
-def fit_by_accuracy(train: DataFrame, valid: DataFrame, store: str, run: str, schedule) -> LogisticRegressionModel:
+def fit_by_accuracy(train: DataFrame, valid: DataFrame, store: str, run: str, schedule,
+                    penalty: float = REGULARIZATION) -> LogisticRegressionModel:
     """Fit one model per iteration budget; save, reload and return the one with the best validation accuracy.
 
     Loss and accuracy of every budget go to the history in ``store``, the model to ``store/model``.
@@ -57,7 +60,7 @@ def fit_by_accuracy(train: DataFrame, valid: DataFrame, store: str, run: str, sc
     best, logged = None, []
     for iters in schedule:
         model = LogisticRegression(featuresCol="features", labelCol="label_id", family="multinomial",
-                                   regParam=REGULARIZATION, maxIter=iters).fit(train)
+                                   regParam=penalty, maxIter=iters).fit(train)
         for split, rows in (("train", train), ("valid", valid)):
             loss, accuracy = _quality(class_probabilities(model, rows))
             logged += [(iters, split, "loss", loss), (iters, split, "accuracy", accuracy)]
@@ -153,5 +156,5 @@ def image_transfer_train(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.select("path", "label_id", array_to_vector("values").alias("features"))
 
     train, valid = embedded("train"), embedded("valid")
-    head = fit_by_accuracy(train, valid, store, "image-transfer-head", HEAD_SCHEDULE)
+    head = fit_by_accuracy(train, valid, store, "image-transfer-head", HEAD_SCHEDULE, HEAD_REGULARIZATION)
     return class_probabilities(head, valid).select("path", "label_id", "pred_id", "probs")
