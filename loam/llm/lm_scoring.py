@@ -1,19 +1,21 @@
 """Language-model scores by a weighted backoff automaton.
 
 Texts become chunks of word numbers, each chunk with its own list of distinct
-words. Word counts are summed over the whole corpus and handed back to each
-chunk for its own words, so no machine holds the vocabulary. N-grams that make
-up a fixed share of the corpus become the states and arcs of an automaton; a
-share bounds their number. A text is scored in one pass from left to right: an
-arc adds its log-probability, and a missing arc adds the backoff weight and
-falls back to the state of the shorter context.
+words. Chunks send the counts of their words, and then of ever longer n-grams,
+to parts of a table that is split by n-gram; there they are summed, and each
+chunk gets back the corpus counts of its own n-grams. Thus no machine holds the
+vocabulary or the model, and all n-grams from a fixed count on take part.
+
+N-grams are the states and arcs of an automaton. Each chunk builds the piece
+that its texts pass through: an arc gives a word's log-probability, and a
+missing arc adds the backoff weight and falls back to the shorter context.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import count
 
 import numpy as np
@@ -31,6 +33,18 @@ CHUNKS = ("chunk long, doc_ids array<long>, learned array<boolean>, sizes array<
           "words array<long>, counts array<long>")
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """An array as compressed bytes, those of equal weight together, which suits small and repeated numbers."""
+    data = np.ascontiguousarray(numbers).view("u1").reshape(-1, numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    found = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), "u1")
+    return np.ascontiguousarray(found.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _to_chunks(chunk_bytes: int):
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << 32)
@@ -42,7 +56,7 @@ def _to_chunks(chunk_bytes: int):
             in_learned = np.repeat(np.array(learned, bool), sizes)
             counts = np.bincount(all_tokens[in_learned], minlength=len(index))
             words = np.array([xxhash.xxh3_64_intdigest(w) for w in index], "u8").view("i8")
-            columns = [next(numbers)], [ids], [learned], [sizes], [all_tokens.tobytes()], [words], [counts]
+            columns = [next(numbers)], [ids], [learned], [sizes], [_packed(all_tokens)], [words], [counts]
             kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                               ["chunk", "doc_ids", "learned", "sizes", "tokens", "words", "counts"])
@@ -68,10 +82,11 @@ def _to_chunks(chunk_bytes: int):
 class Counts:
     """Corpus counts: all tokens, distinct words, and the frequent n-grams of each length.
 
-    ``words`` holds the frequent words' hashes in order, and a word's position
-    is its number. An n-gram is the number of its first n-1 words times the
-    number of frequent words, plus its last word's number; ``grams`` has them in
-    order for n from 2, with ``totals`` for n from 1.
+    ``words`` holds the frequent words' hashes, and a word's position is its
+    number. An n-gram is the number of its first n-1 words times the number of
+    frequent words, plus its last word's number; ``grams`` has them in order for
+    n from 2, with ``totals`` for n from 1. Words and n-grams can be those of one
+    chunk only; their counts are always those of the corpus.
     """
 
     tokens: int
@@ -79,12 +94,28 @@ class Counts:
     once: int
     twice: int
     words: np.ndarray
-    grams: list[np.ndarray]
-    totals: list[np.ndarray]
+    grams: list[np.ndarray] = field(default_factory=list)
+    totals: list[np.ndarray] = field(default_factory=list)
 
-    def numbered(self, words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The frequent word's number of each token, or -1."""
-        return find(self.words, words)[tokens]
+    def word_probability(self, n: np.ndarray, discount: float = 0.75) -> np.ndarray:
+        """The probability of words by their corpus counts, without context."""
+        # absolute discounting; what it takes from known words is shared by as many unknown ones, plus one
+        discount = self.once / (self.once + 2 * self.twice) if self.once and self.twice else discount
+        left = discount * self.distinct / max(self.tokens, 1) if self.tokens else 1.0
+        return np.where(n > 0, (n - discount) / max(self.tokens, 1), left / (self.distinct + 1))
+
+    def probabilities(self, discount: float = 0.75) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length from 2: the n-grams' contexts, and their last words' probabilities with and without the first word."""
+        size = len(self.words)
+        lower = self.word_probability(self.totals[0], discount)  # of each n-gram of the length before, given its own context
+        shorter = np.full(size, -1)  # the number of each n-gram without its first word, one length down
+        for n, grams in enumerate(self.grams):
+            before, last = np.divmod(grams, size) if size else (grams, grams)
+            # without its first word, an n-gram is the last word alone, or the gram that its shorter context leads to
+            tail = last if n == 0 else find(self.grams[n - 1], shorter[before] * size + last)
+            p = (self.totals[n + 1] - discount) / self.totals[n][before]
+            yield before, p, lower[tail]
+            lower, shorter = p, tail
 
 
 def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -95,134 +126,177 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[at] == wanted, at, -1)
 
 
-def _count_grams(known: Counts):
-    """Count the n-grams one longer than the known ones whose two shorter parts are both known."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                learned, sizes, words = (batch.column(i)[row].values.to_numpy(zero_copy_only=False) for i in (0, 1, 3))
-                tokens = np.frombuffer(batch.column(2)[row].as_py(), "i4")
-                last = known.numbered(words, tokens)
-                last[~np.repeat(learned.astype(bool), sizes)] = -1
-                starts = np.cumsum(sizes) - sizes
-                level = last
-                for grams in [*known.grams, None]:
-                    before = np.r_[-1, level[:-1]]
-                    before[starts] = -1
-                    gram = np.where((before >= 0) & (last >= 0) & (level >= 0), before * len(known.words) + last, -1)
-                    if grams is not None:
-                        level = np.where(gram >= 0, find(grams, gram), -1)
-                found, n = np.unique(gram[gram >= 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["gram", "n"])
-    return counted
-
-
-def _frequent(counts: DataFrame, key: str, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order and their counts, for keys counted at least so often."""
-    rows = np.array([tuple(r) for r in counts.filter(F.col("n") >= least).orderBy(key).select(key, "n").collect()], "i8").reshape(-1, 2)
-    return rows[:, 0], rows[:, 1]
-
-
-def count_corpus(chunks: DataFrame, word_counts: DataFrame, order: int, min_share: float, min_count: int) -> Counts:
-    """Gather the corpus counts; at most ``1 / min_share`` n-grams of each length come to the driver."""
-    tokens, distinct, once, twice = (x or 0 for x in word_counts.agg(
-        F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    least = max(min_count, min_share * tokens)
-    words, totals = _frequent(word_counts, "word", least)
-    known = Counts(tokens, distinct, once, twice, words, [], [totals])
-    for _ in range(order - 1):
-        grams = (chunks.select("learned", "sizes", "tokens", "words").mapInArrow(_count_grams(known), "gram long, n long")
-                 .groupBy("gram").agg(F.sum("n").alias("n")))
-        found, totals = _frequent(grams, "gram", least)
-        known.grams.append(found)
-        known.totals.append(totals)
-    return known
+def _longer(level: np.ndarray, last: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At each token, the number of the n-gram before it and the n-gram one longer that ends there, or -1.
+
+    ``level`` numbers the n-grams that end at each token, and ``last`` the words.
+    """
+    before = np.r_[-1, level[:-1]]
+    before[starts] = -1
+    return before, np.where((before >= 0) & (level >= 0), before * size + last, -1)
+
+
+def spent(counts: Counts, speaks: list[np.ndarray] | None = None) -> list[np.ndarray]:
+    """What the n-grams after each context take of its probability, and of that of the shorter context.
+
+    ``speaks`` weighs the n-grams of each length.
+    """
+    return [np.stack([np.bincount(before, x if speaks is None else x * speaks[n], len(counts.totals[n])) for x in (p, low)], axis=1)
+            for n, (before, p, low) in enumerate(counts.probabilities())]
 
 
 class Automaton:
-    """States are frequent contexts; state 0 is the empty one, whose arcs are the word probabilities."""
+    """States are frequent contexts; the empty one's arcs are the word probabilities.
 
-    def __init__(self, counts: Counts, discount: float = 0.75) -> None:
-        size = len(counts.words)
-        self.words = size
-        self.tokens, self.distinct = counts.tokens, counts.distinct
-        # absolute discounting; what it takes from known words is shared by as many unknown ones, plus one
-        self.discount = counts.once / (counts.once + 2 * counts.twice) if counts.once and counts.twice else discount
-        contexts = [np.arange(size), *(np.arange(len(g)) for g in counts.grams[:-1])]
-        offsets = np.cumsum([1, *map(len, contexts)])
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.fail, self.backoff = [0] * int(offsets[-1]), [0.0] * int(offsets[-1])
-        lower = self.word_probability(counts.totals[0])  # of each n-gram of the length before, given its own context
-        shorter = np.full(size, -1)  # the number of each n-gram without its first word, one length down
-        for n, grams in enumerate(counts.grams):
-            before, last = np.divmod(grams, size) if size else (grams, grams)
-            # without its first word, an n-gram is the last word alone, or the gram that its shorter context leads to
-            tail = last if n == 0 else find(counts.grams[n - 1], shorter[before] * size + last)
-            p = (counts.totals[n + 1] - discount) / counts.totals[n][before]
-            taken, covered = (np.bincount(before, x, len(counts.totals[n])) for x in (p, lower[tail]))
-            weight = np.log10(np.maximum(1 - taken, 1e-9) / np.maximum(1 - covered, 1e-9))
-            state, low = offsets[n] + np.arange(len(weight)), 0 if n == 0 else offsets[n - 1]
-            for s, w, f in zip(state.tolist(), weight.tolist(), (shorter + low if n else np.zeros(size, int)).tolist(), strict=True):
-                self.backoff[s], self.fail[s] = w, f
-            longest = n + 1 < len(contexts)
-            to = offsets[n + 1] + np.arange(len(grams)) if longest else offsets[n] + tail
-            self.arcs |= zip(((offsets[n] + before) * size + last).tolist(), zip(np.log10(p).tolist(), to.tolist(), strict=True), strict=True)
-            lower, shorter = p, tail
-        self.escape = self.backoff[:]  # what falling back to the empty context adds
-        for s in range(1, len(self.fail)):
-            self.escape[s] += self.escape[self.fail[s]]
+    ``sums`` has what ``spent`` gives for the whole corpus, if ``counts`` holds a part of its n-grams.
+    """
 
-    def word_probability(self, n: np.ndarray) -> np.ndarray:
-        """The probability of words by their corpus counts, without context."""
-        left = self.discount * self.distinct / max(self.tokens, 1) if self.tokens else 1.0
-        return np.where(n > 0, (n - self.discount) / max(self.tokens, 1), left / (self.distinct + 1))
+    def __init__(self, counts: Counts, sums: list[np.ndarray] | None = None) -> None:
+        self.size, self.grams, self.word_probability = len(counts.words), counts.grams, counts.word_probability
+        self.arcs = [np.log10(p) for _, p, _ in counts.probabilities()]
+        self.backoff = [np.log10(np.maximum(1 - x[:, 0], 1e-9) / np.maximum(1 - x[:, 1], 1e-9)) for x in sums or spent(counts)]
+
+    def follow(self, words: np.ndarray, alone: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The log-probability of each token of the texts that begin at ``starts``.
+
+        Tokens are given by their word's number or -1, and its log-probability without context.
+        """
+        found, level = alone, words
+        for grams, arcs, backoff in zip(self.grams, self.arcs, self.backoff, strict=True):
+            before, gram = _longer(level, words, starts, self.size)
+            level = find(grams, gram)
+            found = found + np.where(before >= 0, np.r_[backoff, 0.0][before], 0.0)
+            found = np.where(level >= 0, np.r_[arcs, 0.0][level], found)
+        return found
 
     def score(self, words: list[int], alone: list[float]) -> float:
-        """The log-probability of one text: each word's number or -1, and its log-probability without context."""
-        arcs, fail, backoff, escape, size = self.arcs, self.fail, self.backoff, self.escape, self.words
-        total, state = 0.0, 0
-        for word, p in zip(words, alone, strict=True):
-            if word < 0:
-                total += escape[state] + p
-                state = 0
-                continue
-            while state and (arc := arcs.get(state * size + word)) is None:
-                total += backoff[state]
-                state = fail[state]
-            if state:
-                total += arc[0]
-                state = arc[1]
-            else:
-                total += p
-                state = word + 1
-        return total
+        """The log-probability of one text."""
+        return float(self.follow(np.array(words, "i8"), np.array(alone, float), np.array([0])).sum()) if len(words) else 0.0
+
+
+#: Sums by key: a chunk asks one part of the table for some of its keys, given by their distances, and adds its own values.
+ASKED = "chunk long, part int, keys binary, added binary"
+#: ``speaks`` marks one of the chunks that share a key; ``seen`` has the part's tokens and its words by count.
+TOLD = "chunk long, part int, sums binary, speaks binary, seen array<long>"
+
+
+def _ask(chunk: int, keys: np.ndarray, added: np.ndarray, parts: int) -> pa.RecordBatch:
+    order = np.argsort(keys)
+    keys, added = keys[order], added[order].astype("f8")
+    cuts = np.searchsorted(keys, np.arange(1, parts, dtype="u8") * np.uint64(2**64 // parts))
+    rows = [(i, _packed(np.diff(k, prepend=np.uint64(0))), _packed(a)) for i, (k, a) in enumerate(zip(np.split(keys, cuts), np.split(added, cuts), strict=True)) if len(k)]
+    part, keys, added = zip(*rows, strict=True) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array([chunk] * len(rows), pa.int64()), pa.array(part, pa.int32()), pa.array(keys, pa.binary()),
+                                       pa.array(added, pa.binary())], ["chunk", "part", "keys", "added"])
+
+
+def _sum_part(width: int, least: float):
+    """Sum the values of each key; sums under ``least`` become zero."""
+    def summed(part: pa.Table) -> pa.Table:
+        part = part.sort_by("chunk")
+        asked = [np.cumsum(_unpacked(k.as_py(), "u8"), dtype="u8") for k in part["keys"]]
+        added = np.concatenate([_unpacked(a.as_py(), "f8") for a in part["added"]]).reshape(-1, width)
+        _, first, at = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
+        sums = np.stack([np.bincount(at, x) for x in added.T], axis=1)
+        seen = [int(x) for x in (sums[:, 0].sum(), *(np.count_nonzero(x) for x in (sums[:, 0], sums[:, 0] == 1, sums[:, 0] == 2)))]
+        sums[sums < least] = 0
+        speaks = np.zeros(len(at), bool)
+        speaks[first] = True
+        cuts = np.cumsum([len(k) for k in asked])[:-1]
+        return pa.table([part["chunk"], part["part"], pa.array([_packed(x) for x in np.split(sums[at], cuts)], pa.binary()),
+                         pa.array([_packed(x) for x in np.split(speaks, cuts)], pa.binary()),
+                         pa.array([seen] + [None] * (len(asked) - 1), pa.list_(pa.int64()))], ["chunk", "part", "sums", "speaks", "seen"])
+    return summed
+
+
+def _told(answers: list[dict], step: int, keys: np.ndarray, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of a chunk's keys, and for which of them it speaks."""
+    own = sorted((a for a in answers if a["step"] == step), key=lambda a: a["part"])
+    order = np.argsort(keys)
+    sums, speaks = np.empty((len(keys), width)), np.empty(len(keys), bool)
+    if own:
+        sums[order] = np.concatenate([_unpacked(a["sums"], "f8") for a in own]).reshape(-1, width)
+        speaks[order] = np.concatenate([_unpacked(a["speaks"], "?") for a in own])
+    return sums, speaks
+
+
+def _gram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """64-bit keys of n-grams, mixed from the keys of their contexts and last words."""
+    x = contexts * np.uint64(0x9E3779B97F4A7C15) + (words ^ (words >> np.uint64(32)))
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+class Chunk:
+    """The texts of a chunk with the corpus counts of its own n-grams, as far as these are summed.
+
+    Steps 0 to ``order - 1`` sum the counts of n-grams of one word more each, and
+    step ``order`` what is spent of each context. ``keys`` and ``added`` are what
+    the chunk asks for in the first step that is still to come.
+    """
+
+    def __init__(self, row: dict, steps: int, order: int, min_count: int, seen: tuple[int, ...]) -> None:
+        answers = row.get("answers") or []
+        self.sizes, learned = np.array(row["sizes"]), np.array(row["learned"], bool)
+        self.starts, self.tokens = np.cumsum(self.sizes) - self.sizes, _unpacked(row["tokens"], "i4")
+        self.keys, self.added = np.array(row["words"], "i8").view("u8"), np.array(row["counts"])
+        if not steps:
+            return
+        self.n = _told(answers, 0, self.keys)[0][:, 0]
+        often = self.n >= min_count
+        self.numbers = np.where(often, np.cumsum(often) - 1, -1)[self.tokens]
+        self.counts = Counts(*seen, self.keys[often], [], [self.n[often]])
+        keys, speaks, level, in_learned = [self.keys[often]], [], self.numbers, np.repeat(learned, self.sizes)
+        for step in range(1, order):
+            _, gram = _longer(level, self.numbers, self.starts, len(keys[0]))
+            here = np.flatnonzero(gram >= 0)
+            grams, at = np.unique(gram[here], return_inverse=True)
+            before, last = np.divmod(grams, max(len(keys[0]), 1))
+            self.keys = _gram_keys(keys[-1][before], keys[0][last])
+            if step == steps:
+                self.added = np.bincount(at, in_learned[here], len(grams))
+                return
+            n, first = _told(answers, step, self.keys)
+            often = n[:, 0] >= min_count
+            level = np.full(len(gram), -1)
+            level[here] = np.where(often, np.cumsum(often) - 1, -1)[at]
+            self.counts.grams.append(grams[often])
+            self.counts.totals.append(n[often, 0])
+            keys.append(self.keys[often])
+            speaks.append(first[often])
+        self.keys = np.concatenate(keys[:-1]) if order > 1 else keys[0][:0]
+        if steps == order:
+            self.added = np.concatenate([np.empty((0, 2)), *spent(self.counts, speaks)])
+        else:
+            sums = _told(answers, order, self.keys, 2)[0]
+            self.sums = np.split(sums, np.cumsum([len(k) for k in keys[:-1]])[:-1]) if order > 1 else []
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One chunk at a time, with arrays for its lists."""
+    for batch in batches:
+        for i in range(len(batch)):
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            yield {name: x.values.to_numpy(zero_copy_only=False) if name in ("learned", "sizes", "words", "counts") else
+                   x.values if name == "doc_ids" else x.as_py() for name, x in row.items()}
 
 
 SCORES = ("doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _score_chunks(model: Automaton, counts: Counts):
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                learned, sizes, words = (batch.column(i)[row].values.to_numpy(zero_copy_only=False) for i in (1, 2, 4))
-                tokens = np.frombuffer(batch.column(3)[row].as_py(), "i4")
-                n = np.zeros(len(words), "i8")
-                if batch.column(5)[row].is_valid:
-                    n[batch.column(5)[row].values.to_numpy()] = batch.column(6)[row].values.to_numpy()
-                starts = np.cumsum(sizes) - sizes
-                base = np.log10((n + 1) / (counts.tokens + counts.distinct + 1))
-                numbers, alone = find(counts.words, words), np.log10(model.word_probability(n))
-                scores = [model.score(numbers[t].tolist(), alone[t].tolist()) for t in np.split(tokens, starts[1:])]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[row].values, pa.array(learned.astype(bool)), pa.array(sizes.astype("i8")),
-                    pa.array(np.add.reduceat((n > 0).astype("i8")[tokens], starts)), pa.array(np.full(len(sizes), counts.tokens)),
-                    pa.array(np.add.reduceat(base[tokens], starts)), pa.array(scores, pa.float64())],
-                    ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-    return scored
-
-
-def score_texts(docs: DataFrame, *, order: int = 3, min_share: float = 1e-5, min_count: int = 3, chunk_bytes: int = 16 << 20) -> DataFrame:
+def _score_chunk(row: dict, chunk: Chunk) -> pa.RecordBatch:
+    model, starts, tokens, n = Automaton(chunk.counts, chunk.sums), chunk.starts, chunk.tokens, chunk.n
+    total, distinct = chunk.counts.tokens, chunk.counts.distinct
+    base, alone = np.log10((n + 1) / (total + distinct + 1)), np.log10(model.word_probability(n))
+    return pa.RecordBatch.from_arrays([
+        row["doc_ids"], pa.array(row["learned"].astype(bool)), pa.array(chunk.sizes.astype("i8")),
+        pa.array(np.add.reduceat((n > 0).astype("i8")[tokens], starts)), pa.array(np.full(len(starts), total)),
+        pa.array(np.add.reduceat(base[tokens], starts)), pa.array(np.add.reduceat(model.follow(chunk.numbers, alone[tokens], starts), starts))],
+        ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+
+def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_bytes: int = 16 << 20) -> DataFrame:
     """Score all texts with a model learned from those marked ``learn``.
 
     ``docs`` has ``doc_id``, ``text`` and ``learn``; other columns are ignored.
@@ -233,17 +307,39 @@ def score_texts(docs: DataFrame, *, order: int = 3, min_share: float = 1e-5, min
     ``score``, both log10 probabilities of the whole text.
 
     Contexts are n-grams of up to ``order - 1`` words. N-grams of two words or
-    more enter the model when they make up ``min_share`` of all tokens and occur
-    ``min_count`` times. Word counts cover every word. A null or empty text is
-    the end token alone, and a null ``learn`` means not learned. Without learned
-    texts, every token has probability one.
+    more enter the model when they occur ``min_count`` times, however large the
+    corpus is. Word counts cover every word. A null or empty text is the end
+    token alone, and a null ``learn`` means not learned. Without learned texts,
+    every token has probability one.
     """
     chunks = stored(docs.select("doc_id", "text", "learn").mapInArrow(_to_chunks(chunk_bytes), CHUNKS), "chunks")
-    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts"))).select(
-        "chunk", F.col("pos").alias("slot"), F.col("col.words").alias("word"), F.col("col.counts").alias("n"))
-    word_counts = stored(entries.filter("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    counts = count_corpus(chunks, word_counts, order, min_share, min_count)
-    own = (entries.select("chunk", "slot", "word").join(word_counts, "word").groupBy("chunk")
-           .agg(F.collect_list(F.struct("slot", "n")).alias("known")).select("chunk", "known.slot", "known.n"))
-    return (chunks.join(own, "chunk", "left").select("doc_ids", "learned", "sizes", "tokens", "words", "slot", "n")
-            .mapInArrow(_score_chunks(Automaton(counts), counts), SCORES))
+    tokens = chunks.select(F.explode("sizes").alias("n")).agg(F.sum("n")).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens >> 21)
+    told, seen = None, (0, 0, 0, 0)
+
+    def with_answers() -> DataFrame:
+        if told is None:
+            return chunks
+        answers = told.groupBy("chunk").agg(F.collect_list(F.struct("step", "part", "sums", "speaks")).alias("answers"))
+        return chunks.join(answers, "chunk")
+
+    def asking(steps: int, seen: tuple[int, ...]):
+        def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                chunk = Chunk(row, steps, order, min_count, seen)
+                yield _ask(row["chunk"], chunk.keys, chunk.added, parts)
+        return asked
+
+    for step in range(order + 1):
+        width, least = (2, 0) if step == order else (1, min_count if step else 1)
+        asked = with_answers().drop("doc_ids").mapInArrow(asking(step, seen), ASKED)
+        sums = stored(asked.groupBy("part").applyInArrow(_sum_part(width, least), TOLD), f"sums_{step}")
+        if step == 0:
+            seen = tuple(x or 0 for x in sums.filter("seen is not null").agg(*(F.sum(F.col("seen")[i]) for i in range(4))).first())
+        sums = sums.select("chunk", F.lit(step).alias("step"), "part", "sums", "speaks")
+        told = sums if told is None else told.unionAll(sums)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            yield _score_chunk(row, Chunk(row, order + 1, order, min_count, seen))
+    return with_answers().mapInArrow(scored, SCORES)

@@ -128,7 +128,7 @@ def test_word_scores_match_their_definition_and_contexts_sum_to_one(docs):
     learned = docs.withColumn("learn", F.col("doc_id") % 3 != 0)
     counts = Counter(w for r in learned.filter("learn").collect() for w in [*words(r.text), b"\n"])
     n, v = sum(counts.values()), len(counts)
-    for i, row in by_id(lm_scoring.score_texts(learned, min_share=0.001)).items():
+    for i, row in by_id(lm_scoring.score_texts(learned)).items():
         tokens = [*words(TEXTS[i]), b"\n"]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(t in counts for t in tokens), n)
         assert row.base_score == pytest.approx(sum(np.log10((counts[t] + 1) / (n + v + 1)) for t in tokens))
@@ -145,6 +145,43 @@ def test_word_scores_match_their_definition_and_contexts_sum_to_one(docs):
         assert sum(10 ** np.array([*after[:3], after[3], after[3], after[3], after[3]])) == pytest.approx(1)
 
 
+def backoff_score(tokens, grams, discount):
+    """The log-probability of a text by the definition, from the counts of all n-grams of one to three words."""
+    total, vocabulary = sum(grams[0].values()), len(grams[0])
+
+    def probability(context, word):
+        if not context:
+            n = grams[0][word,]
+            return (n - discount) / total if n else discount * vocabulary / total / (vocabulary + 1)
+        if (n := grams[len(context)][*context, word]) >= 3:
+            return (n - 0.75) / grams[len(context) - 1][context]
+        if grams[len(context) - 1][context] < 3:
+            return probability(context[1:], word)
+        after = [g[-1] for g, n in grams[len(context)].items() if g[:-1] == context and n >= 3]
+        left, covered = (1 - sum(probability(c, w) for w in after) for c in (context, context[1:]))
+        return left / covered * probability(context[1:], word)
+    return sum(np.log10(probability(tuple(tokens[max(i - 2, 0):i]), t)) for i, t in enumerate(tokens))
+
+
+def test_rare_ngrams_count_in_a_large_corpus(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(["red", "green", "blue", "grey", "pink", f"w{i % 7}", f"v{i}"], 12)) for i in range(60)]
+    texts += ["alpha beta gamma"] * 3 + ["one two three four five " * 100_000]
+    rows = [(i, t, i % 5 != 1) for i, t in enumerate(texts)] + [(100, "alpha beta gamma red green", False), (101, "beta gamma", None)]
+    grams = [Counter(), Counter(), Counter()]
+    for _, text, learn in rows:
+        tokens = [*words(text), b"\n"]
+        for n in range(3 if learn else 0):
+            grams[n].update(zip(*(tokens[k:] for k in range(n + 1)), strict=False))
+    once, twice = (sum(n == k for n in grams[0].values()) for k in (1, 2))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(3)
+    found = by_id(lm_scoring.score_texts(frame, chunk_bytes=400))
+    assert len(found) == len(rows)
+    for i, text, _ in rows:
+        if len(text) < 1000:
+            assert found[i].score == pytest.approx(backoff_score([*words(text), b"\n"], grams, once / (once + 2 * twice)))
+
+
 def test_languages_by_profile(spark, docs, sf_mid):
     table = spark.read.parquet(f"{sf_mid}/documents.parquet")
     profiles = language_id.fit_profiles(table.filter("doc_id % 2 = 0"))
