@@ -75,9 +75,10 @@ def judge_quality(docs: DataFrame, *, spread: float = 3.0, min_group: int = 200)
     whose symbol, repeated-line and repetition rates are at most the median of
     their group plus ``spread`` times the distance from the median to the lower
     decile or the upper quartile, whichever is larger, plus a fixed slack.
-    Groups of under ``min_group`` documents use the sketch of their language,
-    merged from those of its sources. A null language or source is a group of
-    its own. A null text has no words.
+    Groups of under ``min_group`` documents blend their quantiles with those of
+    their language, the more so the fewer they are, so that no group size
+    switches the rule. A null language or source is a group of its own. A null
+    text has no words.
     """
     measured = stored(docs.select("doc_id", F.col("lang").alias("_lang"), F.col("source").alias("_source"),
                                   arrow_udf(_measures, MEASURES)("text").alias("m")).select("doc_id", "_lang", "_source", "m.*"), "measures")
@@ -88,8 +89,9 @@ def judge_quality(docs: DataFrame, *, spread: float = 3.0, min_group: int = 200)
     by_lang = by_source.groupBy("_lang").agg(*(F.kll_merge_agg_double(name).alias(f"{name}_all") for name in RATES))
 
     def limit(name: str) -> F.Column:
-        sketch = F.when(F.col("docs") >= min_group, F.col(name)).otherwise(F.col(f"{name}_all"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.75))
+        own = F.least(F.col("docs") / min_group, F.lit(1.0))
+        low, middle, high = (own * F.kll_sketch_get_quantile_double(name, F.lit(q))
+                             + (1 - own) * F.kll_sketch_get_quantile_double(f"{name}_all", F.lit(q)) for q in (0.1, 0.5, 0.75))
         return middle + spread * F.greatest(middle - low, high - middle) + RATES[name][1]
 
     limits = (by_source.alias("s").join(by_lang.alias("l"), F.col("s._lang").eqNullSafe(F.col("l._lang")))

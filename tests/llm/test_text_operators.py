@@ -234,6 +234,13 @@ def test_quality_measures_and_verdict(docs):
         assert row.base_failed == (len(own) < 10 or 100 * len(repeated) > 20 * len(own)) and not (row.kept and row.base_failed)
 
 
+def test_small_sources_are_judged_by_their_own_norm(spark):
+    prose, code = (" ".join(f"{c}{i}" for i in range(20)) for c in ("word", "$$"))
+    rows = [(i, prose, "en", "books") for i in range(1000)] + [(1000 + i, code, "en", "code") for i in range(199)]
+    found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert found.filter("kept").count() == len(rows)
+
+
 def test_empty_tables(empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
