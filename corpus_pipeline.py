@@ -19,8 +19,15 @@ from loam.session import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told; those without any letter go."""
-    found = language_id.predict_language(F.col("text"), language_id.fit_profiles(docs))
+    """Keep the documents whose language can be told; those without any letter go.
+
+    If no document names its language, there is nothing to tell languages by, and
+    all texts with a letter stay.
+    """
+    profiles = language_id.fit_profiles(docs)
+    if not profiles:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict_language(F.col("text"), profiles)
     return docs.filter(found["lang"] != language_id.UNKNOWN)
 
 

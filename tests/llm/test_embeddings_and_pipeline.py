@@ -54,3 +54,9 @@ def test_stages_keep_clean_documents_and_columns(spark, sf_mid):
     assert first.doc_id in kept and not {10**9, 10**9 + 1} & kept
     pieces = corpus_pipeline.packed(spark, docs, sf_mid)
     assert pieces.select("doc_id").distinct().count() == len(kept)
+
+
+def test_texts_stay_when_no_language_is_named(spark):
+    rows = [(1, "some words", None), (2, "漢字", None), (3, "12 + 3", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
