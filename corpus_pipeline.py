@@ -45,9 +45,19 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    copies = simhash.near_duplicates(docs, shingle_words=4, max_bits=4).filter("doc_id > component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest id.
+
+    Of rows that share an id, one stays. Rows without an id are grouped like all
+    others, and come after those with one.
+    """
+    late = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), late))
+    repeated = keyed.groupBy("_key").count().filter("count > 1").select("_key")
+    one = keyed.join(repeated, "_key").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*", "_key")
+    single = keyed.join(repeated, "_key", "left_anti").select(*docs.columns, "_key").unionByName(one)
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    copies = groups.filter("doc_id > component_id").select(F.col("doc_id").alias("_key"))
+    return single.join(copies, "_key", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -60,3 +60,11 @@ def test_texts_stay_when_no_language_is_named(spark):
     rows = [(1, "some words", None), (2, "漢字", None), (3, "12 + 3", None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_one_row_of_each_group_stays(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, first), (1, first), (2, first), (None, first), (None, second), (None, second), (3, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, second), (1, first), (3, third)]
