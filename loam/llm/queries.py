@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loam.llm import byte_bpe, embedding_dedup, language_id, license_scan, line_dedup, lm_scoring, packing, quality, simhash, toxicity
+from loam.llm import byte_bpe, embedding_dedup, language_id, license_scan, line_dedup, lm_scoring, packing, quality, simhash, token_counts, toxicity, whitening
 from loam.llm.texts import fold
 from loam.session import read_table
 
@@ -90,3 +90,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate groups of all vectors, whatever their labels."""
     return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens every document has, and whether it is longer than a context of 1024."""
+    definition = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir).decode()
+    text = F.coalesce("text", F.lit(""))
+    counted = read_table(spark, data_dir, "documents").select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_counts.token_count(text, definition).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight widest principal components, each scaled to unit variance."""
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
