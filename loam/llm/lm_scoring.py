@@ -1,14 +1,17 @@
 """Language-model scores by a weighted backoff automaton.
 
-Texts become chunks of word numbers, each chunk with its own list of distinct
-words. Chunks send the counts of their words, and then of ever longer n-grams,
-to parts of a table that is split by n-gram; there they are summed, and each
-chunk gets back the corpus counts of its own n-grams. Thus no machine holds the
-vocabulary or the model, and all n-grams from a fixed count on take part.
-
-N-grams are the states and arcs of an automaton. Each chunk builds the piece
-that its texts pass through: an arc gives a word's log-probability, and a
-missing arc adds the backoff weight and falls back to the shorter context.
+Texts become chunks of word numbers. Chunks send the counts of their words, then of
+their n-grams, and last what these take of each context's probability, to a table
+that is split by key; there they are summed, and each chunk gets back the corpus
+counts of its own words and n-grams. Thus no machine holds the vocabulary or the
+model, and all n-grams from a fixed count on take part.
+
+From these, each chunk builds the part of the automaton that its texts pass through.
+States are the contexts that the model knows. An arc reads a word, adds its
+log-probability and leads to the longest context that ends there. Where a state has no
+arc for a word, its failure arc adds the backoff weight and leads to the context
+without its first word. All texts of a chunk are read together, once from left to
+right, each with one current state.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -29,8 +33,9 @@ from loam.llm.texts import raw, stored
 
 #: Stands for the end of a text; no word holds white space.
 END = b"\n"
-CHUNKS = ("chunk long, doc_ids array<long>, learned array<boolean>, sizes array<int>, tokens binary, "
-          "words array<long>, counts array<long>")
+CHUNKS = "chunk long, doc_ids array<long>, learned array<boolean>, sizes array<int>, tokens binary, words binary, counts binary"
+#: Chunks in which only frequent words have numbers; other tokens hold -1 less their word's count.
+KNOWN = CHUNKS + ", n_known array<long>, base array<double>"
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -55,9 +60,9 @@ def _to_chunks(chunk_bytes: int):
             all_tokens = np.concatenate(tokens)
             in_learned = np.repeat(np.array(learned, bool), sizes)
             counts = np.bincount(all_tokens[in_learned], minlength=len(index))
-            words = np.array([xxhash.xxh3_64_intdigest(w) for w in index], "u8").view("i8")
-            columns = [next(numbers)], [ids], [learned], [sizes], [_packed(all_tokens)], [words], [counts]
-            kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            words = np.array([xxhash.xxh3_64_intdigest(w) for w in index], "u8")
+            columns = [next(numbers)], [ids], [learned], [sizes], [_packed(all_tokens)], [_packed(words)], [_packed(counts)]
+            kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), *(pa.binary(),) * 3)
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                               ["chunk", "doc_ids", "learned", "sizes", "tokens", "words", "counts"])
         for batch in batches:
@@ -104,8 +109,8 @@ class Counts:
         left = discount * self.distinct / max(self.tokens, 1) if self.tokens else 1.0
         return np.where(n > 0, (n - discount) / max(self.tokens, 1), left / (self.distinct + 1))
 
-    def probabilities(self, discount: float = 0.75) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length from 2: the n-grams' contexts, and their last words' probabilities with and without the first word."""
+    def probabilities(self, discount: float = 0.75) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length from 2: the n-grams' contexts, their numbers without the first word, and the last words' probabilities with and without it."""
         size = len(self.words)
         lower = self.word_probability(self.totals[0], discount)  # of each n-gram of the length before, given its own context
         shorter = np.full(size, -1)  # the number of each n-gram without its first word, one length down
@@ -114,7 +119,7 @@ class Counts:
             # without its first word, an n-gram is the last word alone, or the gram that its shorter context leads to
             tail = last if n == 0 else find(self.grams[n - 1], shorter[before] * size + last)
             p = (self.totals[n + 1] - discount) / self.totals[n][before]
-            yield before, p, lower[tail]
+            yield before, tail, p, lower[tail]
             lower, shorter = p, tail
 
 
@@ -126,47 +131,79 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[at] == wanted, at, -1)
 
 
-def _longer(level: np.ndarray, last: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At each token, the number of the n-gram before it and the n-gram one longer that ends there, or -1.
-
-    ``level`` numbers the n-grams that end at each token, and ``last`` the words.
-    """
-    before = np.r_[-1, level[:-1]]
-    before[starts] = -1
-    return before, np.where((before >= 0) & (level >= 0), before * size + last, -1)
-
-
 def spent(counts: Counts, speaks: list[np.ndarray] | None = None) -> list[np.ndarray]:
     """What the n-grams after each context take of its probability, and of that of the shorter context.
 
     ``speaks`` weighs the n-grams of each length.
     """
     return [np.stack([np.bincount(before, x if speaks is None else x * speaks[n], len(counts.totals[n])) for x in (p, low)], axis=1)
-            for n, (before, p, low) in enumerate(counts.probabilities())]
+            for n, (before, _, p, low) in enumerate(counts.probabilities())]
 
 
 class Automaton:
-    """States are frequent contexts; the empty one's arcs are the word probabilities.
+    """States are the contexts of ``counts``, numbered by length; state 0 is the empty one.
 
     ``sums`` has what ``spent`` gives for the whole corpus, if ``counts`` holds a part of its n-grams.
     """
 
     def __init__(self, counts: Counts, sums: list[np.ndarray] | None = None) -> None:
-        self.size, self.grams, self.word_probability = len(counts.words), counts.grams, counts.word_probability
-        self.arcs = [np.log10(p) for _, p, _ in counts.probabilities()]
-        self.backoff = [np.log10(np.maximum(1 - x[:, 0], 1e-9) / np.maximum(1 - x[:, 1], 1e-9)) for x in sums or spent(counts)]
-
-    def follow(self, words: np.ndarray, alone: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        self.size, self.order, self.word_probability = len(counts.words), len(counts.grams) + 1, counts.word_probability
+        first = np.cumsum([1, *(len(t) for t in counts.totals)])  # the first state of each length
+        levels = list(counts.probabilities())
+        longest = len(levels) - 1
+        self.arcs = np.concatenate([np.zeros(0, "i8"), *((first[n] + before) * self.size + grams % max(self.size, 1)
+                                                        for n, ((before, *_), grams) in enumerate(zip(levels, counts.grams, strict=True)))])
+        self.weights = np.concatenate([np.zeros(0), *(np.log10(p) for _, _, p, _ in levels)])
+        # the longest n-grams are no states, so their arcs lead to them without the first word
+        self.targets = np.concatenate([np.zeros(0, "i8"), *(first[n] + tail if n == longest else first[n + 1] + np.arange(len(tail))
+                                                           for n, (_, tail, _, _) in enumerate(levels))])
+        self.failure = np.concatenate([np.zeros(1 + self.size, "i8"), *(first[n] + tail for n, (_, tail, _, _) in enumerate(levels[:-1]))])
+        left = [np.maximum(1 - x, 1e-9) for x in (sums if sums is not None else spent(counts))]
+        self.backoff = np.concatenate([np.zeros(1), *(np.log10(x[:, 0] / x[:, 1]) for x in left)])
+
+    def read(self, states: np.ndarray, words: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one word in each state: its log-probability and the next state.
+
+        Words are given by number, or below zero if they are in no n-gram, and by
+        their log-probability without context.
+        """
+        found, after, weight, open_ = alone.copy(), np.where(words >= 0, words + 1, 0), np.zeros(len(states)), np.flatnonzero(states)
+        if self.order == 1:
+            return found, np.zeros(len(states), "i8")
+        while len(open_):
+            here = states[open_]
+            arc = np.where(words[open_] >= 0, find(self.arcs, here * self.size + words[open_]), -1)
+            hit, known = open_[arc >= 0], arc[arc >= 0]
+            found[hit], after[hit] = weight[hit] + self.weights[known], self.targets[known]
+            here, open_ = here[arc < 0], open_[arc < 0]
+            weight[open_] += self.backoff[here]
+            states[open_] = self.failure[here]
+            ended = states[open_] == 0
+            found[open_[ended]] += weight[open_[ended]]
+            open_ = open_[~ended]
+        return found, after
+
+    def follow(self, words: np.ndarray, alone: np.ndarray, starts: np.ndarray, stretch: int = 512) -> np.ndarray:
         """The log-probability of each token of the texts that begin at ``starts``.
 
-        Tokens are given by their word's number or -1, and its log-probability without context.
+        Long texts are read in stretches side by side. A state depends on the last
+        ``order - 1`` words only, so each stretch starts that much earlier.
         """
-        found, level = alone, words
-        for grams, arcs, backoff in zip(self.grams, self.arcs, self.backoff, strict=True):
-            before, gram = _longer(level, words, starts, self.size)
-            level = find(grams, gram)
-            found = found + np.where(before >= 0, np.r_[backoff, 0.0][before], 0.0)
-            found = np.where(level >= 0, np.r_[arcs, 0.0][level], found)
+        sizes = np.diff(np.r_[starts, len(words)])
+        parts = -(-sizes // stretch)
+        within = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * stretch
+        begins, text = np.repeat(starts, parts) + within, np.repeat(starts, parts)
+        ends = np.minimum(begins + stretch, text + np.repeat(sizes, parts))
+        enters = np.maximum(begins - (self.order - 1), text)
+        order = np.argsort(enters - ends, kind="stable")
+        begins, ends, enters = begins[order], ends[order], enters[order]
+        found, states, lengths = np.zeros(len(words)), np.zeros(len(begins), "i8"), ends - enters
+        for i in range(int(lengths.max(initial=0))):
+            active = int(np.searchsorted(-lengths, -i))
+            at = enters[:active] + i
+            score, states = self.read(states[:active], words[at], alone[at])
+            own = at >= begins[:active]
+            found[at[own]] = score[own]
         return found
 
     def score(self, words: list[int], alone: list[float]) -> float:
@@ -180,10 +217,10 @@ ASKED = "chunk long, part int, keys binary, added binary"
 TOLD = "chunk long, part int, sums binary, speaks binary, seen array<long>"
 
 
-def _ask(chunk: int, keys: np.ndarray, added: np.ndarray, parts: int) -> pa.RecordBatch:
+def _ask(chunk: int, keys: np.ndarray, added: np.ndarray, parts: int, bits: int) -> pa.RecordBatch:
     order = np.argsort(keys)
-    keys, added = keys[order], added[order].astype("f8")
-    cuts = np.searchsorted(keys, np.arange(1, parts, dtype="u8") * np.uint64(2**64 // parts))
+    keys, added = keys[order] >> np.uint64(64 - bits), added[order].astype("f8")
+    cuts = np.searchsorted(keys, np.arange(1, parts, dtype="u8") * np.uint64(2**bits // parts))
     rows = [(i, _packed(np.diff(k, prepend=np.uint64(0))), _packed(a)) for i, (k, a) in enumerate(zip(np.split(keys, cuts), np.split(added, cuts), strict=True)) if len(k)]
     part, keys, added = zip(*rows, strict=True) if rows else ((), (), ())
     return pa.RecordBatch.from_arrays([pa.array([chunk] * len(rows), pa.int64()), pa.array(part, pa.int32()), pa.array(keys, pa.binary()),
@@ -228,49 +265,56 @@ def _gram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Chunk:
-    """The texts of a chunk with the corpus counts of its own n-grams, as far as these are summed.
+def _recognise(row: dict, seen: tuple[int, ...], min_count: int) -> pa.RecordBatch:
+    """Score a chunk's words by their corpus counts alone, and keep numbers for frequent ones only."""
+    keys, tokens, sizes = _unpacked(row["words"], "u8"), _unpacked(row["tokens"], "i4"), row["sizes"]
+    n = _told(row["answers"] or [], 0, keys)[0][:, 0]
+    often, starts = n >= min_count, np.cumsum(sizes) - sizes
+    numbers = np.where(often, np.cumsum(often) - 1, -1 - n).astype("i4")
+    base = np.log10((n + 1) / (seen[0] + seen[1] + 1))
+    columns = ([row["chunk"]], [row["doc_ids"]], [row["learned"]], [sizes], [_packed(numbers[tokens])], [_packed(keys[often])], [_packed(n[often])],
+               [np.add.reduceat((n > 0).astype("i8")[tokens], starts)], [np.add.reduceat(base[tokens], starts)])
+    kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), *(pa.binary(),) * 3, pa.list_(pa.int64()), pa.list_(pa.float64()))
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                      ["chunk", "doc_ids", "learned", "sizes", "tokens", "words", "counts", "n_known", "base"])
 
-    Steps 0 to ``order - 1`` sum the counts of n-grams of one word more each, and
-    step ``order`` what is spent of each context. ``keys`` and ``added`` are what
-    the chunk asks for in the first step that is still to come.
-    """
 
-    def __init__(self, row: dict, steps: int, order: int, min_count: int, seen: tuple[int, ...]) -> None:
-        answers = row.get("answers") or []
-        self.sizes, learned = np.array(row["sizes"]), np.array(row["learned"], bool)
-        self.starts, self.tokens = np.cumsum(self.sizes) - self.sizes, _unpacked(row["tokens"], "i4")
-        self.keys, self.added = np.array(row["words"], "i8").view("u8"), np.array(row["counts"])
-        if not steps:
-            return
-        self.n = _told(answers, 0, self.keys)[0][:, 0]
-        often = self.n >= min_count
-        self.numbers = np.where(often, np.cumsum(often) - 1, -1)[self.tokens]
-        self.counts = Counts(*seen, self.keys[often], [], [self.n[often]])
-        keys, speaks, level, in_learned = [self.keys[often]], [], self.numbers, np.repeat(learned, self.sizes)
-        for step in range(1, order):
-            _, gram = _longer(level, self.numbers, self.starts, len(keys[0]))
-            here = np.flatnonzero(gram >= 0)
-            grams, at = np.unique(gram[here], return_inverse=True)
-            before, last = np.divmod(grams, max(len(keys[0]), 1))
-            self.keys = _gram_keys(keys[-1][before], keys[0][last])
-            if step == steps:
-                self.added = np.bincount(at, in_learned[here], len(grams))
-                return
-            n, first = _told(answers, step, self.keys)
-            often = n[:, 0] >= min_count
-            level = np.full(len(gram), -1)
-            level[here] = np.where(often, np.cumsum(often) - 1, -1)[at]
-            self.counts.grams.append(grams[often])
-            self.counts.totals.append(n[often, 0])
-            keys.append(self.keys[often])
-            speaks.append(first[often])
-        self.keys = np.concatenate(keys[:-1]) if order > 1 else keys[0][:0]
-        if steps == order:
-            self.added = np.concatenate([np.empty((0, 2)), *spent(self.counts, speaks)])
-        else:
-            sums = _told(answers, order, self.keys, 2)[0]
-            self.sums = np.split(sums, np.cumsum([len(k) for k in keys[:-1]])[:-1]) if order > 1 else []
+class Chunk:
+    """The texts of a chunk and all n-grams of frequent words in them."""
+
+    def __init__(self, row: dict, order: int) -> None:
+        self.tokens, sizes = _unpacked(row["tokens"], "i4").astype("i8"), row["sizes"]
+        self.starts = np.cumsum(sizes) - sizes
+        in_learned = np.repeat(row["learned"].astype(bool), sizes)
+        self.words, self.word_counts = _unpacked(row["words"], "u8"), _unpacked(row["counts"], "f8")
+        #: For each length from 2, the n-grams as in ``Counts``, their keys, and how often learned texts hold them.
+        self.grams: list[np.ndarray] = []
+        self.keys, self.added = [self.words], []
+        size, level = max(len(self.words), 1), self.tokens
+        for _ in range(1, order):
+            before = np.r_[-1, level[:-1]]
+            before[self.starts] = -1
+            here = np.flatnonzero((before >= 0) & (self.tokens >= 0))
+            grams, at = np.unique(before[here] * size + self.tokens[here], return_inverse=True)
+            level = np.full(len(level), -1)
+            level[here] = at
+            self.grams.append(grams)
+            self.keys.append(_gram_keys(self.keys[-1][grams // size], self.words[grams % size]))
+            self.added.append(np.bincount(at, in_learned[here], len(grams)))
+
+    def frequent(self, answers: list[dict], seen: tuple[int, ...]) -> tuple[Counts, list[np.ndarray], list[np.ndarray]]:
+        """The corpus counts of the frequent n-grams, their keys by length, and for which the chunk speaks."""
+        counts, keys, speaks = Counts(*seen, self.words, [], [self.word_counts]), [self.words], []
+        sums, first = _told(answers, 1, np.concatenate(self.keys[1:])) if self.grams else (np.zeros((0, 1)), np.zeros(0, bool))
+        cuts, size, numbers = np.cumsum([len(g) for g in self.grams])[:-1], max(len(self.words), 1), np.arange(len(self.words))
+        for grams, own, n, one in zip(self.grams, self.keys[1:], np.split(sums[:, 0], cuts), np.split(first, cuts), strict=True):
+            often = n > 0
+            counts.grams.append(numbers[grams[often] // size] * size + grams[often] % size)
+            counts.totals.append(n[often])
+            keys.append(own[often])
+            speaks.append(one[often])
+            numbers = np.where(often, np.cumsum(often) - 1, -1)
+        return counts, keys, speaks
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -278,21 +322,24 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(len(batch)):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
-            yield {name: x.values.to_numpy(zero_copy_only=False) if name in ("learned", "sizes", "words", "counts") else
+            yield {name: x.values.to_numpy(zero_copy_only=False) if name in ("learned", "sizes", "n_known", "base") else
                    x.values if name == "doc_ids" else x.as_py() for name, x in row.items()}
 
 
 SCORES = ("doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _score_chunk(row: dict, chunk: Chunk) -> pa.RecordBatch:
-    model, starts, tokens, n = Automaton(chunk.counts, chunk.sums), chunk.starts, chunk.tokens, chunk.n
-    total, distinct = chunk.counts.tokens, chunk.counts.distinct
-    base, alone = np.log10((n + 1) / (total + distinct + 1)), np.log10(model.word_probability(n))
+def _score_chunk(row: dict, order: int, seen: tuple[int, ...]) -> pa.RecordBatch:
+    chunk, answers = Chunk(row, order), row["answers"] or []
+    counts, keys, _ = chunk.frequent(answers, seen)
+    contexts = keys[:-1]
+    sums = np.split(_told(answers, 2, np.concatenate(contexts), 2)[0], np.cumsum([len(k) for k in contexts])[:-1]) if contexts else []
+    model = Automaton(counts, sums)
+    alone = np.log10(model.word_probability(np.where(chunk.tokens < 0, -1 - chunk.tokens, np.r_[chunk.word_counts, 0.0][chunk.tokens])))
+    scores = np.add.reduceat(model.follow(chunk.tokens, alone, chunk.starts), chunk.starts)
     return pa.RecordBatch.from_arrays([
-        row["doc_ids"], pa.array(row["learned"].astype(bool)), pa.array(chunk.sizes.astype("i8")),
-        pa.array(np.add.reduceat((n > 0).astype("i8")[tokens], starts)), pa.array(np.full(len(starts), total)),
-        pa.array(np.add.reduceat(base[tokens], starts)), pa.array(np.add.reduceat(model.follow(chunk.numbers, alone[tokens], starts), starts))],
+        row["doc_ids"], pa.array(row["learned"].astype(bool)), pa.array(row["sizes"].astype("i8")), pa.array(row["n_known"]),
+        pa.array(np.full(len(scores), seen[0])), pa.array(row["base"]), pa.array(scores)],
         ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
@@ -314,32 +361,43 @@ def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_by
     """
     chunks = stored(docs.select("doc_id", "text", "learn").mapInArrow(_to_chunks(chunk_bytes), CHUNKS), "chunks")
     tokens = chunks.select(F.explode("sizes").alias("n")).agg(F.sum("n")).first()[0] or 0
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens >> 21)
-    told, seen = None, (0, 0, 0, 0)
-
-    def with_answers() -> DataFrame:
-        if told is None:
-            return chunks
-        answers = told.groupBy("chunk").agg(F.collect_list(F.struct("step", "part", "sums", "speaks")).alias("answers"))
-        return chunks.join(answers, "chunk")
-
-    def asking(steps: int, seen: tuple[int, ...]):
-        def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                chunk = Chunk(row, steps, order, min_count, seen)
-                yield _ask(row["chunk"], chunk.keys, chunk.added, parts)
-        return asked
-
-    for step in range(order + 1):
-        width, least = (2, 0) if step == order else (1, min_count if step else 1)
-        asked = with_answers().drop("doc_ids").mapInArrow(asking(step, seen), ASKED)
-        sums = stored(asked.groupBy("part").applyInArrow(_sum_part(width, least), TOLD), f"sums_{step}")
-        if step == 0:
-            seen = tuple(x or 0 for x in sums.filter("seen is not null").agg(*(F.sum(F.col("seen")[i]) for i in range(4))).first())
-        sums = sums.select("chunk", F.lit(step).alias("step"), "part", "sums", "speaks")
-        told = sums if told is None else told.unionAll(sums)
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens >> 20)
+    bits = min(64, 26 + tokens.bit_length())  # at any size, one n-gram in some ten million is taken for another
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(asking: DataFrame, step: int, width: int = 1, least: float = 0) -> DataFrame:
+        sums = asking.groupBy("part").applyInArrow(_sum_part(width, least), TOLD)
+        return stored(sums, f"sums_{step}").withColumn("step", F.lit(step))
+
+    def with_answers(chunks: DataFrame, *told: DataFrame) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, told).select("chunk", F.struct("step", "part", "sums", "speaks").alias("answer"))
+        return chunks.join(rows.groupBy("chunk").agg(F.collect_list("answer").alias("answers")), "chunk", "left")
+
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            yield _ask(row["chunk"], _unpacked(row["words"], "u8"), _unpacked(row["counts"], "i8"), parts, bits)
+
+    words = summed(chunks.select("chunk", "words", "counts").mapInArrow(ask_words, ASKED), 0)
+    seen = tuple(x or 0 for x in words.filter("seen is not null").agg(*(F.sum(F.col("seen")[i]) for i in range(4))).first())
+
+    def recognised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_recognise(row, seen, min_count) for row in _rows(batches))
+
+    def ask_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            yield _score_chunk(row, Chunk(row, order + 1, order, min_count, seen))
-    return with_answers().mapInArrow(scored, SCORES)
+            chunk = Chunk(row, order)
+            yield _ask(row["chunk"], np.concatenate([np.zeros(0, "u8"), *chunk.keys[1:]]), np.concatenate([np.zeros(0), *chunk.added]), parts, bits)
+
+    known = stored(with_answers(chunks.drop("counts"), words).mapInArrow(recognised, KNOWN), "known")
+    texts = known.select("chunk", "learned", "sizes", "tokens", "words", "counts")
+    grams = summed(texts.mapInArrow(ask_grams, ASKED), 1, least=min_count)
+
+    def ask_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            counts, keys, speaks = Chunk(row, order).frequent(row["answers"] or [], seen)
+            yield _ask(row["chunk"], np.concatenate([np.zeros(0, "u8"), *keys[:-1]]), np.concatenate([np.zeros((0, 2)), *spent(counts, speaks)]), parts, bits)
+
+    contexts = summed(with_answers(texts, grams).mapInArrow(ask_contexts, ASKED), 2, width=2)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_score_chunk(row, order, seen) for row in _rows(batches))
+    return with_answers(known, grams, contexts).mapInArrow(scored, SCORES)

@@ -262,3 +262,19 @@ def test_queries_return_digests_of_whole_texts(spark, sf_small):
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id]).hexdigest()
     held_out = {r.doc_id for r in queries.language_predictions(spark, sf_small).collect() if r.held_out}
     assert held_out == {i for i in texts if zlib.crc32(str(i).encode()) % 3 == 1}
+
+
+def test_long_texts_are_read_in_stretches():
+    rng = np.random.default_rng(8)
+    words = rng.choice(4, size=3000, p=[0.6, 0.2, 0.1, 0.1])
+    numbers = np.where(words == 3, -1, words)  # the last word is in no n-gram
+    pairs, pair_counts = np.unique(words[:-1][(words[:-1] < 3) & (words[1:] < 3)] * 3 + words[1:][(words[:-1] < 3) & (words[1:] < 3)], return_counts=True)
+    triples = Counter((int(np.searchsorted(pairs, a * 3 + b)), int(c)) for a, b, c in zip(words, words[1:], words[2:], strict=False) if max(a, b, c) < 3)
+    often = sorted(t for t, n in triples.items() if n > 20)
+    counts = lm_scoring.Counts(3000, 4, 0, 0, np.arange(3), [pairs, np.array([p * 3 + c for p, c in often])],
+                               [np.bincount(words)[:3], pair_counts, np.array([triples[t] for t in often])])
+    model = lm_scoring.Automaton(counts)
+    alone, starts = np.log10(np.full(3000, 0.25)), np.array([0, 5, 1200])
+    whole = model.follow(numbers, alone, starts, stretch=5000)
+    for stretch in (1, 2, 7, 512):
+        assert np.allclose(model.follow(numbers, alone, starts, stretch=stretch), whole)
