@@ -3,9 +3,9 @@
 An edit changes at most one of two letter pairs that don't overlap. So of two near
 words, the one whose three rarest pairs end earlier in the order of rarity has a
 pivot, one of two disjoint pairs among these, that the other keeps among its own
-rarest pairs. It also keeps the pivot's distance from the start of the word, if the
-edit comes later, or from its end. Words are looked up by pair and distance, and
-each candidate's edit distance is then computed.
+rarest pairs. If the edit comes later, it also keeps the pivot's distance from the
+start of the word and all letters up to there; else those to the end. Words are
+looked up by these, and each candidate's edit distance is then computed.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def _lookup_keys(counts: dict[int, int]):
                 rare = [i for i, x in enumerate(order) if x <= last]
                 asking = disjoint_pivots([(i, order[i][0]) for i in rare])
                 for i in rare:
-                    for place in (f"{i}>{pairs[i]}", f"{len(word) - i}<{pairs[i]}"):
+                    for place in (f"{word[:i + 2]}>", f"<{word[i:]}"):
                         found.append(crc32(place.encode()) << 32 | crc32(place[::-1].encode()))
                         pivots.append(i in asking)
                         rows.append(row)
