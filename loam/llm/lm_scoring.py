@@ -17,7 +17,7 @@ right, each with one current state.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import count
@@ -140,13 +140,19 @@ def spent(counts: Counts, speaks: list[np.ndarray] | None = None) -> list[np.nda
             for n, (before, _, p, low) in enumerate(counts.probabilities())]
 
 
+def backoff_weights(sums: np.ndarray) -> np.ndarray:
+    """The log-weight of falling back to the shorter context, by what ``spent`` gives for a context."""
+    left = np.maximum(1 - sums, 1e-9)
+    return np.log10(left[:, 0] / left[:, 1])
+
+
 class Automaton:
     """States are the contexts of ``counts``, numbered by length; state 0 is the empty one.
 
-    ``sums`` has what ``spent`` gives for the whole corpus, if ``counts`` holds a part of its n-grams.
+    ``backoff`` has the contexts' backoff weights, if ``counts`` holds a part of the corpus's n-grams.
     """
 
-    def __init__(self, counts: Counts, sums: list[np.ndarray] | None = None) -> None:
+    def __init__(self, counts: Counts, backoff: np.ndarray | None = None) -> None:
         self.size, self.order, self.word_probability = len(counts.words), len(counts.grams) + 1, counts.word_probability
         first = np.cumsum([1, *(len(t) for t in counts.totals)])  # the first state of each length
         levels = list(counts.probabilities())
@@ -158,8 +164,9 @@ class Automaton:
         self.targets = np.concatenate([np.zeros(0, "i8"), *(first[n] + tail if n == longest else first[n + 1] + np.arange(len(tail))
                                                            for n, (_, tail, _, _) in enumerate(levels))])
         self.failure = np.concatenate([np.zeros(1 + self.size, "i8"), *(first[n] + tail for n, (_, tail, _, _) in enumerate(levels[:-1]))])
-        left = [np.maximum(1 - x, 1e-9) for x in (sums if sums is not None else spent(counts))]
-        self.backoff = np.concatenate([np.zeros(1), *(np.log10(x[:, 0] / x[:, 1]) for x in left)])
+        if backoff is None:
+            backoff = backoff_weights(np.concatenate([np.zeros((0, 2)), *spent(counts)]))
+        self.backoff = np.r_[0.0, backoff]
 
     def read(self, states: np.ndarray, words: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word in each state: its log-probability and the next state.
@@ -219,7 +226,7 @@ TOLD = "chunk long, part int, sums binary, speaks binary, seen array<long>"
 
 def _ask(chunk: int, keys: np.ndarray, added: np.ndarray, parts: int, bits: int) -> pa.RecordBatch:
     order = np.argsort(keys)
-    keys, added = keys[order] >> np.uint64(64 - bits), added[order].astype("f8")
+    keys, added = keys[order] >> np.uint64(64 - bits), added[order].astype("f4" if added.ndim > 1 else "f8")
     cuts = np.searchsorted(keys, np.arange(1, parts, dtype="u8") * np.uint64(2**bits // parts))
     rows = [(i, _packed(np.diff(k, prepend=np.uint64(0))), _packed(a)) for i, (k, a) in enumerate(zip(np.split(keys, cuts), np.split(added, cuts), strict=True)) if len(k)]
     part, keys, added = zip(*rows, strict=True) if rows else ((), (), ())
@@ -227,32 +234,49 @@ def _ask(chunk: int, keys: np.ndarray, added: np.ndarray, parts: int, bits: int)
                                        pa.array(added, pa.binary())], ["chunk", "part", "keys", "added"])
 
 
-def _sum_part(width: int, least: float):
-    """Sum the values of each key; sums under ``least`` become zero."""
+def _sum_part(least: float):
+    """Sum the counts of each key; sums under ``least`` become zero."""
     def summed(part: pa.Table) -> pa.Table:
-        part = part.sort_by("chunk")
-        asked = [np.cumsum(_unpacked(k.as_py(), "u8"), dtype="u8") for k in part["keys"]]
-        added = np.concatenate([_unpacked(a.as_py(), "f8") for a in part["added"]]).reshape(-1, width)
-        _, first, at = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
-        sums = np.stack([np.bincount(at, x) for x in added.T], axis=1)
-        seen = [int(x) for x in (sums[:, 0].sum(), *(np.count_nonzero(x) for x in (sums[:, 0], sums[:, 0] == 1, sums[:, 0] == 2)))]
+        part, at, first, sizes = _by_key(part)
+        sums = np.bincount(at, np.concatenate([_unpacked(a.as_py(), "f8") for a in part["added"]]))
+        seen = [int(x) for x in (sums.sum(), *(np.count_nonzero(x) for x in (sums, sums == 1, sums == 2)))]
         sums[sums < least] = 0
         speaks = np.zeros(len(at), bool)
         speaks[first] = True
-        cuts = np.cumsum([len(k) for k in asked])[:-1]
-        return pa.table([part["chunk"], part["part"], pa.array([_packed(x) for x in np.split(sums[at], cuts)], pa.binary()),
-                         pa.array([_packed(x) for x in np.split(speaks, cuts)], pa.binary()),
-                         pa.array([seen] + [None] * (len(asked) - 1), pa.list_(pa.int64()))], ["chunk", "part", "sums", "speaks", "seen"])
+        return _tell(part, sums[at], speaks, sizes, seen)
     return summed
 
 
-def _told(answers: list[dict], step: int, keys: np.ndarray, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The sums of a chunk's keys, and for which of them it speaks."""
+def _weigh_part(part: pa.Table) -> pa.Table:
+    """The backoff weight of each context, from what the chunks' n-grams take of it."""
+    part, at, _, sizes = _by_key(part)
+    added = np.concatenate([_unpacked(a.as_py(), "f4") for a in part["added"]]).reshape(-1, 2)
+    weights = backoff_weights(np.stack([np.bincount(at, x) for x in added.T], axis=1))
+    return _tell(part, weights.astype("f4")[at], np.zeros(len(at), bool), sizes, None)
+
+
+def _by_key(part: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, list[int]]:
+    """The rows in a fixed order, each asked key's number, where each number comes first, and the keys per row."""
+    part = part.sort_by("chunk")
+    asked = [np.cumsum(_unpacked(k.as_py(), "u8"), dtype="u8") for k in part["keys"]]
+    _, first, at = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
+    return part, at, first, [len(k) for k in asked]
+
+
+def _tell(part: pa.Table, sums: np.ndarray, speaks: np.ndarray, sizes: list[int], seen: list[int] | None) -> pa.Table:
+    cuts = np.cumsum(sizes)[:-1]
+    return pa.table([part["chunk"], part["part"], pa.array([_packed(x) for x in np.split(sums, cuts)], pa.binary()),
+                     pa.array([_packed(x) for x in np.split(speaks, cuts)], pa.binary()),
+                     pa.array([seen] + [None] * (len(sizes) - 1), pa.list_(pa.int64()))], ["chunk", "part", "sums", "speaks", "seen"])
+
+
+def _told(answers: list[dict], step: int, keys: np.ndarray, kind: str = "f8") -> tuple[np.ndarray, np.ndarray]:
+    """What a chunk was told of its keys, and for which of them it speaks."""
     own = sorted((a for a in answers if a["step"] == step), key=lambda a: a["part"])
     order = np.argsort(keys)
-    sums, speaks = np.empty((len(keys), width)), np.empty(len(keys), bool)
+    sums, speaks = np.empty(len(keys)), np.empty(len(keys), bool)
     if own:
-        sums[order] = np.concatenate([_unpacked(a["sums"], "f8") for a in own]).reshape(-1, width)
+        sums[order] = np.concatenate([_unpacked(a["sums"], kind) for a in own])
         speaks[order] = np.concatenate([_unpacked(a["speaks"], "?") for a in own])
     return sums, speaks
 
@@ -268,9 +292,11 @@ def _gram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _recognise(row: dict, seen: tuple[int, ...], min_count: int) -> pa.RecordBatch:
     """Score a chunk's words by their corpus counts alone, and keep numbers for frequent ones only."""
     keys, tokens, sizes = _unpacked(row["words"], "u8"), _unpacked(row["tokens"], "i4"), row["sizes"]
-    n = _told(row["answers"] or [], 0, keys)[0][:, 0]
-    often, starts = n >= min_count, np.cumsum(sizes) - sizes
-    numbers = np.where(often, np.cumsum(often) - 1, -1 - n).astype("i4")
+    n = _told(row["answers"] or [], 0, keys)[0]
+    starts = np.cumsum(sizes) - sizes
+    often = np.argsort(-n, kind="stable")[:np.count_nonzero(n >= min_count)]  # small numbers for frequent words take less room
+    numbers = (-1 - n).astype("i4")
+    numbers[often] = np.arange(len(often))
     base = np.log10((n + 1) / (seen[0] + seen[1] + 1))
     columns = ([row["chunk"]], [row["doc_ids"]], [row["learned"]], [sizes], [_packed(numbers[tokens])], [_packed(keys[often])], [_packed(n[often])],
                [np.add.reduceat((n > 0).astype("i8")[tokens], starts)], [np.add.reduceat(base[tokens], starts)])
@@ -305,11 +331,15 @@ class Chunk:
     def frequent(self, answers: list[dict], seen: tuple[int, ...]) -> tuple[Counts, list[np.ndarray], list[np.ndarray]]:
         """The corpus counts of the frequent n-grams, their keys by length, and for which the chunk speaks."""
         counts, keys, speaks = Counts(*seen, self.words, [], [self.word_counts]), [self.words], []
-        sums, first = _told(answers, 1, np.concatenate(self.keys[1:])) if self.grams else (np.zeros((0, 1)), np.zeros(0, bool))
+        sums, first = _told(answers, 1, np.concatenate(self.keys[1:])) if self.grams else (np.zeros(0), np.zeros(0, bool))
         cuts, size, numbers = np.cumsum([len(g) for g in self.grams])[:-1], max(len(self.words), 1), np.arange(len(self.words))
-        for grams, own, n, one in zip(self.grams, self.keys[1:], np.split(sums[:, 0], cuts), np.split(first, cuts), strict=True):
-            often = n > 0
-            counts.grams.append(numbers[grams[often] // size] * size + grams[often] % size)
+        shorter = np.full(len(self.words), -1)
+        for grams, own, n, one in zip(self.grams, self.keys[1:], np.split(sums, cuts), np.split(first, cuts), strict=True):
+            before, last = np.r_[numbers, -1][grams // size], grams % size
+            tail = find(counts.grams[-1], np.r_[shorter, -1][before] * size + last) if counts.grams else last
+            often = (n > 0) & (before >= 0) & (tail >= 0)  # an n-gram is no more frequent than what it holds, unless its key was mistaken
+            shorter = tail[often]
+            counts.grams.append(before[often] * size + last[often])
             counts.totals.append(n[often])
             keys.append(own[often])
             speaks.append(one[often])
@@ -332,9 +362,7 @@ SCORES = ("doc_id long, learned boolean, n_tokens long, n_known long, train_toke
 def _score_chunk(row: dict, order: int, seen: tuple[int, ...]) -> pa.RecordBatch:
     chunk, answers = Chunk(row, order), row["answers"] or []
     counts, keys, _ = chunk.frequent(answers, seen)
-    contexts = keys[:-1]
-    sums = np.split(_told(answers, 2, np.concatenate(contexts), 2)[0], np.cumsum([len(k) for k in contexts])[:-1]) if contexts else []
-    model = Automaton(counts, sums)
+    model = Automaton(counts, _told(answers, 2, np.concatenate([np.zeros(0, "u8"), *keys[:-1]]), "f4")[0])
     alone = np.log10(model.word_probability(np.where(chunk.tokens < 0, -1 - chunk.tokens, np.r_[chunk.word_counts, 0.0][chunk.tokens])))
     scores = np.add.reduceat(model.follow(chunk.tokens, alone, chunk.starts), chunk.starts)
     return pa.RecordBatch.from_arrays([
@@ -343,7 +371,7 @@ def _score_chunk(row: dict, order: int, seen: tuple[int, ...]) -> pa.RecordBatch
         ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_bytes: int = 16 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_bytes: int = 8 << 20) -> DataFrame:
     """Score all texts with a model learned from those marked ``learn``.
 
     ``docs`` has ``doc_id``, ``text`` and ``learn``; other columns are ignored.
@@ -364,9 +392,8 @@ def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_by
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens >> 20)
     bits = min(64, 26 + tokens.bit_length())  # at any size, one n-gram in some ten million is taken for another
 
-    def summed(asking: DataFrame, step: int, width: int = 1, least: float = 0) -> DataFrame:
-        sums = asking.groupBy("part").applyInArrow(_sum_part(width, least), TOLD)
-        return stored(sums, f"sums_{step}").withColumn("step", F.lit(step))
+    def summed(asking: DataFrame, step: int, sum_part: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return stored(asking.groupBy("part").applyInArrow(sum_part, TOLD), f"sums_{step}").withColumn("step", F.lit(step))
 
     def with_answers(chunks: DataFrame, *told: DataFrame) -> DataFrame:
         rows = reduce(DataFrame.unionByName, told).select("chunk", F.struct("step", "part", "sums", "speaks").alias("answer"))
@@ -376,7 +403,7 @@ def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_by
         for row in _rows(batches):
             yield _ask(row["chunk"], _unpacked(row["words"], "u8"), _unpacked(row["counts"], "i8"), parts, bits)
 
-    words = summed(chunks.select("chunk", "words", "counts").mapInArrow(ask_words, ASKED), 0)
+    words = summed(chunks.select("chunk", "words", "counts").mapInArrow(ask_words, ASKED), 0, _sum_part(0))
     seen = tuple(x or 0 for x in words.filter("seen is not null").agg(*(F.sum(F.col("seen")[i]) for i in range(4))).first())
 
     def recognised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -389,14 +416,14 @@ def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_by
 
     known = stored(with_answers(chunks.drop("counts"), words).mapInArrow(recognised, KNOWN), "known")
     texts = known.select("chunk", "learned", "sizes", "tokens", "words", "counts")
-    grams = summed(texts.mapInArrow(ask_grams, ASKED), 1, least=min_count)
+    grams = summed(texts.mapInArrow(ask_grams, ASKED), 1, _sum_part(min_count))
 
     def ask_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             counts, keys, speaks = Chunk(row, order).frequent(row["answers"] or [], seen)
             yield _ask(row["chunk"], np.concatenate([np.zeros(0, "u8"), *keys[:-1]]), np.concatenate([np.zeros((0, 2)), *spent(counts, speaks)]), parts, bits)
 
-    contexts = summed(with_answers(texts, grams).mapInArrow(ask_contexts, ASKED), 2, width=2)
+    contexts = summed(with_answers(texts, grams).mapInArrow(ask_contexts, ASKED), 2, _weigh_part)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_score_chunk(row, order, seen) for row in _rows(batches))
