@@ -99,9 +99,16 @@ def _png_info(b: bytes) -> tuple[int, int, int, int, int, dict]:
     w, h, depth, ctype, _, _, interlace = struct.unpack(">IIBBBBB", ihdr[:13])
     if ctype not in PNG_SAMPLES or w == 0 or h == 0:
         raise ImageError("corrupt", "bad header")
-    if interlace or depth not in (8, 16) and not (depth in (1, 2, 4) and ctype in (0, 3)):
-        raise ImageError("unsupported", "interlaced or unusual bit depth")
-    return w, h, depth, PNG_CHANNELS[ctype], ctype, chunks
+    if depth not in (8, 16) and not (depth in (1, 2, 4) and ctype in (0, 3)):
+        raise ImageError("corrupt", "bad bit depth")
+    return w, h, depth, ctype, bool(interlace), chunks
+
+
+def _png_size(w: int, h: int, bits_per_pixel: int, interlaced: bool) -> int:
+    """The bytes of filtered rows; an interlaced image has seven passes, each over every so many columns and rows."""
+    passes = [(0, 8, 0, 8), (4, 8, 0, 8), (0, 4, 4, 8), (2, 4, 0, 4), (0, 2, 2, 4), (1, 2, 0, 2), (0, 1, 1, 2)] if interlaced else [(0, 1, 0, 1)]
+    sizes = [(len(range(x, w, dx)), len(range(y, h, dy))) for x, dx, y, dy in passes]
+    return sum(rows * (1 + math.ceil(columns * bits_per_pixel / 8)) for columns, rows in sizes if columns)
 
 
 def _unfilter(raw: bytes, h: int, stride: int, bpp: int) -> np.ndarray:
@@ -144,7 +151,7 @@ def _unfilter(raw: bytes, h: int, stride: int, bpp: int) -> np.ndarray:
 
 
 def _png_pixels(b: bytes, decode: bool = True):
-    w, h, depth, channels, ctype, chunks = _png_info(b)
+    w, h, depth, ctype, interlaced, chunks = _png_info(b)
     samples = PNG_SAMPLES[ctype]
     bits_per_pixel = samples * depth
     stride = math.ceil(w * bits_per_pixel / 8)
@@ -152,10 +159,12 @@ def _png_pixels(b: bytes, decode: bool = True):
         raw = zlib.decompress(b"".join(chunks["IDAT"]))
     except zlib.error as ex:
         raise ImageError("corrupt", f"compressed data: {ex}") from ex
-    if len(raw) < h * (stride + 1):
+    if len(raw) < _png_size(w, h, bits_per_pixel, interlaced):
         raise ImageError("corrupt", "too little image data")
     if not decode:
-        return h, w, channels
+        return h, w, PNG_CHANNELS[ctype]
+    if interlaced:
+        raise ImageError("unsupported", "interlaced")
     data = _unfilter(raw, h, stride, max(1, bits_per_pixel // 8))
     if depth == 16:
         px = data.reshape(h, w, samples * 2)[:, :, 0::2]
@@ -298,6 +307,42 @@ def resize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                           "pixels": pa.array(pixels, pa.binary())})
 
 
+def resize_decoded_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Resize decoded ``(path, height, width, channels, data)`` rows; data has grey, BGR or BGRA bytes."""
+    for b in batches:
+        pixels = []
+        for h, w, channels, data in zip(*(b.column(c).to_pylist() for c in ("height", "width", "channels", "data")), strict=True):
+            stored = np.frombuffer(data, np.uint8).reshape(h, w, channels)
+            rgb = np.repeat(stored, 3, axis=2) if channels == 1 else stored[:, :, 2::-1]
+            pixels.append(to_bytes(resize_bilinear(rgb)).tobytes())
+        yield pa.RecordBatch.from_pydict({"path": b.column("path"), "pixels": pa.array(pixels, pa.binary())})
+
+
+def _hashed(x: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        x = (x ^ x >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ x >> np.uint64(32)
+
+
+def shuffled(positions: np.ndarray, keys: np.ndarray, n: int, rounds: int = 6) -> np.ndarray:
+    """A permutation of the numbers below ``n`` for each key, calculated for the given positions alone.
+
+    Both halves of a number's bits are mixed by turns with a hash of the other and
+    the key, which only permutes them; results from ``n`` on are mixed again.
+    """
+    half = np.uint64(max(1, math.ceil((n - 1).bit_length() / 2)))
+    mask, found = (np.uint64(1) << half) - np.uint64(1), positions.astype("u8")
+    open_ = np.arange(len(found))
+    while len(open_):
+        left, right = found[open_] >> half, found[open_] & mask
+        for i in range(rounds):
+            mixed = _hashed(_hashed(keys[open_].astype("u8") + np.uint64(i << 32)) + right)
+            left, right = right, left ^ (mixed & mask)
+        found[open_] = left << half | right
+        open_ = open_[found[open_] >= n]
+    return found.astype("i8")
+
+
 CHW_SCHEMA = "path string, height int, width int, pixels_chw array<float>"
 
 

@@ -192,15 +192,18 @@ def epoch_batches(images: DataFrame, epochs: int = EPOCHS, size: int = BATCH_SIZ
                   seed: int = SHUFFLE_SEED) -> DataFrame:
     """``(epoch, position, batch_id, path, label_id)``: the images in a new random order for every epoch.
 
-    The order is that of a hash of the seed, the epoch and the path, so it does
-    not depend on partitioning. All epochs are numbered together; each holds
-    every image once, which gives its first position.
+    The images are numbered once, in the order of a hash of the seed and the path,
+    so the result does not depend on partitioning. Each epoch permutes these numbers
+    by a rule of its own, which gives every position without another sort.
     """
-    n = images.count()
-    rows = images.select("path", "label_id", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
-    rows = rows.withColumn("_order", F.xxhash64(F.lit(seed), "epoch", "path"))
-    position = F.col("position") - (F.col("epoch") - 1) * F.lit(n)
-    return number_rows(rows, ["epoch", "_order", "path"]).withColumn("position", position).select(
+    numbered = number_rows(images.select("path", "label_id", _path_hash(seed).alias("_hash")), ["_hash", "path"], out="_number")
+    n = numbered.count()
+
+    @pandas_udf("long")
+    def position(number: pd.Series, key: pd.Series) -> pd.Series:
+        return pd.Series(im.shuffled(number.to_numpy() - 1, key.to_numpy(), n) + 1)
+    rows = numbered.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    return rows.withColumn("position", position("_number", F.xxhash64(F.lit(seed), "epoch"))).select(
         "epoch", "position", F.floor((F.col("position") - 1) / F.lit(size)).cast("long").alias("batch_id"), "path",
         "label_id")
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loam.functions.arrays import log_sum_exp
+from loam.functions.arrays import argmax_first, log_sum_exp
 from loam.functions.text import characters, tokenize_han, tokenize_keep_delimiters, word_edits, words
 from loam.operators.ordering import number_rows, numeric_id, pad_right
 from loam.operators.sequences import decode_ids, encode_tokens, vocabulary
@@ -293,6 +293,29 @@ MODEL_CHARACTERS = "abcdefghijklmnopqrstuvwxyz0123456789- "
 OTHER_CHARACTER = 3
 
 
+def generated_text(scores: Column, max_len: int = MAX_GENERATED) -> Column:
+    """The text that a model's scores stand for: the best character of each step, up to the end marker."""
+    ids = trim_at_end(F.transform(scores, argmax_first), max_len)
+    characters = [*(F.lit(f"<{name}>") for name in ("PAD", "BOS")), F.lit(""), F.lit(""), *map(F.lit, MODEL_CHARACTERS)]
+    return F.array_join(F.transform(ids, lambda i: F.get(F.array(*characters), i)), "")
+
+
+def translation_model_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained model's text for every test sentence, from its stored scores.
+
+    Each checkpoint's texts are also written as one ``id,txt`` CSV in id order, and
+    the sentences without scores as a table.
+    """
+    run = job_dir(spark, "translation_model_output")
+    test = read_table(spark, data_dir, "zh_test").select("id")
+    scores = read_table(spark, data_dir, "next_token_scores").where("kind = 'test'").select(F.col("item_id").alias("id"), "checkpoint", "scores")
+    out = stored(scores.join(test, "id").select("id", "checkpoint", generated_text(F.col("scores")).alias("txt")), f"{run}/texts")
+    test.join(out, "id", "left_anti").write.parquet(f"{run}/without_scores")
+    (out.repartition("checkpoint").sortWithinPartitions("checkpoint", numeric_id("id"), "id")
+     .write.option("header", True).partitionBy("checkpoint").csv(f"{run}/translations"))
+    return out
+
+
 def character_labels(text: Column) -> Column:
     """The ids that the character-level model must predict for a sentence, the end marker last."""
     lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -377,59 +400,6 @@ FROM numbered
 """
 
 
-def positional_lexicon(pairs: DataFrame) -> DataFrame:
-    """``(token, word)``: for each source token, the target word most often at the same relative position.
-
-    Source token i of n pairs with target word floor(i * m / n) of m, one
-    pair per source token (a diagonal alignment), so the counts grow with the
-    corpus, not with the square of sentence lengths. Counts are merged
-    map-side; ties go to the larger word.
-    """
-    words_only = F.filter("tl", lambda t: ~t.rlike(r"^[\p{IsWhite_Space}\x1c-\x1f\-]+$"))
-    rows = pairs.select(F.col("ch"), words_only.alias("w")).where((F.size("w") > 0) & (F.size("ch") > 0))
-    rows = rows.select("w", F.size("ch").alias("n"), F.posexplode("ch").alias("i", "token"))
-    rows = rows.select("token", F.get(F.col("w"), F.floor(F.col("i") * F.size("w") / F.col("n")).cast("int")).alias("word"))
-    counts = rows.groupBy("token", "word").agg(F.count(F.lit(1)).alias("c"))
-    best = counts.groupBy("token").agg(F.max(F.struct("c", "word")).alias("b"))
-    return best.select("token", F.col("b.word").alias("word"))
-
-
-def greedy_translate(test: DataFrame, lexicon: DataFrame, vocab_tl: DataFrame, max_len: int = MAX_GENERATED) -> DataFrame:
-    """``(id, ids, txt)``: each sentence generated left to right from the begin marker.
-
-    Step by step, each known source token emits its lexicon word followed by a
-    space; the end marker follows the last one. Generation stops at the first
-    end marker or after ``max_len`` ids, and the ids are decoded with the
-    target vocabulary.
-    """
-    rows = test.select("id", F.posexplode_outer("tokens").alias("pos", "token"))
-    rows = rows.join(lexicon, "token", "left")
-    gen = rows.groupBy("id").agg(F.array_sort(F.collect_list(
-        F.when(F.col("word").isNotNull(), F.struct("pos", "word")))).alias("_s"))
-    space = F.lit(" ")
-    steps = F.flatten(F.transform("_s", lambda s: F.array(s["word"], space)))
-    gen = gen.select("id", steps.alias("tokens"))
-    enc = encode_tokens(gen, vocab_tl)
-    framed = enc.select("id", frame(F.col("ids")).alias("g"))
-    cut = framed.select("id", trim_at_end(F.slice("g", 2, F.size("g")), max_len).alias("ids"))
-    text = decode_ids(cut, vocab_tl)
-    return cut.join(text, "id").select("id", "ids", F.col("text").alias("txt"))
-
-
-def translate_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Greedy translation of every test sentence, written as an id-ordered ``id,txt`` CSV.
-
-    The model is a positional lexicon learned from the train split of the
-    aligned pairs (the validation tenth is held out); see
-    :func:`positional_lexicon` and :func:`greedy_translate`.
-    """
-    run = job_dir(spark, "translate_test")
-    pairs, vocab = stored_corpus(spark, data_dir, run)
-    split = holdout_split(pairs.select("id"))
-    train = pairs.join(split.where(F.col("split") == "train").select("id"), "id")
-    lexicon = positional_lexicon(train)
-    test = read_table(spark, data_dir, "zh_test").select("id", tokenize_han("txt").alias("tokens"))
-    out = stored(greedy_translate(test, lexicon, vocab.where(F.col("lang") == "tl")).select("id", "txt"), f"{run}/texts")
-    # one sorted file is what readers of the translations expect
-    out.orderBy(numeric_id("id"), "id").coalesce(1).write.option("header", True).csv(f"{run}/translations")
-    return out
+def target_words(tokens: Column | str) -> Column:
+    """The target tokens that are words, not white space or hyphens."""
+    return F.filter(tokens, lambda t: ~t.rlike(r"^[\p{IsWhite_Space}\x1c-\x1f\-]+$"))

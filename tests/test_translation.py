@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from loam.functions import text as tx
 from loam.operators.sequences import decode_ids, encode_tokens, vocabulary
+from loam.plans import lexicon
 from loam.plans import translation as tr
 
 
@@ -98,16 +99,16 @@ def test_word_edits_many_distinct_words(spark):
     assert df.select(tx.word_edits(tx.words("r"), tx.words("h"))).first()[0] == 500
 
 
-def test_positional_lexicon_and_greedy_translation(spark):
+def test_lexicon_and_greedy_translation(spark, tmp_path):
     pairs = spark.createDataFrame([
         ("1", ["甲", "乙"], ["ka", " ", "ib"]),
         ("2", ["甲", "丙"], ["ka", "-", "pi"]),
         ("3", ["丙"], ["pi"]),
     ], "id string, ch array<string>, tl array<string>")
-    lex = {r.token: r.word for r in tr.positional_lexicon(pairs).collect()}
-    assert lex == {"甲": "ka", "乙": "ib", "丙": "pi"}
+    words = lexicon.best_words(lexicon.learn_lexicon(pairs, str(tmp_path)))
+    assert {r.token: r.word for r in words.collect()} == {"甲": "ka", "乙": "ib", "丙": "pi"}
     vocab = spark.createDataFrame([("<PAD>", 0), ("<BOS>", 1), ("<EOS>", 2), ("ka", 3), (" ", 4), ("ib", 5), ("pi", 6)],
                                   "token string, token_id int")
     test = spark.createDataFrame([("9", ["甲", "丁", "丙"]), ("8", [])], "id string, tokens array<string>")
-    got = {r.id: (r.ids, r.txt) for r in tr.greedy_translate(test, tr.positional_lexicon(pairs), vocab).collect()}
+    got = {r.id: (r.ids, r.txt) for r in lexicon.greedy_translate(test, words, vocab).collect()}
     assert got == {"9": ([3, 4, 6, 4], "ka pi "), "8": ([], "")}
