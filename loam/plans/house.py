@@ -8,6 +8,8 @@ and applied to every split.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from loam.functions.features import (
 )
 from loam.operators import profile, tabular
 from loam.operators.ordering import first_rows
-from loam.session import cut_lineage, job_dir
+from loam.session import cut_lineage, job_dir, stored
 from loam.sources.house import SALE_SCHEMA, SPLITS, read_sales
 
 # The numeric attributes that are profiled and correlated, in report order.
@@ -277,6 +279,37 @@ def house_category_dataset(spark: SparkSession, data_dir: str, mode: str = "one_
     return spark.read.schema(rows.schema).parquet(f"{run}/sales").select(*rows.columns)
 
 
+def export_splits(sales: DataFrame, folder: str) -> DataFrame:
+    """Write each split of ``sales`` as CSV files with a header below ``folder``, and read them all back.
+
+    All exports have the same fields in the same order, but ``price`` is left out of
+    the test export. NULLs are empty fields. The rows read back have the split they
+    were exported under.
+    """
+    spark = sales.sparkSession
+    exports = []
+    for (split,) in sorted(sales.select("split").distinct().collect()):
+        rows = sales.where(F.col("split") == split).drop("split", *(["price"] if split == "test" else []))
+        rows.write.option("header", True).csv(f"{folder}/{split}")
+        exports.append(spark.read.schema(rows.schema).option("header", True).csv(f"{folder}/{split}").withColumn("split", F.lit(split)))
+    if not exports:
+        return sales
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports).select(*sales.columns)
+
+
+def house_splits_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed splits as CSV exports for model training, read back without the zip code's indicator fields."""
+    run = job_dir(spark, "house_splits_export")
+    z, _ = standardized_sales(spark, data_dir)
+    cats = zip_categories(spark, data_dir)
+    fields = [*[F.col(c).cast("double") for c in MODEL_FEATURES], *SIDE_FLAGS,
+              tabular.rebase_codes("zipcode", train_zip_minimum(spark, data_dir)).alias("zip_code")]
+    indicators = [F.when(F.col("zipcode") == c, 1).otherwise(0).alias(f"zip__{c}") for c in cats]
+    price = F.when(F.col("split") != "test", log_target("price")).alias("price")
+    sales = stored(z.select("sale_id", "split", price, *fields, *indicators), f"{run}/sales")
+    return export_splits(sales, f"{run}/exports").drop(*[f"zip__{c}" for c in cats])
+
+
 def house_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every unscaled model feature over train sales, in bins that suit its values."""
     train = cut_lineage(derived_sales(spark, data_dir).where(F.col("split") == "train").select(

@@ -10,7 +10,6 @@ PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInArrow",
 
 DECLARATIVE = {
     "house_standardize": house.house_standardize,
-    "house_correlation_matrix": house.house_correlation_matrix,
     "zip_one_hot": house.house_zip_one_hot,
     "tokenize_zh": translation.tokenize_zh,
     "encode_parallel": translation.encode_parallel,
