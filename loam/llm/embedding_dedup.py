@@ -114,7 +114,8 @@ def _leaf_links(threshold: float, spill: float):
             node, block = table["node"].to_numpy(), table["block"].to_numpy()
             units = _matrix(table["unit"].combine_chunks())
             within = table["i"][0] == table["j"][0]
-            labels, rng = np.arange(len(node)), np.random.default_rng(len(node))
+            # each tree's leaf goes on splitting along directions of its own, the same in every task that shares it
+            labels, rng = np.arange(len(node)), np.random.default_rng(list(table["leaf"][0].as_py().encode()))
             open_ = [np.arange(len(node))]
             while open_:
                 rows = open_.pop()

@@ -68,7 +68,7 @@ def dedup_lines(docs: DataFrame, *, carry: tuple[str, ...] = (), min_chars: int
     ``docs`` has ``doc_id`` and ``text``. The result has one row per input row:
     ``doc_id``, the columns named in ``carry``, ``text`` with the kept lines in
     their order, ``n_lines`` before dropping and ``n_dropped``. Other columns
-    are ignored.
+    are ignored, and ``carry`` may not name columns of the result.
 
     Keys shorter than ``min_chars`` code points always stay, so blank lines do.
     A null text is one empty line. Repeated rows of one ``doc_id`` are the same
@@ -77,12 +77,14 @@ def dedup_lines(docs: DataFrame, *, carry: tuple[str, ...] = (), min_chars: int
     """
     keys = stored(docs.select("doc_id", "text").filter("doc_id is not null")
                   .mapInArrow(_line_keys(min_chars), "doc_id long, h1 long, h2 long"), "line_keys")
-    shared = (keys.groupBy("h1", "h2")
-              .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.count("*").alias("docs"))
-              .filter((F.col("last") > F.col("owner")) & (F.col("docs") >= min_docs)))
+    # written before the join, so that a very common line is counted in parts and its rows are joined in parts
+    shared = stored(keys.groupBy("h1", "h2")
+                    .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.count("*").alias("docs"))
+                    .filter((F.col("last") > F.col("owner")) & (F.col("docs") >= min_docs)).select("h1", "h2", "owner"), "shared_lines")
     digest = F.unhex(F.concat(*(F.lpad(F.hex(F.col(h)), 16, "0") for h in ("h1", "h2"))))
     drops = (keys.join(shared, ["h1", "h2"]).filter(F.col("doc_id") > F.col("owner"))
              .groupBy("doc_id").agg(F.collect_set(digest).alias("drop")))
-    base = docs.select("doc_id", "text", *carry).join(drops, "doc_id", "left")
+    carried = F.struct(F.lit(0).alias("none"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(carry)))
+    base = docs.select("doc_id", "text", carried.alias("carried")).join(drops, "doc_id", "left")
     return (base.withColumn("kept", arrow_udf(_without_lines, KEPT)("text", "drop"))
-            .select("doc_id", *carry, "kept.text", "kept.n_lines", "kept.n_dropped"))
+            .select("doc_id", *(F.col(f"carried.c{i}").alias(c) for i, c in enumerate(carry)), "kept.text", "kept.n_lines", "kept.n_dropped"))

@@ -60,7 +60,7 @@ def _to_chunks(chunk_bytes: int):
             all_tokens = np.concatenate(tokens)
             in_learned = np.repeat(np.array(learned, bool), sizes)
             counts = np.bincount(all_tokens[in_learned], minlength=len(index))
-            words = np.array([xxhash.xxh3_64_intdigest(w) for w in index], "u8")
+            words = np.array([xxhash.xxh3_64_intdigest(w) for w in index], "u8") & ~np.uint64(255)  # 56 bits tell words apart
             columns = [next(numbers)], [ids], [learned], [sizes], [_packed(all_tokens)], [_packed(words)], [_packed(counts)]
             kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), *(pa.binary(),) * 3)
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
@@ -371,7 +371,7 @@ def _score_chunk(row: dict, order: int, seen: tuple[int, ...]) -> pa.RecordBatch
         ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_bytes: int = 8 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_bytes: int = 12 << 20) -> DataFrame:
     """Score all texts with a model learned from those marked ``learn``.
 
     ``docs`` has ``doc_id``, ``text`` and ``learn``; other columns are ignored.

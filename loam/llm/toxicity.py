@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -102,13 +103,18 @@ def evidence(n_words: int, segments: list[tuple[int, int, float]]) -> float:
     return sum(x for x in over if x > 0) or max(over, default=-chance)
 
 
+#: Texts count as copies if they share so many smallest hashes; texts that share half their word runs rarely do.
+SMALLEST = 4
+
+
 def _sketch(texts: pa.Array) -> pa.Array:
-    """The smallest hash of a text's three-word runs, which near copies mostly share."""
+    """One number for the smallest hashes of a text's three-word runs, which only copies and close copies share."""
     found = []
     for text in raw(texts):
         words = words_of(text)
-        found.append(min((xxhash.xxh3_64_intdigest(b" ".join(run)) for run in zip(words, words[1:], words[2:], strict=False)),
-                         default=xxhash.xxh3_64_intdigest(b" ".join(words))))
+        runs = {xxhash.xxh3_64_intdigest(b" ".join(run)) for run in zip(words, words[1:], words[2:], strict=False)}
+        least = nsmallest(SMALLEST, runs) or [xxhash.xxh3_64_intdigest(b" ".join(words))]
+        found.append(xxhash.xxh3_64_intdigest(np.array(least, "u8").tobytes()))
     return pa.array(np.array(found, "u8").view("i8"))
 
 
@@ -123,16 +129,16 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["word", "clean", "toxic"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 500_000, max_tokens: int = 20_000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 500_000,
                  min_odds: float = 3.0, min_z: float = 2.0) -> ToxicityModel:
     """Learn from ``doc_id, text`` and ``doc_id, toxic`` (0 or 1); rows with a null in any of these are ignored.
 
     About ``max_labelled`` labels are used at most, chosen by hash, so that they
-    can be sent to the texts. Copies and most near copies count once, and so
-    does a word within a text. The model keeps
-    the ``max_tokens`` words and word beginnings whose log-odds are the most
-    standard errors above zero, from ``min_z`` and from log-odds of ``min_odds``
-    on. Without toxic or without clean rows it has none.
+    can be sent to the texts. Copies and close copies count once, and so does a
+    word within a text. The model keeps all words and word beginnings whose
+    log-odds are ``min_z`` standard errors above zero and at least ``min_odds``;
+    the bounded number of labelled texts bounds these. Without toxic or without
+    clean rows it has none.
     """
     known = labels.filter("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     share = max_labelled / max(known.count(), 1)
@@ -159,7 +165,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 500_
     t, c = F.col("t") + prior, F.col("c") + prior
     odds = F.log(t / (toxic + strength)) - F.log(c / (clean + strength))
     top = (tokens.withColumn("s", odds).withColumn("z", odds / F.sqrt(1 / t + 1 / c)).filter((F.col("z") >= min_z) & (F.col("s") >= min_odds))
-           .orderBy(F.desc("z"), "token").limit(max_tokens).collect())
+           .orderBy("token").collect())
     whole = [r for r in top if r.token.endswith(" ")]
     q, p = sum(r.t for r in whole) / toxic, sum(r.c for r in whole) / clean
     other = float(np.log(max(1 - q, 0.1) / max(1 - p, 0.1)))
