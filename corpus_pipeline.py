@@ -32,16 +32,20 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop toxic documents, as learned from those that are labelled."""
+    """Drop toxic documents, as learned from those that are labelled; null and empty texts stay."""
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
     return docs.filter(toxicity.toxicity_score(F.col("text"), model) < toxicity.TOXIC_FROM)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep lines that documents share in the first of them only."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    kept = line_dedup.dedup_lines(docs, carry=others)
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """Keep lines that documents share in the first of them only.
+
+    Null and empty texts become, or stay, empty ones. A column ``n_chars`` gets the new lengths.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    kept = line_dedup.dedup_lines(rows, carry=("row",))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType if "n_chars" in docs.columns else "long")}
+    return kept.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,17 +55,17 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     others, and come after those with one.
     """
     late = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), late))
-    repeated = keyed.groupBy("_key").count().filter("count > 1").select("_key")
-    one = keyed.join(repeated, "_key").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*", "_key")
-    single = keyed.join(repeated, "_key", "left_anti").select(*docs.columns, "_key").unionByName(one)
-    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
-    copies = groups.filter("doc_id > component_id").select(F.col("doc_id").alias("_key"))
-    return single.join(copies, "_key", "left_anti").select(*docs.columns)
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), late).alias("key"), F.struct("*").alias("row"))
+    repeated = keyed.groupBy("key").count().filter("count > 1").select("key")
+    one = keyed.join(repeated, "key").groupBy("key").agg(F.min("row").alias("row"))
+    single = keyed.join(repeated, "key", "left_anti").unionByName(one)
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle_words=4, max_bits=4)
+    copies = groups.filter("doc_id > component_id").select(F.col("doc_id").alias("key"))
+    return single.join(copies, "key", "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents that are left and pack them into sequences."""
+    """Tokenize the documents that are left and pack them into sequences; null and empty texts are an end token each."""
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     return packing.pack_documents(docs, definition, size=2048)
 
