@@ -278,14 +278,18 @@ def wer_by_checkpoint(scored: DataFrame) -> DataFrame:
     ).withColumn("corpus_wer", F.try_divide(F.col("edits").cast("double"), F.col("ref_words").cast("double")))
 
 
-def translation_wer_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean sentence and corpus WER of each translation checkpoint against the references."""
+def translation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(checkpoint, id, ref_words, hyp_words)`` for translation outputs with an unambiguous reference."""
     refs = unambiguous_texts(read_table(spark, data_dir, "tl_lines"), "raw_tl")
     outs = read_table(spark, data_dir, "system_outputs").where(F.col("task") == "translation").dropDuplicates(
         ["item_id", "task", "checkpoint"])
-    scored = outs.join(refs, outs["item_id"] == refs["id"]).select(
-        "checkpoint", words("raw_tl").alias("ref_words"), words("text").alias("hyp_words"))
-    return wer_by_checkpoint(scored).select("checkpoint", "sentences", "mean_sentence_wer", "corpus_wer", "empty_refs")
+    return outs.join(refs, outs["item_id"] == refs["id"]).select(
+        "checkpoint", "id", words("raw_tl").alias("ref_words"), words("text").alias("hyp_words"))
+
+
+def translation_wer_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sentence and corpus WER of each translation checkpoint against the references."""
+    return wer_by_checkpoint(translation_pairs(spark, data_dir)).select("checkpoint", "sentences", "mean_sentence_wer", "corpus_wer", "empty_refs")
 
 
 # Characters of the character-level translation model: the first has id 4; the others follow.
