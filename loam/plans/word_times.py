@@ -50,7 +50,7 @@ def best_alignment(probs: np.ndarray, label: np.ndarray, blank: int = BLANK) ->
     path = np.empty(len(logs), int)
     for frame in range(len(logs) - 1, -1, -1):
         path[frame] = at
-        at -= steps[frame, at]
+        at -= int(steps[frame, at])
     return float(best[path[-1]]), path
 
 

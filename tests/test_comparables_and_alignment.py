@@ -54,6 +54,14 @@ def test_best_alignment_by_brute_force(label):
             assert [c for c, _ in itertools.groupby(classes) if c != blank] == list(label)
 
 
+def test_alignment_of_a_long_label():
+    label = np.tile([1, 2, 2, 3], 100)
+    probs = np.full((1000, 5), 0.2)
+    log_prob, path = word_times.best_alignment(probs, label, 4)
+    assert log_prob == pytest.approx(1000 * np.log(0.2))
+    assert [c for c, _ in itertools.groupby(np.r_[label, 4][np.where(path % 2, path // 2, -1)]) if c != 4] == list(label)
+
+
 def test_times_of_words(spark):
     spoken = [28, 1, 1, 28, 2, 27, 27, 28, 3, 28]  # "ab c"
     frames = [[1.0 if c == k else 0.0 for c in range(29)] for k in spoken]
