@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loam.llm.texts import raw, stored
+from loam.llm.texts import raw, stored, stored_by
 
 #: Stands for the end of a text; no word holds white space.
 END = b"\n"
@@ -387,7 +387,7 @@ def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_by
     token alone, and a null ``learn`` means not learned. Without learned texts,
     every token has probability one.
     """
-    chunks = stored(docs.select("doc_id", "text", "learn").mapInArrow(_to_chunks(chunk_bytes), CHUNKS), "chunks")
+    chunks = stored_by(docs.select("doc_id", "text", "learn").mapInArrow(_to_chunks(chunk_bytes), CHUNKS), "chunk", "chunks")
     tokens = chunks.select(F.explode("sizes").alias("n")).agg(F.sum("n")).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens >> 20)
     bits = min(64, 26 + tokens.bit_length())  # at any size, one n-gram in some ten million is taken for another
@@ -414,7 +414,7 @@ def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_by
             chunk = Chunk(row, order)
             yield _ask(row["chunk"], np.concatenate([np.zeros(0, "u8"), *chunk.keys[1:]]), np.concatenate([np.zeros(0), *chunk.added]), parts, bits)
 
-    known = stored(with_answers(chunks.drop("counts"), words).mapInArrow(recognised, KNOWN), "known")
+    known = stored_by(with_answers(chunks.drop("counts"), words).mapInArrow(recognised, KNOWN), "chunk", "known")
     texts = known.select("chunk", "learned", "sizes", "tokens", "words", "counts")
     grams = summed(texts.mapInArrow(ask_grams, ASKED), 1, _sum_part(min_count))
 
