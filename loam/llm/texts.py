@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterable
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loam import session
 from loam.session import job_dir
 
 #: The ASCII white space that separates words and surrounds lines.
@@ -33,15 +33,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Like ``stored``, in as many buckets of ``key`` as shuffles have partitions, so that joins on ``key`` leave these rows in place."""
-    spark, path = df.sparkSession, f"{job_dir(df.sparkSession, 'llm')}/{name}"
-    table = f"{name}_{uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.option("compression", "zstd").option("path", path).bucketBy(buckets, key).saveAsTable(table)
-    found = spark.table(table)
-    # the catalog forgets the table, but its files stay, and so does what ``found`` knows of them
-    spark.sql(f"DROP TABLE {table}")
-    return found
+    """Like ``stored``, in buckets of ``key``, so that joins on ``key`` leave these rows in place."""
+    return session.stored_by(df, f"{job_dir(df.sparkSession, 'llm')}/{name}", key)
 
 
 class RecentCache:

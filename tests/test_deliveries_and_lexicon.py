@@ -110,6 +110,16 @@ def test_lexicon_by_its_definition(spark, tmp_path):
     assert all(found[k] == (together[k], pytest.approx(p[k])) for k in p)
 
 
+def test_repeated_sentences_add_no_rows_to_the_lexicon_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lexicon, "SENTENCES", 50)
+    ch, tl = [f"c{i}" for i in range(20)], [x for i in range(20) for x in (f"w{i}", " ")]
+    pairs = spark.range(300).select(F.col("id").cast("string"), F.lit(ch).alias("ch"), F.lit(tl).alias("tl"))
+    found = lexicon.learn_lexicon(pairs, str(tmp_path)).collect()
+    assert len(found) == 400 and all(r.pairs == 300 and r.p == pytest.approx(1 / 20) for r in found)
+    # of a word's 300 sentences, each round's table may keep one row per part
+    assert all(spark.read.parquet(str(t)).count() <= 400 * 6 for t in tmp_path.iterdir())
+
+
 def test_learned_words_beat_a_constant_guess(spark, sf_mid, tmp_path):
     pairs, _ = translation.stored_corpus(spark, sf_mid, str(tmp_path))
     split = translation.holdout_split(pairs.select("id"))
