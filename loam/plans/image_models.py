@@ -32,8 +32,9 @@ HEAD_REGULARIZATION = 0.0001
 
 
 def with_features(tensors: DataFrame) -> DataFrame:
-    """Add ``features``: the pixel bytes scaled to [0, 1] as an MLlib vector."""
-    return tensors.withColumn("features", array_to_vector(ip.bytes_to_unit_floats(F.col("pixels"))))
+    """``(path, id, label_id, features)``: the pixel bytes scaled to [0, 1] as an MLlib vector."""
+    rows = ip.with_unit_floats(tensors.select("path", "id", "label_id", "pixels"))
+    return rows.select("path", "id", "label_id", array_to_vector("pixels").alias("features"))
 
 
 def class_probabilities(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from loam.operators import images as im
@@ -104,3 +105,17 @@ def test_score_helpers(spark):
     assert got[1].s is None
     lse = spark.createDataFrame([([1000.0, 1000.0],)], "a array<double>").select(ip.log_sum_exp(F.col("a"))).first()[0]
     assert abs(lse - (1000 + np.log(2))) < 1e-9
+
+
+def file_batch(n):
+    """One long batch of small pictures and a file that is no picture."""
+    contents = [encode_png(np.full((8, 8, 3), i % 256, np.uint8), 2) for i in range(n - 1)] + [b"text"]
+    return pa.RecordBatch.from_pydict({"path": [f"{i}.png" for i in range(n)], "content": pa.array(contents, pa.binary())})
+
+
+def test_resized_floats_come_in_short_batches():
+    found = list(im.resize_float_batches(iter([file_batch(200)])))
+    assert sum(b.num_rows for b in found) == 200 and max(b.num_rows for b in found) <= im.IMAGES_AT_ONCE
+    rows = [r for b in found for r in b.to_pylist()]
+    assert rows[-1]["pixels"] is None and rows[-1]["reason"] == "not_image"
+    assert all(np.allclose(r["pixels"], i / 255) for i, r in enumerate(rows[:-1]))
