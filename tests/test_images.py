@@ -119,3 +119,9 @@ def test_resized_floats_come_in_short_batches():
     rows = [r for b in found for r in b.to_pylist()]
     assert rows[-1]["pixels"] is None and rows[-1]["reason"] == "not_image"
     assert all(np.allclose(r["pixels"], i / 255) for i, r in enumerate(rows[:-1]))
+
+
+def test_channel_first_images_come_in_short_batches(monkeypatch):
+    monkeypatch.setattr(im, "FLOATS_AT_ONCE", 10 * 8 * 8 * 3)
+    found = list(im.channels_first_batches(iter([file_batch(42)])))
+    assert [b.num_rows for b in found] == [10, 10, 10, 10, 1]
