@@ -125,3 +125,13 @@ def test_channel_first_images_come_in_short_batches(monkeypatch):
     monkeypatch.setattr(im, "FLOATS_AT_ONCE", 10 * 8 * 8 * 3)
     found = list(im.channels_first_batches(iter([file_batch(42)])))
     assert [b.num_rows for b in found] == [10, 10, 10, 10, 1]
+
+
+def test_augmented_images_come_in_short_batches():
+    n = 150
+    batch = pa.RecordBatch.from_pydict({
+        "path": [str(i) for i in range(n)], "copy": pa.array([0] * n, pa.int32()), "pixels": [bytes([i]) * 6912 for i in range(n)],
+        "angle": [0.0] * n, "zoom": [1.0] * n, "shift_x": [0.0] * n, "shift_y": [0.0] * n, "flip": [False] * n})
+    found = list(im.augment_batches(iter([batch])))
+    assert [b.num_rows for b in found] == [64, 64, 22]
+    assert all(np.allclose(r["pixels"], i / 255) for i, r in enumerate(r for b in found for r in b.to_pylist()))
