@@ -135,3 +135,10 @@ def test_augmented_images_come_in_short_batches():
     found = list(im.augment_batches(iter([batch])))
     assert [b.num_rows for b in found] == [64, 64, 22]
     assert all(np.allclose(r["pixels"], i / 255) for i, r in enumerate(r for b in found for r in b.to_pylist()))
+
+
+def test_pixels_become_features_in_short_batches():
+    batch = pa.RecordBatch.from_pydict({"path": [str(i) for i in range(130)], "pixels": [bytes([i, 255]) for i in range(129)] + [None]})
+    found = list(im.unit_float_batches(iter([batch])))
+    assert [b.num_rows for b in found] == [64, 64, 2]
+    assert found[2].to_pylist() == [{"path": "128", "pixels": [np.float32(128) / np.float32(255), 1.0]}, {"path": "129", "pixels": None}]
