@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from loam.operators import history as h
-from loam.sources.history import LOG_SCHEMA, read_logs
+from loam.sources.history import LOG_SCHEMA, append_new_deliveries, read_logs
 from loam.streaming import history as sh
 
 T0 = dt.datetime(2016, 3, 1, 12, 0, 0)
@@ -121,3 +121,13 @@ def test_stream_decisions_match_batch(spark, sf_mid):
     want_stop = h.early_stops(h.current_values(read_logs(spark, sf_mid)))
     assert _same(_sorted(got_stop, ["run"]), _sorted(want_stop.select(*got_stop.columns), ["run"]))
     assert got_best.where(F.col("best_epoch").isNotNull()).count() > 0
+
+
+def test_runs_are_written_by_several_tasks(spark, tmp_path):
+    logs = spark.range(400).selectExpr("id log_id", "concat('run', id % 100) run", "'image' task", "cast(id as int) epoch", "'valid' split", "'loss' metric",
+                                       "1.0D value", "timestamp'2024-01-01' logged_at")
+    append_new_deliveries(logs, str(tmp_path))
+    files = list(tmp_path.glob("raw/run=*/*.parquet"))
+    assert len(files) == 100 and len({f.name.split("-")[1] for f in files}) > 4
+    append_new_deliveries(logs, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/raw").count() == 400
