@@ -29,3 +29,23 @@ def test_transfer_head_beats_the_largest_class(spark, data_root):
     hits = image_models.image_transfer_train(spark, folder).select((F.col("pred_id") == F.col("label_id")).cast("int")).toPandas()
     labels = images.readable_labeled(spark, folder).groupBy("label").count().toPandas()["count"]
     assert hits.iloc[:, 0].mean() > labels.max() / labels.sum()
+
+
+def test_kept_trees_are_a_prefix_of_one_fit(spark, sf_small, monkeypatch):
+    fits, fit = [], house_models.GBTRegressor._fit
+    monkeypatch.setattr(house_models.GBTRegressor, "_fit", lambda self, rows: fits.append(1) or fit(self, rows))
+    # the first of several equal errors is kept, so one tree predicts
+    monkeypatch.setattr(house_models, "staged_mae", lambda model, valid: [1.0] * len(model.stages[-1].treeWeights))
+    found = {r.sale_id: r.price for r in house_models.house_price_train_predict(spark, sf_small, max_trees=3).collect()}
+    one = {r.sale_id: r.price for r in house_models.house_price_train_predict(spark, sf_small, max_trees=1).collect()}
+    assert len(fits) == 2 and found.keys() == one.keys()
+    assert all(np.isclose(found[i], one[i]) for i in one)
+
+
+def test_staged_predictions_end_at_the_whole_ensemble(spark):
+    rows = spark.range(300).selectExpr("double(id % 17) a", "double(id % 5) b", "ln(1 + id % 17 + 3 * (id % 5)) label", "double(id % 17 + 3 * (id % 5)) price")
+    stages = [house_models.VectorAssembler(inputCols=["a", "b"], outputCol="features"), house_models.GBTRegressor(maxIter=4, maxDepth=2)]
+    model = house_models.Pipeline(stages=stages).fit(rows)
+    found = house_models.staged_mae(model, rows)
+    whole = model.transform(rows).agg(house_models.mae_price("prediction")).first()[0]
+    assert len(found) == 4 and np.isclose(found[-1], whole) and found[-1] < found[0]
