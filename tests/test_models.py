@@ -1,8 +1,12 @@
 """Fitted models against least squares, simple baselines and their quality after reload."""
 
 import numpy as np
+import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import FMRegressor
 from pyspark.sql import functions as F
 
+from loam.operators import factorization
 from loam.plans import house, house_models, image_models, images
 
 
@@ -49,3 +53,28 @@ def test_staged_predictions_end_at_the_whole_ensemble(spark):
     found = house_models.staged_mae(model, rows)
     whole = model.transform(rows).agg(house_models.mae_price("prediction")).first()[0]
     assert len(found) == 4 and np.isclose(found[-1], whole) and found[-1] < found[0]
+
+
+def test_machine_fitted_from_sums_is_the_one_fitted_on_rows(spark, tmp_path):
+    rows = spark.range(400).selectExpr("int(id % 3) code", "double(id % 7) - 3 a", "double(id % 11) / 5 - 1 b", "a * code + b - a * b + 0.1 * (id % 2) label")
+    indicators = F.transform(F.array(*map(F.lit, range(4))), lambda k: (k == F.col("code")).cast("double"))
+    vectors = rows.withColumn("features", array_to_vector(F.concat(F.array("a", "b"), indicators)))
+    for steps, machine in zip((3, 12), factorization.fit_machines(rows, ["a", "b"], "code", "label", 4, 5, (3, 12)), strict=True):
+        plain = FMRegressor(factorSize=5, maxIter=steps, stepSize=0.1, regParam=0.001, initStd=0.01, seed=5, solver="adamW").fit(vectors)
+        factorization.write_machine(spark, machine, ["a", "b", *"0123"], f"{tmp_path}/{steps}")
+        kept = factorization.read_machine(spark, f"{tmp_path}/{steps}")
+        assert np.allclose(kept.vectors, plain.factors.toArray()) and np.allclose(kept.weights, plain.linear) and np.isclose(kept.intercept, plain.intercept)
+        found = plain.transform(vectors).select("prediction", factorization.predicted(kept, ["a", "b"], "code").alias("found")).toPandas()
+        assert np.allclose(found.prediction, found.found)
+
+
+@pytest.mark.parametrize("fit", [lambda s, d, n: house_models.house_price_zip_embedding(s, d, schedule=(n,))])
+def test_more_steps_take_no_more_spark_jobs(spark, sf_small, fit):
+    def jobs(steps: int) -> int:
+        spark.sparkContext.setJobGroup(f"{id(fit)}-{steps}", "a fit")
+        fit(spark, sf_small, steps)
+        found = spark.sparkContext.statusTracker().getJobIdsForGroup(f"{id(fit)}-{steps}")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(found)
+    # adaptive plans may differ by a job or two
+    assert jobs(40) < jobs(2) + 10
