@@ -68,7 +68,8 @@ def test_machine_fitted_from_sums_is_the_one_fitted_on_rows(spark, tmp_path):
         assert np.allclose(found.prediction, found.found)
 
 
-@pytest.mark.parametrize("fit", [lambda s, d, n: house_models.house_price_zip_embedding(s, d, schedule=(n,))])
+@pytest.mark.parametrize("fit", [lambda s, d, n: house_models.house_price_zip_embedding(s, d, schedule=(n,)),
+                                 lambda s, d, n: house_models.house_encoding_compare(s, d, iters=n)])
 def test_more_steps_take_no_more_spark_jobs(spark, sf_small, fit):
     def jobs(steps: int) -> int:
         spark.sparkContext.setJobGroup(f"{id(fit)}-{steps}", "a fit")
