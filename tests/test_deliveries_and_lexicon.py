@@ -120,6 +120,18 @@ def test_repeated_sentences_add_no_rows_to_the_lexicon_tables(spark, tmp_path, m
     assert all(spark.read.parquet(str(t)).count() <= 400 * 6 for t in tmp_path.iterdir())
 
 
+def test_long_sentences_are_kept_once_per_group_of_words(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(str(i), [f"c{x}" for x in rng.integers(0, 30, n)], [f"w{x}" for x in rng.integers(0, 40, n)]) for i, n in enumerate([500, 7, 3, 1])]
+    pairs = spark.createDataFrame(rows, "id string, ch array<string>, tl array<string>")
+    whole = {(r.ch, r.tl): (r.pairs, r.p) for r in lexicon.learn_lexicon(pairs, str(tmp_path / "one")).collect()}
+    monkeypatch.setattr(lexicon, "WORDS", 8)
+    found = {(r.ch, r.tl): (r.pairs, r.p) for r in lexicon.learn_lexicon(pairs, str(tmp_path / "groups")).collect()}
+    assert found.keys() == whole.keys() and all(found[k] == (n, pytest.approx(p)) for k, (n, p) in whole.items())
+    kept = spark.read.parquet(str(tmp_path / "groups" / "sentences")).agg(F.sum(F.size("sources"))).first()[0]
+    assert kept <= 511 * 6  # 40 words are in six groups
+
+
 def test_learned_words_beat_a_constant_guess(spark, sf_mid, tmp_path):
     pairs, _ = translation.stored_corpus(spark, sf_mid, str(tmp_path))
     split = translation.holdout_split(pairs.select("id"))
