@@ -3,8 +3,8 @@
 Places are put into cubes of space at many sizes, each twice as wide as the one
 before. A house looks for the smallest cube around it that holds enough known
 sales. The nearest ones can then be no further away than that cube's diagonal, so
-they lie in the next larger cubes at and around the house, and only those are
-compared. Cubes work alike at the poles and at the date line.
+they lie in the next larger cubes at and around the house, and only sales of those
+cubes within that distance are sorted. Cubes work alike at the poles and at the date line.
 """
 
 from __future__ import annotations
@@ -32,6 +32,13 @@ def cube(level: Column) -> list[Column]:
     return [F.floor(F.lit(EARTH_RADIUS_KM * 1000) * a / width).alias(name) for a, name in zip(axes, "xyz", strict=True)]
 
 
+def reach_m(level: Column) -> Column:
+    """How far the nearest sales can be, in metres over ground, if the cube one size below ``level`` holds enough of them."""
+    diagonal, across = F.lit(3 ** 0.5 * FINEST_M / 2) * F.pow(F.lit(2.0), level), 2000 * EARTH_RADIUS_KM
+    # distances are rounded, for which a metre is added
+    return F.asin(F.least(diagonal / across, F.lit(1.0))) * across + 1
+
+
 def nearest_sales(subjects: DataFrame, known: DataFrame, store: str, k: int = NEIGHBOURS) -> DataFrame:
     """``(sale_id, rank, near_sale_id, distance_m, price)``: the ``k`` nearest ``known`` sales of each subject.
 
@@ -58,7 +65,8 @@ def nearest_sales(subjects: DataFrame, known: DataFrame, store: str, k: int = NE
     around = reduce(lambda rows, c: rows.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1))), "xyz",
                     sized.select("lat", "long", "level", *cube(F.col("level"))))
     metres = F.round(haversine_km("long", "lat", "near_long", "near_lat") * 1000).cast("long")
-    pairs = around.join(cubes, ["level", "x", "y", "z"]).select("lat", "long", "near_sale_id", metres.alias("distance_m"), "price")
+    pairs = around.join(cubes, ["level", "x", "y", "z"]).withColumn("distance_m", metres).where(F.col("distance_m") <= reach_m(F.col("level")))
+    pairs = pairs.select("lat", "long", "near_sale_id", "distance_m", "price")
     order = Window.partitionBy("lat", "long").orderBy("distance_m", "near_sale_id")
     nearest = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return subjects.join(nearest, ["lat", "long"]).select("sale_id", "rank", "near_sale_id", "distance_m", "price")

@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loam.plans import checkpoints, comparables, word_times
 
@@ -34,6 +35,13 @@ def test_nearest_sales_by_brute_force(spark, tmp_path):
     assert comparables.nearest_sales(subjects, sales.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_only_sales_within_reach_are_compared(spark):
+    reach = [r[0] for r in spark.range(comparables.SIZES).orderBy("id").select(comparables.reach_m(F.col("id"))).collect()]
+    # the diagonal of the cube one size below, and a metre for rounding; in the end all of the Earth
+    assert reach[1] == pytest.approx(8 * 3 ** 0.5 + 1) and reach[8] == pytest.approx(1024 * 3 ** 0.5 + 1, abs=0.01)
+    assert reach[-1] == pytest.approx(np.pi * 6371000 + 1)
+
+
 @pytest.mark.parametrize("label", [[], [1], [1, 1], [1, 3, 2], [2, 3, 2]])
 def test_best_alignment_by_brute_force(label):
     rng = np.random.default_rng(len(label))
