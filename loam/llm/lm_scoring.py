@@ -4,7 +4,8 @@ Texts become chunks of word numbers. Chunks send the counts of their words, then
 their n-grams, and last what these take of each context's probability, to a table
 that is split by key; there they are summed, and each chunk gets back the corpus
 counts of its own words and n-grams. Thus no machine holds the vocabulary or the
-model, and all n-grams from a fixed count on take part.
+model, and all n-grams from a fixed count on take part. What a chunk was told is kept
+beside it, in the same buckets, so later steps read both without a shuffle.
 
 From these, each chunk builds the part of the automaton that its texts pass through.
 States are the contexts that the model knows. An arc reads a word, adds its
@@ -19,7 +20,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -29,13 +29,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loam.llm.texts import raw, stored, stored_by
+from loam.llm.texts import raw, stored_by
+from loam.session import shuffles_removed
 
 #: Stands for the end of a text; no word holds white space.
 END = b"\n"
 CHUNKS = "chunk long, doc_ids array<long>, learned array<boolean>, sizes array<int>, tokens binary, words binary, counts binary"
-#: Chunks in which only frequent words have numbers; other tokens hold -1 less their word's count.
-KNOWN = CHUNKS + ", n_known array<long>, base array<double>"
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -220,13 +219,13 @@ class Automaton:
 
 #: Sums by key: a chunk asks one part of the table for some of its keys, given by their distances, and adds its own values.
 ASKED = "chunk long, part int, keys binary, added binary"
-#: ``speaks`` marks one of the chunks that share a key; ``seen`` has the part's tokens and its words by count.
+#: ``speaks`` has a bit per key, set for one of the chunks that share it, unless its sum is zero; ``seen`` has the part's tokens and its words by count.
 TOLD = "chunk long, part int, sums binary, speaks binary, seen array<long>"
 
 
 def _ask(chunk: int, keys: np.ndarray, added: np.ndarray, parts: int, bits: int) -> pa.RecordBatch:
     order = np.argsort(keys)
-    keys, added = keys[order] >> np.uint64(64 - bits), added[order].astype("f4" if added.ndim > 1 else "f8")
+    keys, added = keys[order] >> np.uint64(64 - bits), added[order].astype("f4" if added.ndim > 1 else "i8")
     cuts = np.searchsorted(keys, np.arange(1, parts, dtype="u8") * np.uint64(2**bits // parts))
     rows = [(i, _packed(np.diff(k, prepend=np.uint64(0))), _packed(a)) for i, (k, a) in enumerate(zip(np.split(keys, cuts), np.split(added, cuts), strict=True)) if len(k)]
     part, keys, added = zip(*rows, strict=True) if rows else ((), (), ())
@@ -238,12 +237,12 @@ def _sum_part(least: float):
     """Sum the counts of each key; sums under ``least`` become zero."""
     def summed(part: pa.Table) -> pa.Table:
         part, at, first, sizes = _by_key(part)
-        sums = np.bincount(at, np.concatenate([_unpacked(a.as_py(), "f8") for a in part["added"]]))
+        sums = np.bincount(at, np.concatenate([_unpacked(a.as_py(), "i8") for a in part["added"]]))
         seen = [int(x) for x in (sums.sum(), *(np.count_nonzero(x) for x in (sums, sums == 1, sums == 2)))]
         sums[sums < least] = 0
         speaks = np.zeros(len(at), bool)
-        speaks[first] = True
-        return _tell(part, sums[at], speaks, sizes, seen)
+        speaks[first] = sums > 0
+        return _tell(part, sums.astype("i8")[at], speaks, sizes, seen)
     return summed
 
 
@@ -266,18 +265,19 @@ def _by_key(part: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, list[int]
 def _tell(part: pa.Table, sums: np.ndarray, speaks: np.ndarray, sizes: list[int], seen: list[int] | None) -> pa.Table:
     cuts = np.cumsum(sizes)[:-1]
     return pa.table([part["chunk"], part["part"], pa.array([_packed(x) for x in np.split(sums, cuts)], pa.binary()),
-                     pa.array([_packed(x) for x in np.split(speaks, cuts)], pa.binary()),
+                     pa.array([_packed(np.packbits(x)) for x in np.split(speaks, cuts)], pa.binary()),
                      pa.array([seen] + [None] * (len(sizes) - 1), pa.list_(pa.int64()))], ["chunk", "part", "sums", "speaks", "seen"])
 
 
-def _told(answers: list[dict], step: int, keys: np.ndarray, kind: str = "f8") -> tuple[np.ndarray, np.ndarray]:
+def _told(answers: list[dict] | None, keys: np.ndarray, kind: str = "i8") -> tuple[np.ndarray, np.ndarray]:
     """What a chunk was told of its keys, and for which of them it speaks."""
-    own = sorted((a for a in answers if a["step"] == step), key=lambda a: a["part"])
+    own = sorted(answers or [], key=lambda a: a["part"])
     order = np.argsort(keys)
     sums, speaks = np.empty(len(keys)), np.empty(len(keys), bool)
     if own:
-        sums[order] = np.concatenate([_unpacked(a["sums"], kind) for a in own])
-        speaks[order] = np.concatenate([_unpacked(a["speaks"], "?") for a in own])
+        parts = [_unpacked(a["sums"], kind) for a in own]
+        sums[order] = np.concatenate(parts)
+        speaks[order] = np.concatenate([np.unpackbits(_unpacked(a["speaks"], "u1"), count=len(p)) for a, p in zip(own, parts, strict=True)])
     return sums, speaks
 
 
@@ -289,37 +289,28 @@ def _gram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _recognise(row: dict, seen: tuple[int, ...], min_count: int) -> pa.RecordBatch:
-    """Score a chunk's words by their corpus counts alone, and keep numbers for frequent ones only."""
-    keys, tokens, sizes = _unpacked(row["words"], "u8"), _unpacked(row["tokens"], "i4"), row["sizes"]
-    n = _told(row["answers"] or [], 0, keys)[0]
-    starts = np.cumsum(sizes) - sizes
-    often = np.argsort(-n, kind="stable")[:np.count_nonzero(n >= min_count)]  # small numbers for frequent words take less room
-    numbers = (-1 - n).astype("i4")
-    numbers[often] = np.arange(len(often))
-    base = np.log10((n + 1) / (seen[0] + seen[1] + 1))
-    columns = ([row["chunk"]], [row["doc_ids"]], [row["learned"]], [sizes], [_packed(numbers[tokens])], [_packed(keys[often])], [_packed(n[often])],
-               [np.add.reduceat((n > 0).astype("i8")[tokens], starts)], [np.add.reduceat(base[tokens], starts)])
-    kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), *(pa.binary(),) * 3, pa.list_(pa.int64()), pa.list_(pa.float64()))
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                      ["chunk", "doc_ids", "learned", "sizes", "tokens", "words", "counts", "n_known", "base"])
-
-
 class Chunk:
-    """The texts of a chunk and all n-grams of frequent words in them."""
+    """The texts of a chunk, by the corpus counts of its words, and all n-grams of frequent words in them."""
 
-    def __init__(self, row: dict, order: int) -> None:
-        self.tokens, sizes = _unpacked(row["tokens"], "i4").astype("i8"), row["sizes"]
+    def __init__(self, row: dict, order: int, min_count: int) -> None:
+        keys, tokens, sizes = _unpacked(row["words"], "u8"), _unpacked(row["tokens"], "i4"), row["sizes"]
+        n = _told(row["words_told"], keys)[0]
         self.starts = np.cumsum(sizes) - sizes
         in_learned = np.repeat(row["learned"].astype(bool), sizes)
-        self.words, self.word_counts = _unpacked(row["words"], "u8"), _unpacked(row["counts"], "f8")
+        often = np.flatnonzero(n >= min_count)
+        numbers = np.full(len(keys), -1)
+        numbers[often] = np.arange(len(often))
+        #: The number of each token's word, or -1 for a rare one, and the word's count.
+        self.tokens, self.occurrences = numbers[tokens], n[tokens]
+        self.words, self.word_counts = keys[often], n[often]
         #: For each length from 2, the n-grams as in ``Counts``, their keys, and how often learned texts hold them.
         self.grams: list[np.ndarray] = []
         self.keys, self.added = [self.words], []
+        #: For each length, the n-gram that ends at each token, or -1.
+        self.ending = [self.tokens.astype("i4")]
         size, level = max(len(self.words), 1), self.tokens
         for _ in range(1, order):
-            before = np.r_[-1, level[:-1]]
-            before[self.starts] = -1
+            before = self._before(level)
             here = np.flatnonzero((before >= 0) & (self.tokens >= 0))
             grams, at = np.unique(before[here] * size + self.tokens[here], return_inverse=True)
             level = np.full(len(level), -1)
@@ -327,24 +318,42 @@ class Chunk:
             self.grams.append(grams)
             self.keys.append(_gram_keys(self.keys[-1][grams // size], self.words[grams % size]))
             self.added.append(np.bincount(at, in_learned[here], len(grams)))
+            self.ending.append(level.astype("i4"))
+
+    def _before(self, ending: np.ndarray) -> np.ndarray:
+        """What ends at the token before each one in the same text, or -1."""
+        before = np.r_[-1, ending[:-1]]
+        before[self.starts] = -1
+        return before
 
-    def frequent(self, answers: list[dict], seen: tuple[int, ...]) -> tuple[Counts, list[np.ndarray], list[np.ndarray]]:
-        """The corpus counts of the frequent n-grams, their keys by length, and for which the chunk speaks."""
-        counts, keys, speaks = Counts(*seen, self.words, [], [self.word_counts]), [self.words], []
-        sums, first = _told(answers, 1, np.concatenate(self.keys[1:])) if self.grams else (np.zeros(0), np.zeros(0, bool))
+    def frequent(self, answers: list[dict] | None, seen: tuple[int, ...]) -> tuple[Counts, list[np.ndarray], np.ndarray, np.ndarray]:
+        """The corpus counts of the frequent n-grams, for which the chunk speaks, and the keys and places of the contexts it asks about.
+
+        These are the contexts that its texts fall back from, and those of the
+        n-grams it speaks for. Their places are those in ``Automaton.backoff``, less one.
+        """
+        counts, speaks, keys, asks = Counts(*seen, self.words, [], [self.word_counts]), [], [self.words], []
+        sums, first = _told(answers, np.concatenate(self.keys[1:])) if self.grams else (np.zeros(0), np.zeros(0, bool))
         cuts, size, numbers = np.cumsum([len(g) for g in self.grams])[:-1], max(len(self.words), 1), np.arange(len(self.words))
         shorter = np.full(len(self.words), -1)
-        for grams, own, n, one in zip(self.grams, self.keys[1:], np.split(sums, cuts), np.split(first, cuts), strict=True):
+        levels = zip(self.grams, self.keys[1:], np.split(sums, cuts), np.split(first, cuts), self.ending, self.ending[1:], strict=False)
+        for grams, own, n, one, contexts, ending in levels:
             before, last = np.r_[numbers, -1][grams // size], grams % size
             tail = find(counts.grams[-1], np.r_[shorter, -1][before] * size + last) if counts.grams else last
             often = (n > 0) & (before >= 0) & (tail >= 0)  # an n-gram is no more frequent than what it holds, unless its key was mistaken
+            entered = np.r_[numbers, -1][self._before(contexts)]
+            asked = np.zeros(len(counts.totals[-1]), bool)
+            asked[entered[(entered >= 0) & ~np.r_[often, False][ending]]] = True
+            asked[before[often & one]] = True
+            asks.append(asked)
             shorter = tail[often]
             counts.grams.append(before[often] * size + last[often])
             counts.totals.append(n[often])
             keys.append(own[often])
             speaks.append(one[often])
             numbers = np.where(often, np.cumsum(often) - 1, -1)
-        return counts, keys, speaks
+        places = np.flatnonzero(np.concatenate([np.zeros(0, bool), *asks]))
+        return counts, speaks, np.concatenate([np.zeros(0, "u8"), *keys[:-1]])[places], places
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -352,22 +361,24 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(len(batch)):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
-            yield {name: x.values.to_numpy(zero_copy_only=False) if name in ("learned", "sizes", "n_known", "base") else
+            yield {name: x.values.to_numpy(zero_copy_only=False) if name in ("learned", "sizes") else
                    x.values if name == "doc_ids" else x.as_py() for name, x in row.items()}
 
 
 SCORES = ("doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _score_chunk(row: dict, order: int, seen: tuple[int, ...]) -> pa.RecordBatch:
-    chunk, answers = Chunk(row, order), row["answers"] or []
-    counts, keys, _ = chunk.frequent(answers, seen)
-    model = Automaton(counts, _told(answers, 2, np.concatenate([np.zeros(0, "u8"), *keys[:-1]]), "f4")[0])
-    alone = np.log10(model.word_probability(np.where(chunk.tokens < 0, -1 - chunk.tokens, np.r_[chunk.word_counts, 0.0][chunk.tokens])))
-    scores = np.add.reduceat(model.follow(chunk.tokens, alone, chunk.starts), chunk.starts)
+def _score_chunk(row: dict, order: int, min_count: int, seen: tuple[int, ...]) -> pa.RecordBatch:
+    chunk = Chunk(row, order, min_count)
+    counts, _, keys, places = chunk.frequent(row["grams_told"], seen)
+    backoff = np.zeros(sum(len(t) for t in counts.totals[:-1]))
+    backoff[places] = _told(row["contexts_told"], keys, "f4")[0]
+    model, n = Automaton(counts, backoff), chunk.occurrences
+    scores = model.follow(chunk.tokens, np.log10(model.word_probability(n)), chunk.starts)
+    known, base, scores = (np.add.reduceat(x, chunk.starts) for x in ((n > 0).astype("i8"), np.log10((n + 1) / (seen[0] + seen[1] + 1)), scores))
     return pa.RecordBatch.from_arrays([
-        row["doc_ids"], pa.array(row["learned"].astype(bool)), pa.array(row["sizes"].astype("i8")), pa.array(row["n_known"]),
-        pa.array(np.full(len(scores), seen[0])), pa.array(row["base"]), pa.array(scores)],
+        row["doc_ids"], pa.array(row["learned"].astype(bool)), pa.array(row["sizes"].astype("i8")), pa.array(known),
+        pa.array(np.full(len(scores), seen[0])), pa.array(base), pa.array(scores)],
         ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
@@ -387,44 +398,45 @@ def score_texts(docs: DataFrame, *, order: int = 3, min_count: int = 3, chunk_by
     token alone, and a null ``learn`` means not learned. Without learned texts,
     every token has probability one.
     """
-    chunks = stored_by(docs.select("doc_id", "text", "learn").mapInArrow(_to_chunks(chunk_bytes), CHUNKS), "chunk", "chunks")
+    spark = docs.sparkSession
+    with shuffles_removed(spark):
+        chunks = stored_by(docs.select("doc_id", "text", "learn").mapInArrow(_to_chunks(chunk_bytes), CHUNKS), "chunk", "chunks")
     tokens = chunks.select(F.explode("sizes").alias("n")).agg(F.sum("n")).first()[0] or 0
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens >> 20)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(buckets, tokens >> 20)
     bits = min(64, 26 + tokens.bit_length())  # at any size, one n-gram in some ten million is taken for another
 
-    def summed(asking: DataFrame, step: int, sum_part: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        return stored(asking.groupBy("part").applyInArrow(sum_part, TOLD), f"sums_{step}").withColumn("step", F.lit(step))
+    def summed(asking: DataFrame, name: str, sum_part: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        told = asking.groupBy("part").applyInArrow(sum_part, TOLD)
+        return stored_by(told.repartition(buckets, "chunk"), "chunk", name)
 
-    def with_answers(chunks: DataFrame, *told: DataFrame) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, told).select("chunk", F.struct("step", "part", "sums", "speaks").alias("answer"))
-        return chunks.join(rows.groupBy("chunk").agg(F.collect_list("answer").alias("answers")), "chunk", "left")
+    def with_answers(chunks: DataFrame, **told: DataFrame) -> DataFrame:
+        for name, answers in told.items():
+            rows = answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "sums", "speaks")).alias(f"{name}_told"))
+            chunks = chunks.join(rows, "chunk", "left")
+        return chunks
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             yield _ask(row["chunk"], _unpacked(row["words"], "u8"), _unpacked(row["counts"], "i8"), parts, bits)
 
-    words = summed(chunks.select("chunk", "words", "counts").mapInArrow(ask_words, ASKED), 0, _sum_part(0))
-    seen = tuple(x or 0 for x in words.filter("seen is not null").agg(*(F.sum(F.col("seen")[i]) for i in range(4))).first())
-
-    def recognised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_recognise(row, seen, min_count) for row in _rows(batches))
-
     def ask_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            chunk = Chunk(row, order)
+            chunk = Chunk(row, order, min_count)
             yield _ask(row["chunk"], np.concatenate([np.zeros(0, "u8"), *chunk.keys[1:]]), np.concatenate([np.zeros(0), *chunk.added]), parts, bits)
 
-    known = stored_by(with_answers(chunks.drop("counts"), words).mapInArrow(recognised, KNOWN), "chunk", "known")
-    texts = known.select("chunk", "learned", "sizes", "tokens", "words", "counts")
-    grams = summed(texts.mapInArrow(ask_grams, ASKED), 1, _sum_part(min_count))
-
     def ask_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            counts, keys, speaks = Chunk(row, order).frequent(row["answers"] or [], seen)
-            yield _ask(row["chunk"], np.concatenate([np.zeros(0, "u8"), *keys[:-1]]), np.concatenate([np.zeros((0, 2)), *spent(counts, speaks)]), parts, bits)
-
-    contexts = summed(with_answers(texts, grams).mapInArrow(ask_contexts, ASKED), 2, _weigh_part)
+            counts, speaks, keys, places = Chunk(row, order, min_count).frequent(row["grams_told"], seen)
+            yield _ask(row["chunk"], keys, np.concatenate([np.zeros((0, 2)), *spent(counts, speaks)])[places], parts, bits)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_score_chunk(row, order, seen) for row in _rows(batches))
-    return with_answers(known, grams, contexts).mapInArrow(scored, SCORES)
+        return (_score_chunk(row, order, min_count, seen) for row in _rows(batches))
+
+    with shuffles_removed(spark):
+        words = summed(chunks.select("chunk", "words", "counts").mapInArrow(ask_words, ASKED), "words", _sum_part(0))
+        seen = tuple(x or 0 for x in words.filter("seen is not null").agg(*(F.sum(F.col("seen")[i]) for i in range(4))).first())
+        texts = chunks.drop("counts")
+        grams = summed(with_answers(texts.drop("doc_ids"), words=words).mapInArrow(ask_grams, ASKED), "grams", _sum_part(min_count))
+        contexts = summed(with_answers(texts.drop("doc_ids"), words=words, grams=grams).mapInArrow(ask_contexts, ASKED), "contexts", _weigh_part)
+    return with_answers(texts, words=words, grams=grams, contexts=contexts).mapInArrow(scored, SCORES)

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -182,6 +183,28 @@ def test_rare_ngrams_count_in_a_large_corpus(spark):
             assert found[i].score == pytest.approx(backoff_score([*words(text), b"\n"], grams, once / (once + 2 * twice)))
 
 
+def test_scoring_moves_no_texts_and_leaves_no_shuffled_texts(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def large_shuffles():
+        files = disk.getAllFiles().mkString("\n").split("\n")
+        return {f for f in files if os.path.basename(f).startswith("shuffle_") and os.path.exists(f) and os.path.getsize(f) > 20_000}
+    threshold, there = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), large_shuffles()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # made-up words, too many to compress well
+        texts = spark.range(3000).selectExpr("id doc_id", "sha2(string(id), 512) text", "true learn").repartition(3)
+        scores = lm_scoring.score_texts(texts)
+        assert "Exchange" not in scores._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for _ in range(100):  # Spark removes them in the background
+        if not large_shuffles() - there:
+            break
+        time.sleep(0.1)
+    assert not large_shuffles() - there
+
+
 def test_languages_by_profile(spark, docs, sf_mid):
     table = spark.read.parquet(f"{sf_mid}/documents.parquet")
     profiles = language_id.fit_profiles(table.filter("doc_id % 2 = 0"))
